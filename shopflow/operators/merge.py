@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from shopflow.operators.visits import VISIT_COLUMNS, clean_probes, visits_with_last
 from shopflow.session import work_root
 
-PARTS = 64
+PARTS = 64  # hash partitions of the store; raise it with the number of devices
 
 
 def _part(parts: int):
@@ -82,7 +82,12 @@ class VisitStore:
         batch = clean_probes(probes).select("mac", "time", _part(self.parts))
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            batch.write.mode("append").partitionBy("part").parquet(self.sightings_path)
+            (
+                batch.repartition(self.parts, "part")
+                .write.mode("append")
+                .partitionBy("part")
+                .parquet(self.sightings_path)
+            )
             touched = batch.select("part", "mac").distinct()
             history = self.sightings().join(touched, ["part", "mac"], "left_semi")
             fresh = visits_with_last(history.select("mac", "time")).select("*", _part(self.parts))
@@ -92,7 +97,7 @@ class VisitStore:
             carried = old.join(touched_parts, "part", "left_semi").join(
                 touched, ["part", "mac"], "left_anti"
             )
-            merged = carried.unionByName(fresh).checkpoint(eager=True)
+            merged = carried.unionByName(fresh).repartition(self.parts, "part").checkpoint(eager=True)
             (
                 merged.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
