@@ -28,12 +28,13 @@ per device, so no visit is emitted twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.visits import VISIT_COLUMNS, clean_probes, visits_with_last
-from shopflow.session import work_root
 
 PARTS = 64  # hash partitions of the store; raise it with the number of devices
 
@@ -58,6 +59,12 @@ class VisitStore:
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(hpath)
 
+    def _remove(self, path: str) -> None:
+        """Delete a staging folder made by this merge."""
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
     def _read(self, path: str, schema: str) -> DataFrame:
         if self._exists(path):
             return self.spark.read.schema(schema).parquet(path)
@@ -78,7 +85,6 @@ class VisitStore:
 
     def merge(self, probes: DataFrame) -> None:
         """Fold a batch of sightings ``(mac, time)`` into the store."""
-        work_root(self.spark)
         batch = clean_probes(probes).select("mac", "time", _part(self.parts))
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -97,13 +103,18 @@ class VisitStore:
             carried = old.join(touched_parts, "part", "left_semi").join(
                 touched, ["part", "mac"], "left_anti"
             )
-            merged = carried.unionByName(fresh).repartition(self.parts, "part").checkpoint(eager=True)
+            # The result replaces partitions it is computed from, so it is first
+            # written to a staging table of this run, which cuts the lineage.
+            staging = f"{self.root}/staging/{uuid.uuid4().hex}"
+            carried.unionByName(fresh).repartition(self.parts, "part").write.parquet(staging)
             (
-                merged.write.mode("overwrite")
+                self.spark.read.parquet(staging)
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("part")
                 .parquet(self.visits_path)
             )
+            self._remove(staging)
         finally:
             batch.unpersist()
 

@@ -22,19 +22,20 @@ gaps in between depend on where the visit started. So:
 2. The gap to the previous sighting is taken with ``lag`` over a window
    partitioned by ``(mac, day)``, not by ``mac`` alone, so a device seen all
    day every day (the placeholder address, staff phones) is spread over one
-   task per day. The first row of each day gets its predecessor from a small
-   per-``(mac, day)`` summary.
-3. Only boundary rows are kept: a device's first row, rows after a gap of
-   ``2 * poll_s`` or more (hard breaks, which start a chunk), and rows after
-   a gap strictly between ``poll_s`` and ``2 * poll_s`` (candidates).
-   Everything else is dropped before the next shuffle.
+   task per day.
+3. Only boundary rows go on: each day's first and last rows, rows after a
+   gap of ``2 * poll_s`` or more (hard breaks, which start a chunk), and rows
+   after a gap strictly between ``poll_s`` and ``2 * poll_s`` (candidates).
+   A window per device over these few rows links each day's first row to the
+   previous day's last one. Everything else is dropped before that shuffle.
 4. Per ``(mac, chunk)`` the candidates, sorted, are folded with
    ``F.aggregate`` carrying the visit start, and the visits come out with
    ``posexplode``. Chunks are independent because a hard break always
    restarts the grid.
 
-No Python worker runs; the plan has two shuffles of sighting size (the
-de-duplication and the day window), and the rest moves only boundary rows.
+No Python worker runs; the sightings are scanned once, the plan has two
+shuffles of sighting size (the de-duplication and the day window), and the
+rest moves only boundary rows.
 """
 
 from __future__ import annotations
@@ -70,40 +71,47 @@ def _boundary_rows(sightings: DataFrame, poll_s: int, split_s: int) -> DataFrame
     Output: ``mac, time, prev, hard, device_first, device_last``. ``prev`` is
     the device's previous distinct sighting (null for its first), and
     ``hard`` marks rows whose visit start does not depend on history.
+
+    Gaps are first taken within ``(mac, day)`` partitions. Each day's first
+    and last rows are kept alongside the rows after a long gap, so that a
+    second, much smaller window per device links each day's first row to the
+    previous day's last one.
     """
     day = floor_div("time", split_s).alias("day")
     rows = sightings.select("mac", "time", day)
 
     by_day = Window.partitionBy("mac", "day").orderBy("time")
-    gaps = rows.select("mac", "day", "time", F.lag("time").over(by_day).alias("prev"))
-    # Keep each day's first row (its predecessor is on an earlier day) and
-    # every row after a gap longer than one poll.
-    wide = gaps.where(F.col("prev").isNull() | (F.col("time") - F.col("prev") > poll_s))
-
-    days = rows.groupBy("mac", "day").agg(
-        F.min("time").alias("day_first"), F.max("time").alias("day_last")
-    )
-    by_device = Window.partitionBy("mac").orderBy("day")
-    whole_device = Window.partitionBy("mac")
-    days = days.select(
+    marked = rows.select(
         "mac",
-        "day",
-        F.lag("day_last").over(by_device).alias("before"),
-        F.min("day_first").over(whole_device).alias("device_first"),
-        F.max("day_last").over(whole_device).alias("device_last"),
+        "time",
+        F.lag("time").over(by_day).alias("day_prev"),
+        F.lead("time").over(by_day).isNull().alias("day_last"),
+    )
+    kept = marked.where(
+        F.col("day_prev").isNull()
+        | F.col("day_last")
+        | (F.col("time") - F.col("day_prev") > poll_s)
     )
 
-    joined = wide.join(days, ["mac", "day"])
-    prev = F.coalesce(F.col("prev"), F.col("before"))
-    gap = F.col("time") - prev
-    return joined.select(
+    by_device = Window.partitionBy("mac").orderBy("time")
+    whole_device = Window.partitionBy("mac")
+    prev = F.coalesce(F.col("day_prev"), F.lag("time").over(by_device))
+    linked = kept.select(
         "mac",
         "time",
         prev.alias("prev"),
-        (prev.isNull() | (gap >= 2 * poll_s)).alias("hard"),
+        F.min("time").over(whole_device).alias("device_first"),
+        F.max("time").over(whole_device).alias("device_last"),
+    )
+    gap = F.col("time") - F.col("prev")
+    return linked.where(F.col("prev").isNull() | (gap > poll_s)).select(
+        "mac",
+        "time",
+        "prev",
+        (F.col("prev").isNull() | (gap >= 2 * poll_s)).alias("hard"),
         "device_first",
         "device_last",
-    ).where(F.col("prev").isNull() | (F.col("time") - F.col("prev") > poll_s))
+    )
 
 
 def _chunk_visits(boundaries: DataFrame, poll_s: int) -> DataFrame:
