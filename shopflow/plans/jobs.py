@@ -38,7 +38,7 @@ from shopflow.operators.metrics import (
 )
 from shopflow.operators.visits import extract_visits
 from shopflow.sources.probe_log import with_parsed_line
-from shopflow.sources.sinks import visits_json_lines, write_json_lines, write_lines
+from shopflow.sources.sinks import write_json_lines, write_visits_json_lines
 from shopflow.sources.tables import read_footfall, read_probe_log, read_visits
 
 SUMMARY_RATES = ("jump_out_rate", "deep_in_rate")
@@ -62,9 +62,9 @@ def visit_extraction_job(
     parsed = with_parsed_line(read_probe_log(spark, log_path, fmt))
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     rejected = parsed.where(~F.col("is_valid")).select("line_id", "line")
-    write_json_lines(rejected, _out(out_dir, "rejected"))
+    write_json_lines(rejected, _out(out_dir, "rejected"), order_by=())
     sightings = parsed.where("is_valid").select("mac", "time")
-    write_lines(visits_json_lines(extract_visits(sightings)), _out(out_dir, "visits"))
+    write_visits_json_lines(extract_visits(sightings), _out(out_dir, "visits"))
     parsed.unpersist()
     return read_visits(spark, _out(out_dir, "visits"), "json")
 

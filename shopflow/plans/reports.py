@@ -279,7 +279,7 @@ def daily_summary_half_open(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_summary_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The daily summary rendered as JSON Lines and written to the work folder."""
-    lines = sinks.summary_json_lines(customers.daily_summary(_visits(spark, folder)))
+    lines = sinks.summary_json_lines(customers.daily_summary(_visits(spark, folder)).orderBy("time"))
     sinks.write_lines(lines, work_path(spark, "reports", "daily_summary_json_lines"))
     return lines
 

@@ -8,6 +8,7 @@ from shopflow.sources.sinks import (
     write_json_lines,
     write_lines,
     write_table,
+    write_visits_json_lines,
 )
 from shopflow.sources.tables import (
     load,
@@ -38,4 +39,5 @@ __all__ = [
     "write_json_lines",
     "write_lines",
     "write_table",
+    "write_visits_json_lines",
 ]

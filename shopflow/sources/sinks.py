@@ -60,11 +60,27 @@ def write_lines(lines: DataFrame, path: str) -> None:
     lines.select("line").write.mode("overwrite").text(path)
 
 
-def write_json_lines(df: DataFrame, path: str, rate_cols: tuple[str, ...] = ()) -> None:
-    """Write rows as JSON Lines (column order kept, nulls kept), replacing earlier output."""
+def write_json_lines(
+    df: DataFrame, path: str, rate_cols: tuple[str, ...] = (), order_by: tuple[str, ...] = ("time",)
+) -> None:
+    """Write rows as JSON Lines (column order kept, nulls kept), replacing earlier output.
+
+    Reports are written in ``order_by`` order (by bucket ``time`` by default):
+    a report has one row per bucket, so the range-partitioned sort is small.
+    Pass ``order_by=()`` to write in any order.
+    """
+    if order_by and all(c in df.columns for c in order_by):
+        df = df.orderBy(*order_by)
     write_lines(rate_json_lines(df, rate_cols), path)
 
 
+def write_visits_json_lines(visits: DataFrame, path: str) -> None:
+    """Write visits as JSON Lines, each file holding its devices' visits in
+    ``in_time`` order (a sort within partitions: no global ordering shuffle)."""
+    ordered = visits.sortWithinPartitions("mac", "in_time")
+    write_lines(visits_json_lines(ordered), path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write rows as a Parquet table, replacing earlier contents."""
     writer = df.write.mode("overwrite")

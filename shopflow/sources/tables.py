@@ -58,14 +58,14 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     """Read one of the raw inputs by name (``probes``, ``visits``, ``footfall``,
     ``probe_log``) from ``path`` in ``fmt`` (``parquet`` or ``json``).
 
-    Only the schema's columns are selected, so Parquet scans prune the rest.
+    Only the schema's columns are read, so Parquet scans prune the rest, and
+    no job is run to infer a schema from the files.
     """
     schema = SCHEMAS[name]
     if fmt == "json":
         raw = spark.read.schema(_as_text_schema(schema)).option("mode", "PERMISSIVE").json(path)
         return _conform(raw, schema)
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_probes(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
