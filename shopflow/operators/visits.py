@@ -31,7 +31,8 @@ gaps in between depend on where the visit started. So:
 4. Per ``(mac, chunk)`` the candidates, sorted, are folded with
    ``F.aggregate`` carrying the visit start, and the visits come out with
    ``posexplode``. Chunks are independent because a hard break always
-   restarts the grid.
+   restarts the grid. Long chunks are folded block by block, so the cost
+   stays near linear in the candidates.
 
 No Python worker runs; the sightings are scanned once, the plan has two
 shuffles of sighting size (the de-duplication and the day window), and the
@@ -48,6 +49,7 @@ from shopflow.functions.columns import ceil_div, floor_div
 POLL_S = 120
 BACKOFF_S = 60
 SPLIT_S = 86_400
+BLOCK = 256  # candidates per block of the visit fold
 
 VISIT_COLUMNS = ("mac", "in_time", "out_time", "stay_time")
 
@@ -114,8 +116,21 @@ def _boundary_rows(sightings: DataFrame, poll_s: int, split_s: int) -> DataFrame
     )
 
 
-def _chunk_visits(boundaries: DataFrame, poll_s: int) -> DataFrame:
-    """Fold each chunk's candidates into visits ``(mac, s, l, is_last, single)``."""
+def _chunk_visits(boundaries: DataFrame, poll_s: int, block: int) -> DataFrame:
+    """Fold each chunk's candidates into visits ``(mac, s, l, is_last, single)``.
+
+    ``aggregate`` copies its accumulator at every step, so a fold that kept
+    all closed visits in the accumulator would cost the square of the visits
+    in a chunk. The candidates are therefore folded in blocks of ``block``
+    (or of ``sqrt(n)`` when that is larger):
+    an inner ``aggregate`` folds one block, carrying only the visit start and
+    that block's visits, and an outer one over the blocks carries the start
+    from block to block and collects each block's visits once. The cost is
+    about ``n * width + n * n / width`` element copies for ``n`` candidates,
+    at most about ``2 * n ** 1.5``, so even a fixed beacon pinging every
+    three minutes for weeks, which starts a visit at every ping, stays cheap;
+    ordinary chunks fit in one block.
+    """
     by_device = Window.partitionBy("mac").orderBy("time")
     ordered = boundaries.select(
         "*",
@@ -133,29 +148,50 @@ def _chunk_visits(boundaries: DataFrame, poll_s: int) -> DataFrame:
         F.max("device_last").alias("device_last"),
     )
 
-    visit_type = "array<struct<s:bigint,l:bigint>>"
-    init = F.struct(F.col("start").alias("s"), F.array().cast(visit_type).alias("done"))
+    span_type = "array<struct<s:bigint,l:bigint>>"
+    candidate_type = "array<struct<time:bigint,prev:bigint>>"
+    no_spans = F.array().cast(span_type)
+    cands = F.col("candidates")
+    n = F.size(cands)
+    # at least ``block`` and at least sqrt(n): worst case about n ** 1.5 copies
+    width = F.greatest(F.lit(block), F.ceil(F.sqrt(n)).cast("int"))
+    n_blocks = ceil_div(n, width)
+    blocks = F.when(
+        n_blocks > 0,
+        F.transform(
+            F.sequence(F.lit(0), n_blocks - 1),
+            lambda i: F.slice(cands, i * width + 1, width),
+        ),
+    ).otherwise(F.array().cast(f"array<{candidate_type}>"))
 
-    def step(acc, c):
-        cell_t = ceil_div(c["time"] - acc["s"], poll_s)
-        cell_l = ceil_div(c["prev"] - acc["s"], poll_s)
-        split = cell_t > cell_l + 1
-        closed = F.concat(acc["done"], F.array(F.struct(acc["s"].alias("s"), c["prev"].alias("l"))))
+    def fold_block(acc, blk):
+        def step(a, c):
+            cell_t = ceil_div(c["time"] - a["s"], poll_s)
+            cell_l = ceil_div(c["prev"] - a["s"], poll_s)
+            split = cell_t > cell_l + 1
+            closed = F.concat(a["cur"], F.array(F.struct(a["s"].alias("s"), c["prev"].alias("l"))))
+            return F.struct(
+                F.when(split, c["time"]).otherwise(a["s"]).alias("s"),
+                F.when(split, closed).otherwise(a["cur"]).alias("cur"),
+            )
+
+        inner = F.aggregate(blk, F.struct(acc["s"].alias("s"), no_spans.alias("cur")), step)
         return F.struct(
-            F.when(split, c["time"]).otherwise(acc["s"]).alias("s"),
-            F.when(split, closed).otherwise(acc["done"]).alias("done"),
+            inner["s"].alias("s"), F.concat(acc["done"], F.array(inner["cur"])).alias("done")
         )
 
     end = F.coalesce(F.col("end_before_next"), F.col("device_last"))
 
     def finish(acc):
-        return F.concat(acc["done"], F.array(F.struct(acc["s"].alias("s"), end.alias("l"))))
+        last = F.array(F.struct(acc["s"].alias("s"), end.alias("l")))
+        return F.concat(F.flatten(acc["done"]), last)
 
+    init = F.struct(F.col("start").alias("s"), F.array().cast(f"array<{span_type}>").alias("done"))
     folded = chunks.select(
         "mac",
         F.col("end_before_next").isNull().alias("final_chunk"),
         (F.col("device_first") == F.col("device_last")).alias("single"),
-        F.aggregate("candidates", init, step, finish).alias("visits"),
+        F.aggregate(blocks, init, fold_block, finish).alias("visits"),
     )
     exploded = folded.select(
         "mac",
@@ -174,7 +210,11 @@ def _chunk_visits(boundaries: DataFrame, poll_s: int) -> DataFrame:
 
 
 def visits_with_last(
-    probes: DataFrame, poll_s: int = POLL_S, backoff_s: int = BACKOFF_S, split_s: int = SPLIT_S
+    probes: DataFrame,
+    poll_s: int = POLL_S,
+    backoff_s: int = BACKOFF_S,
+    split_s: int = SPLIT_S,
+    block: int = BLOCK,
 ) -> DataFrame:
     """Every visit, with ``is_last`` marking each device's open last visit.
 
@@ -182,7 +222,7 @@ def visits_with_last(
     keeps, so that a later sighting can extend the open visit.
     """
     sightings = clean_probes(probes)
-    visits = _chunk_visits(_boundary_rows(sightings, poll_s, split_s), poll_s)
+    visits = _chunk_visits(_boundary_rows(sightings, poll_s, split_s), poll_s, block)
     cells = ceil_div(F.col("l") - F.col("s"), poll_s)
     stay = (cells + 1) * poll_s - backoff_s
     return visits.where(~F.col("single")).select(
@@ -200,6 +240,7 @@ def extract_visits(
     backoff_s: int = BACKOFF_S,
     keep_last: bool = False,
     split_s: int = SPLIT_S,
+    block: int = BLOCK,
 ) -> DataFrame:
     """Split sightings ``(mac, time)`` into visits ``(mac, in_time, out_time, stay_time)``.
 
@@ -209,9 +250,10 @@ def extract_visits(
     gives nothing. With ``keep_last=True`` every visit is kept, except that a
     device seen at only one instant still gives nothing. ``split_s`` only
     sets how the work is spread (one window partition per device and
-    ``split_s`` seconds); it does not change the result.
+    ``split_s`` seconds) and ``block`` the size of the fold's blocks;
+    neither changes the result.
     """
-    visits = visits_with_last(probes, poll_s, backoff_s, split_s)
+    visits = visits_with_last(probes, poll_s, backoff_s, split_s, block)
     if not keep_last:
         visits = visits.where(~F.col("is_last"))
     return visits.select(*VISIT_COLUMNS)

@@ -42,6 +42,7 @@ from shopflow.sources.sinks import write_json_lines, write_visits_json_lines
 from shopflow.sources.tables import read_footfall, read_probe_log, read_visits
 
 SUMMARY_RATES = ("jump_out_rate", "deep_in_rate")
+STAGED_SCHEMA = "line_id bigint, line string, mac string, time bigint, is_valid boolean"
 
 
 def _out(out_dir: str, name: str) -> str:
@@ -53,19 +54,31 @@ def visit_extraction_job(
 ) -> DataFrame:
     """Raw log lines to visits.
 
-    Writes ``rejected/`` (invalid lines with their ``line_id``, as JSON
-    Lines) and ``visits/`` (JSON Lines, one visit per line) under
-    ``out_dir``, and returns the visits read back from what was written.
-    The parsed log is persisted (memory, spilling to disk) so each line is
-    parsed once for both outputs; a lost block is recomputed from the input.
+    Writes under ``out_dir``: ``parsed/`` (the log parsed once, as Parquet
+    partitioned by ``is_valid``: typed sightings for valid lines, the text
+    only for invalid ones), ``rejected/`` (invalid lines with their
+    ``line_id``, as JSON Lines) and ``visits/`` (JSON Lines, one visit per
+    line). Returns the visits read back from what was written.
+
+    The staged table cuts the lineage: the log is read and parsed in one
+    pass, and extraction reads only the compact ``(mac, time)`` columns of
+    the valid partition.
     """
     parsed = with_parsed_line(read_probe_log(spark, log_path, fmt))
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    rejected = parsed.where(~F.col("is_valid")).select("line_id", "line")
+    staged = parsed.select(
+        "line_id",
+        F.when(~F.col("is_valid"), F.col("line")).alias("line"),
+        "mac",
+        "time",
+        "is_valid",
+    )
+    staged_path = _out(out_dir, "parsed")
+    staged.write.mode("overwrite").partitionBy("is_valid").parquet(staged_path)
+    table = spark.read.schema(STAGED_SCHEMA).parquet(staged_path)
+    rejected = table.where(~F.col("is_valid")).select("line_id", "line")
     write_json_lines(rejected, _out(out_dir, "rejected"), order_by=())
-    sightings = parsed.where("is_valid").select("mac", "time")
+    sightings = table.where(F.col("is_valid")).select("mac", "time")
     write_visits_json_lines(extract_visits(sightings), _out(out_dir, "visits"))
-    parsed.unpersist()
     return read_visits(spark, _out(out_dir, "visits"), "json")
 
 

@@ -113,3 +113,20 @@ def test_empty_input(spark):
     out = extract_visits(df)
     assert out.count() == 0
     assert [f.dataType.simpleString() for f in out.schema] == ["string", "bigint", "bigint", "bigint"]
+
+
+@pytest.mark.parametrize("block", [1, 3, 64])
+def test_blocked_fold_matches(spark, block):
+    pairs = _random_sightings(13)
+    df = _probes(spark, pairs)
+    assert rows(extract_visits(df, block=block)) == visits_by_walk(pairs)
+    assert rows(extract_visits(df, keep_last=True, block=block)) == visits_by_walk(pairs, keep_last=True)
+
+
+def test_three_minute_beacon(spark):
+    # a fixed beacon pinging every 180 s never pauses 240 s: one chunk in which every ping starts a visit
+    pairs = [("beacon", 1_000_000 + 180 * i) for i in range(6_000)] + [("shopper", 5), ("shopper", 500)]
+    df = _probes(spark, pairs)
+    got = rows(extract_visits(df))
+    assert got == visits_by_walk(pairs)
+    assert len(got) == 6_000 - 1 + 1
