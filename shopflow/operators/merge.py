@@ -98,6 +98,15 @@ class VisitStore:
             history = self.sightings().join(touched, ["part", "mac"], "left_semi")
             fresh = visits_with_last(history.select("mac", "time")).select("*", _part(self.parts))
 
+            if not self._exists(self.visits_path):
+                # A new store: nothing to carry over and nothing read from the target.
+                (
+                    fresh.repartition(self.parts, "part")
+                    .write.mode("overwrite")
+                    .partitionBy("part")
+                    .parquet(self.visits_path)
+                )
+                return
             old = self.all_visits()
             touched_parts = touched.select("part").distinct()
             carried = old.join(touched_parts, "part", "left_semi").join(
