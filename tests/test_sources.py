@@ -108,3 +108,19 @@ def test_writers_replace_earlier_output(spark, scratch):
     sinks.write_json_lines(df, out)
     sinks.write_json_lines(df.union(df), out)
     assert spark.read.text(out).count() == 2
+
+
+def test_json_lines_folder_and_glob(spark, scratch):
+    (scratch / "day1.txt").write_text('{"mac":"a","time":1000}\n{"mac":"a","time":"2000"}\n')
+    (scratch / "day2.txt").write_text('{"mac":"b","time":5,"rssi":-40}\n{"mac":null,"time":7}\n')
+    (scratch / "other.log").write_text('{"mac":"z","time":9}\n')
+    got = rows(tables.read_probes(spark, str(scratch / "*.txt"), "json"))
+    assert got == [("a", 1000), ("a", 2000), ("b", 5), (None, 7)]
+
+
+def test_registered_views_answer_sql(spark):
+    visits = spark.createDataFrame(
+        [("a", 1000, 1060, 60), ("b", 1000, 2260, 1260)], "mac string, in_time bigint, out_time bigint, stay_time bigint"
+    )
+    tables.register_views(spark, visit=visits)
+    assert spark.sql("SELECT count(*) FROM visit WHERE stay_time >= 1200").first()[0] == 1
