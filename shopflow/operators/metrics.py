@@ -8,7 +8,7 @@ Only buckets holding a row appear in the output.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.columns import floor_div, is_bounce, rounded_rate
@@ -22,6 +22,7 @@ from shopflow.operators.buckets import (
 
 MINUTE = 60
 FIVE_MINUTES = 300
+DAY = 86_400
 BOUNCE_S = 180
 
 
@@ -192,3 +193,71 @@ def footfall_gap_fill(visits: DataFrame, footfall: DataFrame) -> DataFrame:
     return missing.crossJoin(F.broadcast(fit.select("factor"))).select(
         "time", F.round(F.col("factor") * F.col("num"), 0).cast("bigint").alias("num")
     )
+
+
+def stay_distribution(
+    visits: DataFrame, width_s: int = DAY, bounds: Bounds = None, closed: str = "both"
+) -> DataFrame:
+    """Visits per stay length in each bucket: ``time, stay_time, visits``.
+
+    Stays come in steps of the poll (60, 180, 300, ... seconds), so this shows
+    where the bounce and deep-visit thresholds cut the distribution. A null
+    stay is its own group.
+    """
+    rows = assign_buckets(visits, width_s, "in_time", bounds, closed, keep=["stay_time"])
+    return rows.groupBy("time", "stay_time").agg(F.count(F.lit(1)).alias("visits"))
+
+
+def busiest_buckets(
+    visits: DataFrame, k: int = 3, width_s: int = FIVE_MINUTES, day_s: int = DAY
+) -> DataFrame:
+    """The ``k`` arrival buckets with the most visits in each day: ``day, time, num, rank``.
+
+    Buckets are the closed ``width_s`` arrival buckets of :func:`arrivals`;
+    each belongs to the day (counted from the same ``t0``) in which it
+    starts. Ties go to the earlier bucket. A day has at most
+    ``day_s / width_s`` buckets, so the ranking window is small.
+    """
+    v = visits.where(F.col("in_time").isNotNull())
+    b = time_bounds(v)
+    counts = arrivals(v, width_s, b).crossJoin(F.broadcast(b.select("t0")))
+    day = F.col("t0") + floor_div(F.col("time") - F.col("t0"), day_s) * day_s
+    per_day = Window.partitionBy("day").orderBy(F.desc("num"), "time")
+    ranked = counts.select(day.alias("day"), "time", "num").select(
+        "*", F.row_number().over(per_day).cast("bigint").alias("rank")
+    )
+    return ranked.where(F.col("rank") <= k)
+
+
+def footfall_outages(footfall: DataFrame, min_gap_s: int = 120, split_s: int = DAY) -> DataFrame:
+    """Gaps in the measured passer-by series: ``start, end, missing_minutes``.
+
+    Over the distinct times with a count, two consecutive times more than
+    ``min_gap_s`` apart bound an outage: ``start`` is the last time before
+    it, ``end`` the first after, and ``missing_minutes`` the whole minutes
+    between them. Gaps are found per day, with each day's first time linked
+    to the previous day's last through the few edge rows, so no window holds
+    more than a day of the series.
+    """
+    times = footfall.where(F.col("num").isNotNull() & F.col("time").isNotNull()).select("time").distinct()
+    times = times.select("time", floor_div("time", split_s).alias("day"))
+    by_day = Window.partitionBy("day").orderBy("time")
+    marked = times.select(
+        "time",
+        "day",
+        F.lag("time").over(by_day).alias("day_prev"),
+        F.lead("time").over(by_day).isNull().alias("day_last"),
+    )
+    edges = marked.where(
+        F.col("day_prev").isNull() | F.col("day_last") | (F.col("time") - F.col("day_prev") > min_gap_s)
+    )
+    over_days = Window.orderBy("time")
+    linked = edges.select(
+        "time", F.coalesce(F.col("day_prev"), F.lag("time").over(over_days)).alias("prev")
+    )
+    gaps = linked.where(F.col("time") - F.col("prev") > min_gap_s)
+    return gaps.select(
+        F.col("prev").alias("start"),
+        F.col("time").alias("end"),
+        (floor_div(F.col("time") - F.col("prev"), MINUTE) - 1).alias("missing_minutes"),
+    )

@@ -335,3 +335,21 @@ def foot_traffic_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.foot_traffic_report_job(
         spark, table_path(folder, "probe_log"), _job_out(spark, "foot_traffic_report")
     )
+
+
+# Further reports -------------------------------------------------------
+
+
+def stay_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits per stay length in each closed day bucket."""
+    return metrics.stay_distribution(_visits(spark, folder))
+
+
+def busiest_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """The three busiest five-minute arrival buckets of each day."""
+    return metrics.busiest_buckets(_visits(spark, folder))
+
+
+def footfall_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps of two minutes or more in the measured passer-by series."""
+    return metrics.footfall_outages(_footfall(spark, folder))

@@ -152,3 +152,22 @@ def test_assign_buckets_boundary_rows_twice(spark):
     got = rows(buckets.assign_buckets(_visits(spark), 300).select("mac", "in_time", "time"))
     assert ("m3", 1300, 1000) in got and ("m3", 1300, 1300) in got
     assert sum(1 for r in got if r[0] == "m4") == 1
+
+
+def test_stay_distribution_counts_each_stay(spark):
+    got = rows(metrics.stay_distribution(_visits(spark)))
+    assert got == [(1000, 60, 2), (1000, 180, 1), (1000, 181, 1), (1000, 1200, 1)]
+
+
+def test_busiest_buckets_rank_within_day(spark):
+    data = [(f"d{i}", 1000 + t, 1060 + t, 60) for i, t in enumerate([0, 10, 20, 300, 310, 600, 900, 86_400, 86_410])]
+    got = rows(metrics.busiest_buckets(_visits(spark, data), k=2))
+    # 1000 holds three arrivals, 1300 two, and the boundary arrival at 1300 also counts in 1000
+    assert got == [(1000, 1000, 4, 1), (1000, 1300, 3, 2), (87_400, 87_400, 2, 1)]
+
+
+def test_footfall_outages_across_days(spark):
+    minutes = [0, 60, 120, 600, 660, 86_340, 86_400 + 180, 86_400 + 240, 86_400 + 243]
+    footfall = spark.createDataFrame([(t, 5) for t in minutes] + [(300, None)], "time bigint, num bigint")
+    got = rows(metrics.footfall_outages(footfall))
+    assert got == [(120, 600, 7), (660, 86_340, 1427), (86_340, 86_580, 3)]
