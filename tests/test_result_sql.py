@@ -1,4 +1,4 @@
-"""Each report against its reference SQL, run by DuckDB over the same tables.
+"""Each report against SQL stating its result, run by DuckDB over the same tables.
 
 The SQL states each result by another method (a generated bucket grid with a
 range join, a recursive walk over sightings, correlated counts), so agreement
@@ -46,7 +46,7 @@ def duck(data_dir):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", NAMES)
-def test_report_matches_reference_sql(spark, data_dir, duck, name, folder):
+def test_report_matches_result_sql(spark, data_dir, duck, name, folder):
     if folder not in duck:
         pytest.skip(f"no {folder} tables")
     df = getattr(reports, name)(spark, str(data_dir / folder))
