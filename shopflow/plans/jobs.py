@@ -13,9 +13,16 @@ Run from the command line::
     python -m shopflow.plans.jobs bounce  --visits V   --out OUT
     python -m shopflow.plans.jobs departures --visits V --out OUT
     python -m shopflow.plans.jobs footfall --visits V  --out OUT
+    python -m shopflow.plans.jobs merge   --probes P   --out STORE
+    python -m shopflow.plans.jobs stream-visits --probes DIR --out STORE [--every "1 minute"]
+    python -m shopflow.plans.jobs stream-log    --log DIR    --out STORE [--every "1 minute"]
 
 ``--format`` picks ``parquet`` (default) or ``json`` inputs; paths may be
-files, folders or globs on any Hadoop file system.
+files, folders or globs on any Hadoop file system. ``merge`` folds a batch
+of sightings into the visit store at ``--out`` (its ``visits/`` table is
+kept current); the stream commands do the same for Parquet files arriving
+in a folder, keeping their checkpoint under the store, and either drain the
+available files and stop or, with ``--every``, keep running.
 """
 
 from __future__ import annotations
@@ -157,10 +164,18 @@ def foot_traffic_report_job(
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="shopflow.plans.jobs", description=__doc__.split("\n\n")[0])
-    parser.add_argument("job", choices=["report", "visits", "daily", "entry", "bounce", "departures", "footfall"])
+    parser.add_argument(
+        "job",
+        choices=[
+            "report", "visits", "daily", "entry", "bounce", "departures", "footfall",
+            "merge", "stream-visits", "stream-log",
+        ],
+    )
     parser.add_argument("--log")
     parser.add_argument("--visits")
     parser.add_argument("--footfall")
+    parser.add_argument("--probes")
+    parser.add_argument("--every")
     parser.add_argument("--out", required=True)
     parser.add_argument("--format", default="parquet", choices=["parquet", "json"])
     args = parser.parse_args(argv)
@@ -180,8 +195,26 @@ def main(argv: list[str] | None = None) -> int:
         bounce_rate_job(spark, args.visits, args.out, args.format)
     elif args.job == "departures":
         departures_job(spark, args.visits, args.out, args.format)
-    else:
+    elif args.job == "footfall":
         footfall_estimate_job(spark, args.visits, args.out, args.format)
+    else:
+        from shopflow.operators.merge import VisitStore
+        from shopflow.sources.tables import read_probes
+        from shopflow.streaming.visits import stream_log_into, stream_probes_into
+
+        store = VisitStore(spark, f"{args.out.rstrip('/')}/store")
+        checkpoint = f"{args.out.rstrip('/')}/checkpoint"
+        if args.job == "merge":
+            store.merge(read_probes(spark, args.probes, args.format))
+        elif args.job == "stream-visits":
+            query = stream_probes_into(spark, args.probes, store, checkpoint, every=args.every)
+            if query is not None:
+                query.awaitTermination()
+        else:
+            rejected = f"{args.out.rstrip('/')}/rejected"
+            query = stream_log_into(spark, args.log, store, rejected, checkpoint, every=args.every)
+            if query is not None:
+                query.awaitTermination()
     spark.stop()
     return 0
 

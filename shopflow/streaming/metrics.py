@@ -23,6 +23,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.functions.columns import is_bounce, is_customer, is_deep, rounded_rate
 from shopflow.operators.buckets import assign_buckets, first_bucket, time_bounds
@@ -45,10 +46,19 @@ def _replace_table(path: str):
 
 
 def run_per_second_stream(
-    spark: SparkSession, visits_path: str, root: str, files_per_batch: int = 1
-) -> None:
+    spark: SparkSession,
+    visits_path: str,
+    root: str,
+    files_per_batch: int = 1,
+    every: str | None = None,
+) -> list[StreamingQuery]:
     """Stream visits into per-second counts (``root/seconds``) and customer
-    pairs (``root/customers``), until all available input is processed."""
+    pairs (``root/customers``).
+
+    With ``every=None`` the available input is processed and the streams stop;
+    otherwise they keep running with a micro-batch every ``every`` and the
+    running queries are returned.
+    """
     visits = (
         spark.readStream.schema(VISITS_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -67,20 +77,19 @@ def run_per_second_stream(
         .groupBy("mac", "in_time")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    queries = [
+    writers = [
         seconds.writeStream.outputMode("complete")
         .foreachBatch(_replace_table(f"{root}/seconds"))
-        .option("checkpointLocation", f"{root}/checkpoint/seconds")
-        .trigger(availableNow=True)
-        .start(),
+        .option("checkpointLocation", f"{root}/checkpoint/seconds"),
         pairs.writeStream.outputMode("complete")
         .foreachBatch(_replace_table(f"{root}/customers"))
-        .option("checkpointLocation", f"{root}/checkpoint/customers")
-        .trigger(availableNow=True)
-        .start(),
+        .option("checkpointLocation", f"{root}/checkpoint/customers"),
     ]
-    for q in queries:
-        q.awaitTermination()
+    if every is None:
+        for w in writers:
+            w.trigger(availableNow=True).start().awaitTermination()
+        return []
+    return [w.trigger(processingTime=every).start() for w in writers]
 
 
 def arrivals_from_seconds(seconds: DataFrame, width_s: int = 60) -> DataFrame:

@@ -13,9 +13,11 @@ visits of their device.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.operators.merge import VisitStore, visits_late_merge
 from shopflow.session import work_path
@@ -29,22 +31,34 @@ def _slug(path: str) -> str:
     return hashlib.sha1(path.encode()).hexdigest()[:12]
 
 
+def _run(writer, every: str | None) -> StreamingQuery | None:
+    """Drain the available input and stop (``every=None``), or keep running
+    with a micro-batch every ``every`` (such as ``"1 minute"``) and return the
+    query."""
+    if every is None:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return None
+    return writer.trigger(processingTime=every).start()
+
+
 def stream_probes_into(
-    spark: SparkSession, probes_path: str, store: VisitStore, checkpoint: str, files_per_batch: int = 1
-) -> None:
-    """Run the sightings stream until all available input is processed."""
+    spark: SparkSession,
+    probes_path: str,
+    store: VisitStore,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    every: str | None = None,
+) -> StreamingQuery | None:
+    """Run the sightings stream (Parquet files in a folder or glob) into the store."""
     stream = (
         spark.readStream.schema(PROBES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(probes_path)
     )
-    query = (
-        stream.writeStream.foreachBatch(lambda df, _batch_id: store.merge(df))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+    writer = stream.writeStream.foreachBatch(lambda df, _batch_id: store.merge(df)).option(
+        "checkpointLocation", checkpoint
     )
-    query.awaitTermination()
+    return _run(writer, every)
 
 
 def stream_log_into(
@@ -54,7 +68,8 @@ def stream_log_into(
     rejected_path: str,
     checkpoint: str,
     files_per_batch: int = 1,
-) -> None:
+    every: str | None = None,
+) -> StreamingQuery | None:
     """Run the raw log stream: invalid lines go to ``rejected_path`` (one folder
     per micro-batch, replaced if the batch is replayed), valid ones into the store."""
 
@@ -72,13 +87,8 @@ def stream_log_into(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(log_path)
     )
-    query = (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return _run(writer, every)
 
 
 def visit_extraction_stream_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,6 +119,4 @@ def visits_late_merge_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _run_id() -> str:
-    import uuid
-
     return uuid.uuid4().hex[:12]
