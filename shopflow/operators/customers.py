@@ -124,20 +124,31 @@ def summary(
     )
 
 
-def daily_summary(visits: DataFrame, **kwargs) -> DataFrame:
+def daily_summary(
+    visits: DataFrame,
+    width_s: int = DAY,
+    bounce_s: int = BOUNCE_S,
+    deep_s: int = DEEP_S,
+    bounds: Bounds = None,
+    closed: str = "both",
+) -> DataFrame:
     """The summary on closed day buckets starting at the first arrival."""
-    return summary(visits, DAY, **kwargs)
+    return summary(visits, width_s, bounce_s, deep_s, bounds, closed)
 
 
-def hourly_summary(visits: DataFrame, **kwargs) -> DataFrame:
+def hourly_summary(
+    visits: DataFrame, bounce_s: int = BOUNCE_S, deep_s: int = DEEP_S, closed: str = "both"
+) -> DataFrame:
     """The summary on closed one-hour buckets."""
-    return summary(visits, HOUR, **kwargs)
+    return summary(visits, HOUR, bounce_s, deep_s, None, closed)
 
 
-def calendar_daily_summary(visits: DataFrame, **kwargs) -> DataFrame:
+def calendar_daily_summary(
+    visits: DataFrame, bounce_s: int = BOUNCE_S, deep_s: int = DEEP_S, closed: str = "both"
+) -> DataFrame:
     """The summary on calendar days: buckets start at UTC midnight."""
     v = visits.where(F.col("in_time").isNotNull())
-    return summary(v, DAY, bounds=calendar_bounds(v, DAY), **kwargs)
+    return summary(v, DAY, bounce_s, deep_s, calendar_bounds(v, DAY), closed)
 
 
 def active_customers(
