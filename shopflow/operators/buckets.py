@@ -60,7 +60,9 @@ def calendar_bounds(df: DataFrame, width_s: int, on: str = "in_time") -> DataFra
     )
 
 
-def _bounds_frame(df: DataFrame, bounds: Bounds, on: str) -> DataFrame:
+def bounds_frame(df: DataFrame, bounds: Bounds, on: str) -> DataFrame:
+    """The one-row ``t0, t1`` frame for ``bounds``: computed from ``df`` when
+    ``None``, taken from a DataFrame, or made from a ``(t0, t1)`` pair."""
     if bounds is None:
         return time_bounds(df, on)
     if isinstance(bounds, DataFrame):
@@ -73,7 +75,7 @@ def _bounds_frame(df: DataFrame, bounds: Bounds, on: str) -> DataFrame:
 
 def with_bounds(df: DataFrame, bounds: Bounds = None, on: str = "in_time") -> DataFrame:
     """Attach the one-row bounds ``t0, t1`` to every row (a broadcast cross join)."""
-    b = _bounds_frame(df, bounds, on)
+    b = bounds_frame(df, bounds, on)
     return df.crossJoin(F.broadcast(b))
 
 

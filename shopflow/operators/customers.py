@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shopflow.functions.columns import is_bounce, is_customer, is_deep, rounded_rate
 from shopflow.operators.buckets import (
     Bounds,
-    _bounds_frame,
+    bounds_frame,
     assign_buckets,
     calendar_bounds,
     first_bucket,
@@ -37,7 +37,7 @@ SKETCH_LG_K = 14
 
 def _prepared(visits: DataFrame, bounds: Bounds) -> tuple[DataFrame, DataFrame]:
     v = visits.where(F.col("in_time").isNotNull())
-    return v, _bounds_frame(v, bounds, "in_time")
+    return v, bounds_frame(v, bounds, "in_time")
 
 
 def _new_per_bucket(v: DataFrame, b: DataFrame, width_s: int, closed: str) -> DataFrame:
