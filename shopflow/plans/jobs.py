@@ -34,6 +34,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.operators.buckets import time_bounds
 from shopflow.operators.customers import daily_summary
 from shopflow.operators.metrics import (
     arrivals,
@@ -150,14 +151,18 @@ def foot_traffic_report_job(
     """
     visits = visit_extraction_job(spark, log_path, out_dir, fmt)
     visits = visits.persist(StorageLevel.MEMORY_AND_DISK)
-    arr = arrivals(visits)
+    # One global aggregate gives the grid origin of every report; it is a
+    # single row, so it is taken once and passed on as constants.
+    t0, t1 = time_bounds(visits).first()
+    bounds = None if t0 is None else (t0, t1)
+    arr = arrivals(visits, bounds=bounds)
     foot = estimate_footfall(arr)
     write_json_lines(arr, _out(out_dir, "arrivals"))
     write_json_lines(foot, _out(out_dir, "footfall"))
     write_json_lines(entry_rate_from(arr, foot), _out(out_dir, "entry_rate"), ("in_rate",))
-    write_json_lines(bounce_rate(visits), _out(out_dir, "bounce_rate"), ("jump_rate",))
+    write_json_lines(bounce_rate(visits, bounds=bounds), _out(out_dir, "bounce_rate"), ("jump_rate",))
     write_json_lines(departures(visits), _out(out_dir, "departures"))
-    report = daily_summary(visits)
+    report = daily_summary(visits, bounds=bounds)
     write_json_lines(report, _out(out_dir, "daily_summary"), SUMMARY_RATES)
     return report
 
