@@ -8,16 +8,17 @@ boundary counts in two buckets; ``closed="left"`` gives half-open buckets
 where every row counts once.
 
 The bounds are one global aggregate, a single row whatever the input size,
-which is cross-joined to every row as a broadcast. The bucket of a row is then
-integer arithmetic and an ``explode`` of one or two indexes: no range join and
-no per-bucket query.
+used as scalar subqueries: Spark runs the aggregate once and every row reads
+the values as constants. The bucket of a row is then integer arithmetic and an
+``explode`` of one or two indexes: no range join, no cross join and no
+per-bucket query.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.columns import (
@@ -73,10 +74,14 @@ def bounds_frame(df: DataFrame, bounds: Bounds, on: str) -> DataFrame:
     )
 
 
-def with_bounds(df: DataFrame, bounds: Bounds = None, on: str = "in_time") -> DataFrame:
-    """Attach the one-row bounds ``t0, t1`` to every row (a broadcast cross join)."""
+def bound_values(df: DataFrame, bounds: Bounds = None, on: str = "in_time") -> tuple[Column, Column]:
+    """``t0`` and ``t1`` as column expressions: literals for a ``(t0, t1)``
+    pair, otherwise scalar subqueries over the one-row bounds."""
+    if isinstance(bounds, tuple):
+        t0, t1 = bounds
+        return F.lit(t0).cast("bigint"), F.lit(t1).cast("bigint")
     b = bounds_frame(df, bounds, on)
-    return df.crossJoin(F.broadcast(b))
+    return b.select("t0").scalar(), b.select("t1").scalar()
 
 
 def assign_buckets(
@@ -97,20 +102,18 @@ def assign_buckets(
     if closed not in ("both", "left"):
         raise ValueError("closed must be 'both' or 'left'")
     cols = list(df.columns if keep is None else keep)
-    rows = with_bounds(df.where(F.col(on).isNotNull()), bounds, on)
-    rows = rows.where(F.col(on) >= F.col("t0"))
+    t0, t1 = bound_values(df, bounds, on)
+    rows = df.where(F.col(on).isNotNull() & (F.col(on) >= t0))
     if closed == "both":
-        k = F.explode(closed_bucket_indexes(on, "t0", width_s)).alias("k")
+        k = F.explode(closed_bucket_indexes(on, t0, width_s)).alias("k")
     else:
-        k = half_open_bucket_index(on, "t0", width_s).alias("k")
-    labelled = rows.select(*cols, "t0", "t1", k).select(
-        *cols, (F.col("t0") + F.col("k") * width_s).alias("time"), "t1"
-    )
-    return labelled.where(F.col("time") <= F.col("t1")).select(*cols, "time")
+        k = half_open_bucket_index(on, t0, width_s).alias("k")
+    labelled = rows.select(*cols, k).select(*cols, (t0 + F.col("k") * width_s).alias("time"))
+    return labelled.where(F.col("time") <= t1)
 
 
 def first_bucket(
-    df: DataFrame, width_s: int, on: str, t0_col: str = "t0", closed: str = "both"
+    df: DataFrame, width_s: int, on: str, t0: Column, closed: str = "both"
 ) -> DataFrame:
     """Add ``first_time``: the label of the earliest bucket holding ``on``.
 
@@ -118,7 +121,7 @@ def first_bucket(
     in half-open buckets it is the only bucket.
     """
     if closed == "both":
-        k = first_closed_bucket(on, t0_col, width_s)
+        k = first_closed_bucket(on, t0, width_s)
     else:
-        k = half_open_bucket_index(on, t0_col, width_s)
-    return df.withColumn("first_time", F.col(t0_col) + k * width_s)
+        k = half_open_bucket_index(on, t0, width_s)
+    return df.withColumn("first_time", t0 + k * width_s)

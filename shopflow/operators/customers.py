@@ -54,9 +54,7 @@ def customer_first_visit_of(
         .groupBy("mac")
         .agg(F.min("in_time").alias("first_in_time"))
     )
-    labelled = first_bucket(
-        firsts.crossJoin(F.broadcast(b.select("t0"))), width_s, "first_in_time", closed=closed
-    )
+    labelled = first_bucket(firsts, width_s, "first_in_time", b.select("t0").scalar(), closed)
     return labelled.select("mac", "first_in_time", F.col("first_time").alias("new_day"))
 
 
@@ -247,9 +245,10 @@ def approx_cumulative_customers(
     v, b = _prepared(visits, bounds)
     times = assign_buckets(v, width_s, "in_time", b, "both", keep=[]).distinct()
     cust = first_bucket(
-        v.where(is_customer("stay_time")).select("mac", "in_time").crossJoin(F.broadcast(b)),
+        v.where(is_customer("stay_time")).select("mac", "in_time"),
         width_s,
         "in_time",
+        b.select("t0").scalar(),
     )
     sketches = cust.groupBy(F.col("first_time").alias("time")).agg(
         F.hll_sketch_agg("mac", lg_k).alias("sk")

@@ -189,9 +189,9 @@ def footfall_gap_fill(visits: DataFrame, footfall: DataFrame) -> DataFrame:
     arr = arrivals(visits)
     measured = footfall_dedup(footfall).withColumnRenamed("num", "m")
     missing = arr.join(measured, "time", "left_anti")
-    fit = footfall_factor_fit(visits, footfall).where(F.col("factor").isNotNull())
-    return missing.crossJoin(F.broadcast(fit.select("factor"))).select(
-        "time", F.round(F.col("factor") * F.col("num"), 0).cast("bigint").alias("num")
+    factor = footfall_factor_fit(visits, footfall).select("factor").scalar()
+    return missing.where(factor.isNotNull()).select(
+        "time", F.round(factor * F.col("num"), 0).cast("bigint").alias("num")
     )
 
 
@@ -220,8 +220,9 @@ def busiest_buckets(
     """
     v = visits.where(F.col("in_time").isNotNull())
     b = time_bounds(v)
-    counts = arrivals(v, width_s, b).crossJoin(F.broadcast(b.select("t0")))
-    day = F.col("t0") + floor_div(F.col("time") - F.col("t0"), day_s) * day_s
+    counts = arrivals(v, width_s, b)
+    t0 = b.select("t0").scalar()
+    day = t0 + floor_div(F.col("time") - t0, day_s) * day_s
     per_day = Window.partitionBy("day").orderBy(F.desc("num"), "time")
     ranked = counts.select(day.alias("day"), "time", "num").select(
         "*", F.row_number().over(per_day).cast("bigint").alias("rank")

@@ -124,7 +124,7 @@ def summary_from_seconds(seconds: DataFrame, customers: DataFrame, width_s: int
     )
     firsts = customers.groupBy("mac").agg(F.min("in_time").alias("f"))
     new = (
-        first_bucket(firsts.crossJoin(F.broadcast(b.select("t0"))), width_s, "f")
+        first_bucket(firsts, width_s, "f", b.select("t0").scalar())
         .groupBy(F.col("first_time").alias("time"))
         .agg(F.count(F.lit(1)).alias("new_num"))
     )
