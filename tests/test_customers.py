@@ -120,3 +120,23 @@ def test_hourly_summary_buckets(spark):
     v = _visits(spark, [("a", 0, 60), ("b", 3600, 60), ("c", 5000, 1300)])
     got = {r.time: (r.customer_num, r.new_num, r.old_num) for r in customers.hourly_summary(v).collect()}
     assert got == {0: (2, 2, 0), 3600: (2, 1, 1)}
+
+
+def test_empty_visits_give_empty_reports_with_schema(spark):
+    from shopflow.operators import metrics
+
+    v = spark.createDataFrame([], SCHEMA)
+    footfall = spark.createDataFrame([], "time bigint, num bigint")
+    reports = {
+        "daily": (customers.daily_summary(v), "time:bigint,jump_out_rate:double,deep_in_rate:double,"
+                  "avg_stay_time:double,new_num:bigint,old_num:bigint,customer_num:bigint"),
+        "bounce": (metrics.bounce_rate(v), "time:bigint,jump_rate:double,jump_num:bigint,visit_num:bigint"),
+        "entry": (metrics.entry_rate(v, footfall), "time:bigint,num:bigint,in_rate:double"),
+        "departures": (metrics.departures(v), "time:bigint,num:bigint"),
+        "cumulative": (customers.cumulative_customers(v), "time:bigint,cumulative:bigint"),
+    }
+    for name, (df, schema) in reports.items():
+        assert df.count() == 0, name
+        assert ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in df.schema) == schema, name
+    ((factor, minutes),) = rows(metrics.footfall_factor_fit(v, footfall))
+    assert (factor, minutes) == (None, 0)
