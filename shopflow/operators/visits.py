@@ -164,17 +164,17 @@ def _chunk_visits(boundaries: DataFrame, poll_s: int, block: int) -> DataFrame:
         ),
     ).otherwise(F.array().cast(f"array<{candidate_type}>"))
 
-    def fold_block(acc, blk):
-        def step(a, c):
-            cell_t = ceil_div(c["time"] - a["s"], poll_s)
-            cell_l = ceil_div(c["prev"] - a["s"], poll_s)
-            split = cell_t > cell_l + 1
-            closed = F.concat(a["cur"], F.array(F.struct(a["s"].alias("s"), c["prev"].alias("l"))))
-            return F.struct(
-                F.when(split, c["time"]).otherwise(a["s"]).alias("s"),
-                F.when(split, closed).otherwise(a["cur"]).alias("cur"),
-            )
+    def step(a, c):
+        cell_t = ceil_div(c["time"] - a["s"], poll_s)
+        cell_l = ceil_div(c["prev"] - a["s"], poll_s)
+        split = cell_t > cell_l + 1
+        closed = F.concat(a["cur"], F.array(F.struct(a["s"].alias("s"), c["prev"].alias("l"))))
+        return F.struct(
+            F.when(split, c["time"]).otherwise(a["s"]).alias("s"),
+            F.when(split, closed).otherwise(a["cur"]).alias("cur"),
+        )
 
+    def fold_block(acc, blk):
         inner = F.aggregate(blk, F.struct(acc["s"].alias("s"), no_spans.alias("cur")), step)
         return F.struct(
             inner["s"].alias("s"), F.concat(acc["done"], F.array(inner["cur"])).alias("done")
@@ -186,12 +186,24 @@ def _chunk_visits(boundaries: DataFrame, poll_s: int, block: int) -> DataFrame:
         last = F.array(F.struct(acc["s"].alias("s"), end.alias("l")))
         return F.concat(F.flatten(acc["done"]), last)
 
+    def finish_one(a):
+        return F.concat(a["cur"], F.array(F.struct(a["s"].alias("s"), end.alias("l"))))
+
     init = F.struct(F.col("start").alias("s"), F.array().cast(f"array<{span_type}>").alias("done"))
+    one_block = F.aggregate(
+        cands, F.struct(F.col("start").alias("s"), no_spans.alias("cur")), step, finish_one
+    )
+    # Most chunks have no candidate at all, and most others fit in one block.
+    visits = (
+        F.when(n == 0, F.array(F.struct(F.col("start").alias("s"), end.alias("l"))))
+        .when(n <= block, one_block)
+        .otherwise(F.aggregate(blocks, init, fold_block, finish))
+    )
     folded = chunks.select(
         "mac",
         F.col("end_before_next").isNull().alias("final_chunk"),
         (F.col("device_first") == F.col("device_last")).alias("single"),
-        F.aggregate(blocks, init, fold_block, finish).alias("visits"),
+        visits.alias("visits"),
     )
     exploded = folded.select(
         "mac",

@@ -167,27 +167,41 @@ def foot_traffic_report_job(
     return report
 
 
-def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="shopflow.plans.jobs", description=__doc__.split("\n\n")[0])
-    parser.add_argument(
+def parser() -> argparse.ArgumentParser:
+    """The command-line parser."""
+    cli = argparse.ArgumentParser(prog="shopflow.plans.jobs", description=__doc__.split("\n\n")[0])
+    cli.add_argument(
         "job",
         choices=[
             "report", "visits", "daily", "entry", "bounce", "departures", "footfall",
             "merge", "stream-visits", "stream-log",
         ],
     )
-    parser.add_argument("--log")
-    parser.add_argument("--visits")
-    parser.add_argument("--footfall")
-    parser.add_argument("--probes")
-    parser.add_argument("--every")
-    parser.add_argument("--out", required=True)
-    parser.add_argument("--format", default="parquet", choices=["parquet", "json"])
-    args = parser.parse_args(argv)
+    cli.add_argument("--log")
+    cli.add_argument("--visits")
+    cli.add_argument("--footfall")
+    cli.add_argument("--probes")
+    cli.add_argument("--every")
+    cli.add_argument("--out", required=True)
+    cli.add_argument("--format", default="parquet", choices=["parquet", "json"])
+    return cli
+
+
+def main(argv: list[str] | None = None) -> int:
+    args = parser().parse_args(argv)
 
     from shopflow.session import build_session
 
     spark = build_session()
+    try:
+        run(spark, args)
+    finally:
+        spark.stop()
+    return 0
+
+
+def run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the job named by parsed command-line arguments on ``spark``."""
     if args.job == "report":
         foot_traffic_report_job(spark, args.log, args.out, args.format)
     elif args.job == "visits":
@@ -220,8 +234,6 @@ def main(argv: list[str] | None = None) -> int:
             query = stream_log_into(spark, args.log, store, rejected, checkpoint, every=args.every)
             if query is not None:
                 query.awaitTermination()
-    spark.stop()
-    return 0
 
 
 if __name__ == "__main__":

@@ -150,3 +150,17 @@ def test_extraction_job_rerun_gives_same_output(spark, scratch, data_dir):
     a = rows(jobs.visit_extraction_job(spark, log, str(scratch / "o")))
     b = rows(jobs.visit_extraction_job(spark, log, str(scratch / "o")))
     assert a == b and a
+
+
+def test_command_line_jobs(spark, scratch, data_dir):
+    folder = data_dir / "sf0.001"
+    out = scratch / "cli"
+    jobs.run(spark, jobs.parser().parse_args(["daily", "--visits", str(folder / "visits.parquet"), "--out", str(out)]))
+    written = rows(spark.read.schema(
+        "time bigint, jump_out_rate double, deep_in_rate double, avg_stay_time double, "
+        "new_num bigint, old_num bigint, customer_num bigint").json(str(out / "daily_summary")))
+    assert written == rows(customers.daily_summary(spark.read.parquet(str(folder / "visits.parquet"))))
+    jobs.run(spark, jobs.parser().parse_args(["merge", "--probes", str(folder / "probes.parquet"), "--out", str(out)]))
+    store = VisitStore(spark, str(out / "store"))
+    probes = spark.read.parquet(str(folder / "probes.parquet")).collect()
+    assert rows(store.visits()) == visits_by_walk([(r.mac, r.time) for r in probes])
