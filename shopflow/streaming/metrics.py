@@ -2,19 +2,23 @@
 
 The bucket grid starts at the earliest arrival, so a late visit can move
 every bucket. The stream therefore keeps its aggregates per arrival second,
-which do not depend on the grid: a streaming ``groupBy("in_time")`` in
-complete mode, written on each micro-batch to a table that is replaced as a
-whole. Its size is bounded by the seconds in the time span, not by the
-number of visits. The report is a batch query over that table, weighting
-each second by its counts, and is written to a result table that replaces
-the previous one.
-
-For customer counts the stream also keeps the distinct ``(mac, in_time)``
-pairs of visits with a positive stay, the least state from which distinct
-customers per bucket can be counted for any grid.
-
-Progress and aggregation state live in the stream's checkpoint; after a
-restart the stream resumes from it without losing or double-counting rows.
+which do not depend on the grid. Each micro-batch writes, under
+``batch=<id>``:
+
+``seconds/``
+    its partial counts per arrival second (visits, bounces, deep visits,
+    stay sum and count), which add up across batches;
+``customers/``
+    its distinct ``(mac, in_time)`` pairs of visits with a positive stay,
+    the least state from which distinct customers per bucket can be counted
+    for any grid (a pair seen in two batches counts once).
+
+A replayed micro-batch rewrites its own folder with the same rows, so the
+tables are exactly-once without any streaming state, and each micro-batch
+costs only its own rows. The report is a batch query over these tables,
+written to a result table that replaces the previous one. Progress lives in
+the stream's checkpoint; after a restart the stream resumes from it without
+losing or double-counting rows.
 """
 
 from __future__ import annotations
@@ -32,15 +36,34 @@ from shopflow.session import work_path
 from shopflow.sources.tables import VISITS_SCHEMA, load, stream_path
 
 DAY = 86_400
+SECONDS_SCHEMA = "in_time bigint, n bigint, bounces bigint, deep bigint, stay_sum bigint, stay_n bigint"
+PAIRS_SCHEMA = "mac string, in_time bigint"
 
 
 def _slug(path: str) -> str:
     return hashlib.sha1(path.encode()).hexdigest()[:12]
 
 
-def _replace_table(path: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _write_batch(root: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        visits = batch.where(F.col("in_time").isNotNull()).persist()
+        seconds = visits.groupBy("in_time").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(is_bounce("stay_time")).alias("bounces"),
+            F.count_if(is_deep("stay_time")).alias("deep"),
+            F.sum("stay_time").alias("stay_sum"),
+            F.count("stay_time").alias("stay_n"),
+        )
+        pairs = (
+            visits.where(is_customer("stay_time") & F.col("mac").isNotNull())
+            .select("mac", "in_time")
+            .distinct()
+        )
+        try:
+            seconds.write.mode("overwrite").parquet(f"{root}/seconds/batch={batch_id}")
+            pairs.write.mode("overwrite").parquet(f"{root}/customers/batch={batch_id}")
+        finally:
+            visits.unpersist()
 
     return write
 
@@ -51,45 +74,46 @@ def run_per_second_stream(
     root: str,
     files_per_batch: int = 1,
     every: str | None = None,
-) -> list[StreamingQuery]:
-    """Stream visits into per-second counts (``root/seconds``) and customer
-    pairs (``root/customers``).
+) -> StreamingQuery | None:
+    """Stream visits into per-second partial counts and customer pairs under ``root``.
 
-    With ``every=None`` the available input is processed and the streams stop;
-    otherwise they keep running with a micro-batch every ``every`` and the
-    running queries are returned.
+    With ``every=None`` the available input is processed and the stream
+    stops; otherwise it keeps running with a micro-batch every ``every`` and
+    the running query is returned.
     """
     visits = (
         spark.readStream.schema(VISITS_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(visits_path)
-        .where(F.col("in_time").isNotNull())
     )
-    seconds = visits.groupBy("in_time").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(is_bounce("stay_time")).alias("bounces"),
-        F.count_if(is_deep("stay_time")).alias("deep"),
-        F.sum("stay_time").alias("stay_sum"),
-        F.count("stay_time").alias("stay_n"),
+    writer = visits.writeStream.foreachBatch(_write_batch(root)).option(
+        "checkpointLocation", f"{root}/checkpoint"
     )
-    pairs = (
-        visits.where(is_customer("stay_time") & F.col("mac").isNotNull())
-        .groupBy("mac", "in_time")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    writers = [
-        seconds.writeStream.outputMode("complete")
-        .foreachBatch(_replace_table(f"{root}/seconds"))
-        .option("checkpointLocation", f"{root}/checkpoint/seconds"),
-        pairs.writeStream.outputMode("complete")
-        .foreachBatch(_replace_table(f"{root}/customers"))
-        .option("checkpointLocation", f"{root}/checkpoint/customers"),
-    ]
     if every is None:
-        for w in writers:
-            w.trigger(availableNow=True).start().awaitTermination()
-        return []
-    return [w.trigger(processingTime=every).start() for w in writers]
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return None
+    return writer.trigger(processingTime=every).start()
+
+
+def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def read_seconds(spark: SparkSession, root: str) -> DataFrame:
+    """Counts per arrival second, summed over all micro-batches so far."""
+    parts = _table(spark, f"{root}/seconds", SECONDS_SCHEMA)
+    return parts.groupBy("in_time").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("n", "bounces", "deep", "stay_sum", "stay_n")]
+    )
+
+
+def read_customer_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct ``(mac, in_time)`` pairs of customer visits seen so far."""
+    return _table(spark, f"{root}/customers", PAIRS_SCHEMA).distinct()
 
 
 def arrivals_from_seconds(seconds: DataFrame, width_s: int = 60) -> DataFrame:
@@ -144,7 +168,7 @@ def summary_from_seconds(seconds: DataFrame, customers: DataFrame, width_s: int
 def _run(spark: SparkSession, folder: str, name: str) -> tuple[str, DataFrame, DataFrame]:
     root = work_path(spark, "streams", name, _slug(folder))
     run_per_second_stream(spark, stream_path(folder, "visits"), root)
-    return root, spark.read.parquet(f"{root}/seconds"), spark.read.parquet(f"{root}/customers")
+    return root, read_seconds(spark, root), read_customer_pairs(spark, root)
 
 
 def _publish(spark: SparkSession, report: DataFrame, root: str) -> DataFrame:

@@ -114,8 +114,8 @@ def test_streaming_metrics_follow_late_rows(spark, scratch):
     smetrics.run_per_second_stream(spark, f"{src}/delivery=*", str(root))
     spark.createDataFrame(data[-1:], VISITS).coalesce(1).write.parquet(f"{src}/delivery=1")
     smetrics.run_per_second_stream(spark, f"{src}/delivery=*", str(root))
-    seconds = spark.read.parquet(str(root / "seconds"))
-    pairs = spark.read.parquet(str(root / "customers"))
+    seconds = smetrics.read_seconds(spark, str(root))
+    pairs = smetrics.read_customer_pairs(spark, str(root))
     batch = spark.createDataFrame(data, VISITS)
     assert rows(smetrics.arrivals_from_seconds(seconds)) == rows(metrics.arrivals(batch))
     assert rows(smetrics.bounce_rate_from_seconds(seconds)) == rows(metrics.bounce_rate(batch))
