@@ -88,6 +88,7 @@ class VisitStore:
         batch = clean_probes(probes).select("mac", "time", _part(self.parts))
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            new_store = not self._exists(self.sightings_path)
             (
                 batch.repartition(self.parts, "part")
                 .write.mode("append")
@@ -95,7 +96,10 @@ class VisitStore:
                 .parquet(self.sightings_path)
             )
             touched = batch.select("part", "mac").distinct()
-            history = self.sightings().join(touched, ["part", "mac"], "left_semi")
+            if new_store:
+                history = batch
+            else:
+                history = self.sightings().join(touched, ["part", "mac"], "left_semi")
             fresh = visits_with_last(history.select("mac", "time")).select("*", _part(self.parts))
 
             if not self._exists(self.visits_path):
