@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.visits import VISIT_COLUMNS, clean_probes, visits_with_last
+from shopflow.session import path_exists, remove_own_folder
 
 PARTS = 64  # hash partitions of the store; raise it with the number of devices
 
@@ -54,16 +55,7 @@ class VisitStore:
         self.visits_path = f"{self.root}/visits"
 
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
-
-    def _remove(self, path: str) -> None:
-        """Delete a staging folder made by this merge."""
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+        return path_exists(self.spark, path)
 
     def _read(self, path: str, schema: str) -> DataFrame:
         if self._exists(path):
@@ -127,7 +119,7 @@ class VisitStore:
                 .partitionBy("part")
                 .parquet(self.visits_path)
             )
-            self._remove(staging)
+            remove_own_folder(self.spark, staging)
         finally:
             batch.unpersist()
 

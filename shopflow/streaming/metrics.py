@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopflow.functions.columns import is_bounce, is_customer, is_deep, rounded_rate
 from shopflow.operators.buckets import assign_buckets, first_bucket, time_bounds
 from shopflow.operators.metrics import entry_rate_from
-from shopflow.session import work_path
+from shopflow.session import path_exists, work_path
 from shopflow.sources.tables import VISITS_SCHEMA, load, stream_path
 
 DAY = 86_400
@@ -96,9 +96,7 @@ def run_per_second_stream(
 
 
 def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+    if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
