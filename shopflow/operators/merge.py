@@ -11,7 +11,8 @@ partitioned by ``part = pmod(xxhash64(mac), parts)``:
 
 Merging a batch of new sightings:
 
-1. the batch's sightings are appended to ``sightings/``;
+1. the batch's sightings that are not stored yet are appended to
+   ``sightings/``;
 2. the devices in the batch are *touched*; their full sighting history is
    read back (partition pruning skips the untouched partitions) and their
    visits are extracted again;
@@ -22,8 +23,8 @@ Merging a batch of new sightings:
 Keeping each device's open last visit means every device that had a visit
 still has at least one after a merge, so a rewritten partition can never
 be left holding stale rows. A merge that is repeated after a failure gives
-the same table: sightings are de-duplicated on read and visits are rebuilt
-per device, so no visit is emitted twice.
+the same tables: only new sightings are appended and visits are rebuilt per
+device, so no visit is emitted twice. One merge runs on a store at a time.
 """
 
 from __future__ import annotations
@@ -79,19 +80,24 @@ class VisitStore:
         """Fold a batch of sightings ``(mac, time)`` into the store."""
         batch = clean_probes(probes).select("mac", "time", _part(self.parts))
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        stored = None
         try:
-            new_store = not self._exists(self.sightings_path)
+            touched = batch.select("part", "mac").distinct()
+            if self._exists(self.sightings_path):
+                # The touched devices' stored sightings; only pairs not stored yet
+                # are appended, so a replayed batch adds nothing.
+                stored = self.sightings().join(touched, ["part", "mac"], "left_semi")
+                stored = stored.persist(StorageLevel.MEMORY_AND_DISK)
+                to_add = batch.join(stored, ["part", "mac", "time"], "left_anti")
+                history = batch.unionByName(stored.select("mac", "time", "part"))
+            else:
+                to_add, history = batch, batch
             (
-                batch.repartition(self.parts, "part")
+                to_add.repartition(self.parts, "part")
                 .write.mode("append")
                 .partitionBy("part")
                 .parquet(self.sightings_path)
             )
-            touched = batch.select("part", "mac").distinct()
-            if new_store:
-                history = batch
-            else:
-                history = self.sightings().join(touched, ["part", "mac"], "left_semi")
             fresh = visits_with_last(history.select("mac", "time")).select("*", _part(self.parts))
 
             if not self._exists(self.visits_path):
@@ -122,6 +128,8 @@ class VisitStore:
             remove_own_folder(self.spark, staging)
         finally:
             batch.unpersist()
+            if stored is not None:
+                stored.unpersist()
 
 
 def visits_late_merge(store: VisitStore, first: DataFrame, second: DataFrame) -> DataFrame:

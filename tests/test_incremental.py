@@ -46,9 +46,12 @@ def test_store_merge_equals_batch_extraction(spark, scratch):
     assert rows(store.visits()) == visits_by_walk(first)
     store.merge(spark.createDataFrame(late, PROBES))
     assert rows(store.visits()) == visits_by_walk(pairs)
-    # a replayed batch leaves the table unchanged
+    stored = store.sightings().count()
+    assert stored == len(set(pairs))
+    # a replayed batch leaves both tables unchanged
     store.merge(spark.createDataFrame(late, PROBES))
     assert rows(store.visits()) == visits_by_walk(pairs)
+    assert store.sightings().count() == stored
 
 
 def test_store_rewrites_only_touched_devices(spark, scratch):
