@@ -11,14 +11,22 @@ partitioned by ``part = pmod(xxhash64(mac), parts)``:
 
 Merging a batch of new sightings:
 
-1. the batch's sightings that are not stored yet are appended to
+1. the devices in the batch are *touched*. For each, a *cut* is taken from
+   its stored visits: the start of the latest visit that begins, after a
+   certain hard break, no later than the batch's earliest sighting of the
+   device. No new sighting can reach back across such a break, so the
+   visits before the cut stay as they are;
+2. the batch's sightings that are not stored yet are appended to
    ``sightings/``;
-2. the devices in the batch are *touched*; their full sighting history is
-   read back (partition pruning skips the untouched partitions) and their
-   visits are extracted again;
-3. the visits partitions holding touched devices are rewritten, with the
-   untouched devices' rows carried over unchanged, using dynamic partition
-   overwrite. Partitions without touched devices are not read or written.
+3. the touched devices' sightings from their cut on (all of them when there
+   is no cut) are read back, with partition pruning skipping the untouched
+   partitions, and their visits from the cut on are extracted again. For
+   sightings that arrive roughly in order this is a short suffix, however
+   long the device's history;
+4. the visits partitions holding touched devices are rewritten, with the
+   untouched devices' rows and the touched devices' visits before their cut
+   carried over unchanged, using dynamic partition overwrite. Partitions
+   without touched devices are not read or written.
 
 Keeping each device's open last visit means every device that had a visit
 still has at least one after a merge, so a rewritten partition can never
@@ -32,10 +40,16 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopflow.operators.visits import VISIT_COLUMNS, clean_probes, visits_with_last
+from shopflow.operators.visits import (
+    BACKOFF_S,
+    POLL_S,
+    VISIT_COLUMNS,
+    clean_probes,
+    visits_with_last,
+)
 from shopflow.session import path_exists, remove_own_folder
 
 PARTS = 64  # hash partitions of the store; raise it with the number of devices
@@ -76,20 +90,53 @@ class VisitStore:
         """The closed visits: ``mac, in_time, out_time, stay_time``."""
         return self.all_visits().where(~F.col("is_last")).select(*VISIT_COLUMNS)
 
+    def _cuts(self, touched: DataFrame) -> DataFrame:
+        """Per touched device, the start of the first stored visit that must be
+        rebuilt: ``part, mac, cut`` (null: rebuild the whole device).
+
+        A stored visit starting at ``s <= n_lo`` (the batch's earliest sighting
+        of the device) after a certain hard break (``s`` at least two polls
+        after the previous visit's last possible sighting, ``out - backoff``)
+        begins a chunk that no new sighting reaches back into, so the visits
+        before it stay as they are.
+        """
+        if not self._exists(self.visits_path):
+            return touched.select("part", "mac", F.lit(None).cast("bigint").alias("cut"))
+        visits = self.all_visits().join(touched, ["part", "mac"])
+        by_device = Window.partitionBy("part", "mac").orderBy("in_time")
+        prev_out = F.lag("out_time").over(by_device)
+        marked = visits.select(
+            "part",
+            "mac",
+            "in_time",
+            "n_lo",
+            (prev_out.isNull() | (F.col("in_time") >= prev_out - BACKOFF_S + 2 * POLL_S)).alias("hard"),
+        )
+        starts = marked.where(F.col("hard") & (F.col("in_time") <= F.col("n_lo")))
+        cuts = starts.groupBy("part", "mac").agg(F.max("in_time").alias("cut"))
+        return touched.select("part", "mac").join(cuts, ["part", "mac"], "left")
+
     def merge(self, probes: DataFrame) -> None:
         """Fold a batch of sightings ``(mac, time)`` into the store."""
         batch = clean_probes(probes).select("mac", "time", _part(self.parts))
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        stored = None
+        stored = cuts = None
         try:
-            touched = batch.select("part", "mac").distinct()
+            touched = batch.groupBy("part", "mac").agg(F.min("time").alias("n_lo"))
+            cuts = self._cuts(touched)
+            cuts = cuts.persist(StorageLevel.MEMORY_AND_DISK)
             if self._exists(self.sightings_path):
-                # The touched devices' stored sightings; only pairs not stored yet
-                # are appended, so a replayed batch adds nothing.
-                stored = self.sightings().join(touched, ["part", "mac"], "left_semi")
-                stored = stored.persist(StorageLevel.MEMORY_AND_DISK)
+                # The touched devices' stored sightings from their cut on; only
+                # pairs not stored yet are appended, so a replayed batch adds nothing.
+                stored = (
+                    self.sightings()
+                    .join(cuts, ["part", "mac"])
+                    .where(F.col("cut").isNull() | (F.col("time") >= F.col("cut")))
+                    .select("mac", "time", "part")
+                    .persist(StorageLevel.MEMORY_AND_DISK)
+                )
                 to_add = batch.join(stored, ["part", "mac", "time"], "left_anti")
-                history = batch.unionByName(stored.select("mac", "time", "part"))
+                history = batch.unionByName(stored)
             else:
                 to_add, history = batch, batch
             (
@@ -98,7 +145,15 @@ class VisitStore:
                 .partitionBy("part")
                 .parquet(self.sightings_path)
             )
-            fresh = visits_with_last(history.select("mac", "time")).select("*", _part(self.parts))
+            rebuilt = visits_with_last(history.select("mac", "time"), keep_single=True)
+            # A device rebuilt from its first sighting and seen at one instant has
+            # no visit; a rebuilt later part of a device keeps its visits.
+            fresh = (
+                rebuilt.select("*", _part(self.parts))
+                .join(cuts, ["part", "mac"])
+                .where(F.col("cut").isNotNull() | ~F.col("single"))
+                .select(*VISIT_COLUMNS, "is_last", "part")
+            )
 
             if not self._exists(self.visits_path):
                 # A new store: nothing to carry over and nothing read from the target.
@@ -111,8 +166,15 @@ class VisitStore:
                 return
             old = self.all_visits()
             touched_parts = touched.select("part").distinct()
-            carried = old.join(touched_parts, "part", "left_semi").join(
-                touched, ["part", "mac"], "left_anti"
+            marks = cuts.select("part", "mac", "cut", F.lit(True).alias("touched"))
+            carried = (
+                old.join(touched_parts, "part", "left_semi")
+                .join(marks, ["part", "mac"], "left")
+                .where(
+                    F.col("touched").isNull()
+                    | (F.col("cut").isNotNull() & (F.col("in_time") < F.col("cut")))
+                )
+                .select(*VISIT_COLUMNS, "is_last", "part")
             )
             # The result replaces partitions it is computed from, so it is first
             # written to a staging table of this run, which cuts the lineage.
@@ -127,9 +189,9 @@ class VisitStore:
             )
             remove_own_folder(self.spark, staging)
         finally:
-            batch.unpersist()
-            if stored is not None:
-                stored.unpersist()
+            for df in (batch, stored, cuts):
+                if df is not None:
+                    df.unpersist()
 
 
 def visits_late_merge(store: VisitStore, first: DataFrame, second: DataFrame) -> DataFrame:

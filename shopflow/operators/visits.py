@@ -227,23 +227,30 @@ def visits_with_last(
     backoff_s: int = BACKOFF_S,
     split_s: int = SPLIT_S,
     block: int = BLOCK,
+    keep_single: bool = False,
 ) -> DataFrame:
     """Every visit, with ``is_last`` marking each device's open last visit.
 
-    Devices seen at only one instant give nothing. This is the form a store
-    keeps, so that a later sighting can extend the open visit.
+    Devices seen at only one instant give nothing, unless ``keep_single``
+    (used when ``probes`` holds only the later part of a device's sightings),
+    which keeps them and adds a ``single`` flag.
+    This is the form a store keeps, so that a later sighting can extend the
+    open visit.
     """
     sightings = clean_probes(probes)
     visits = _chunk_visits(_boundary_rows(sightings, poll_s, split_s), poll_s, block)
     cells = ceil_div(F.col("l") - F.col("s"), poll_s)
     stay = (cells + 1) * poll_s - backoff_s
-    return visits.where(~F.col("single")).select(
+    cols = [
         "mac",
         F.col("s").alias("in_time"),
         (F.col("s") + stay).alias("out_time"),
         stay.alias("stay_time"),
         "is_last",
-    )
+    ]
+    if keep_single:
+        return visits.select(*cols, "single")
+    return visits.where(~F.col("single")).select(*cols)
 
 
 def extract_visits(

@@ -167,3 +167,25 @@ def test_command_line_jobs(spark, scratch, data_dir):
     store = VisitStore(spark, str(out / "store"))
     probes = spark.read.parquet(str(folder / "probes.parquet")).collect()
     assert rows(store.visits()) == visits_by_walk([(r.mac, r.time) for r in probes])
+
+
+def test_store_merges_in_time_order_with_late_rows(spark, scratch):
+    rng = random.Random(21)
+    pairs = _sightings(8, n=2000)
+    cut_points = sorted({t for _, t in pairs})
+    edges = [cut_points[len(cut_points) * k // 4] for k in range(1, 4)]
+    batches = [[], [], [], []]
+    for mac, t in pairs:
+        k = sum(t >= e for e in edges)
+        if k and rng.random() < 0.05:
+            k -= 1 if rng.random() < 0.5 else 0  # a few rows arrive one batch late
+        if k < 3 and rng.random() < 0.03:
+            k = 3  # and a few much later
+        batches[k].append((mac, t))
+    store = VisitStore(spark, str(scratch / "store"), parts=3)
+    seen = []
+    for b in batches:
+        seen += b
+        store.merge(spark.createDataFrame(b, PROBES))
+        assert rows(store.visits()) == visits_by_walk(seen)
+    assert store.sightings().count() == len(set(pairs))
