@@ -189,3 +189,19 @@ def test_store_merges_in_time_order_with_late_rows(spark, scratch):
         store.merge(spark.createDataFrame(b, PROBES))
         assert rows(store.visits()) == visits_by_walk(seen)
     assert store.sightings().count() == len(set(pairs))
+
+
+def test_daily_job_reads_every_file_of_a_folder_or_glob(spark, scratch, data_dir):
+    visits = spark.read.parquet(str(data_dir / "sf0.001" / "visits.parquet"))
+    folder = scratch / "archive"
+    first, second = visits.randomSplit([0.5, 0.5], seed=3)
+    first.write.parquet(str(folder / "week1"))
+    second.write.json(str(scratch / "json" / "week2"))
+    want = rows(customers.daily_summary(visits))
+    assert rows(jobs.daily_summary_job(spark, f"{folder}/*", str(scratch / "o1"))) == rows(
+        customers.daily_summary(spark.read.parquet(str(folder / "week1")))
+    )
+    both = first.unionByName(spark.read.schema(VISITS).json(str(scratch / "json" / "week2")))
+    assert rows(customers.daily_summary(both)) == want
+    second.write.parquet(str(folder / "week2"))
+    assert rows(jobs.daily_summary_job(spark, f"{folder}/*", str(scratch / "o2"))) == want
