@@ -43,6 +43,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopflow.functions.columns import floor_div
 from shopflow.operators.visits import (
     BACKOFF_S,
     POLL_S,
@@ -53,12 +54,17 @@ from shopflow.operators.visits import (
 from shopflow.session import path_exists, remove_own_folder
 
 PARTS = 64  # hash partitions of the store; raise it with the number of devices
+DAY = 86_400
 
 
 def _part(parts: int):
     return F.pmod(F.xxhash64("mac"), F.lit(parts)).cast("int").alias("part")
 
 
+def _day():
+    return floor_div("time", DAY).alias("day")
+
+
 class VisitStore:
     """Sightings and visits kept per device under ``root``."""
 
@@ -78,7 +84,7 @@ class VisitStore:
         return self.spark.createDataFrame([], schema)
 
     def sightings(self) -> DataFrame:
-        return self._read(self.sightings_path, "mac string, time bigint, part int")
+        return self._read(self.sightings_path, "mac string, time bigint, part int, day bigint")
 
     def all_visits(self) -> DataFrame:
         return self._read(
@@ -91,48 +97,50 @@ class VisitStore:
         return self.all_visits().where(~F.col("is_last")).select(*VISIT_COLUMNS)
 
     def _cuts(self, touched: DataFrame) -> DataFrame:
-        """Per touched device, the start of the first stored visit that must be
-        rebuilt: ``part, mac, cut`` (null: rebuild the whole device).
+        """Per touched device, the time from which it is rebuilt: ``part, mac, cut``.
 
         A stored visit starting at ``s <= n_lo`` (the batch's earliest sighting
         of the device) after a certain hard break (``s`` at least two polls
         after the previous visit's last possible sighting, ``out - backoff``)
         begins a chunk that no new sighting reaches back into, so the visits
-        before it stay as they are.
+        before it stay as they are; the cut is the latest such start. Without
+        one, the device is rebuilt from its first stored sighting, which is
+        the start of its first stored row. New devices have a null cut.
         """
         if not self._exists(self.visits_path):
             return touched.select("part", "mac", F.lit(None).cast("bigint").alias("cut"))
         visits = self.all_visits().join(touched, ["part", "mac"])
         by_device = Window.partitionBy("part", "mac").orderBy("in_time")
         prev_out = F.lag("out_time").over(by_device)
-        marked = visits.select(
-            "part",
-            "mac",
-            "in_time",
-            "n_lo",
-            (prev_out.isNull() | (F.col("in_time") >= prev_out - BACKOFF_S + 2 * POLL_S)).alias("hard"),
+        hard = prev_out.isNull() | (F.col("in_time") >= prev_out - BACKOFF_S + 2 * POLL_S)
+        marked = visits.select("part", "mac", "in_time", "n_lo", hard.alias("hard"))
+        per_device = marked.groupBy("part", "mac").agg(
+            F.max(F.when(F.col("hard") & (F.col("in_time") <= F.col("n_lo")), F.col("in_time"))).alias("safe"),
+            F.min("in_time").alias("first"),
         )
-        starts = marked.where(F.col("hard") & (F.col("in_time") <= F.col("n_lo")))
-        cuts = starts.groupBy("part", "mac").agg(F.max("in_time").alias("cut"))
+        cuts = per_device.select("part", "mac", F.coalesce("safe", "first").alias("cut"))
         return touched.select("part", "mac").join(cuts, ["part", "mac"], "left")
 
     def merge(self, probes: DataFrame) -> None:
         """Fold a batch of sightings ``(mac, time)`` into the store."""
-        batch = clean_probes(probes).select("mac", "time", _part(self.parts))
+        batch = clean_probes(probes).select("mac", "time", _part(self.parts), _day())
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         stored = cuts = None
         try:
             touched = batch.groupBy("part", "mac").agg(F.min("time").alias("n_lo"))
-            cuts = self._cuts(touched)
-            cuts = cuts.persist(StorageLevel.MEMORY_AND_DISK)
-            if self._exists(self.sightings_path):
+            cuts = self._cuts(touched).persist(StorageLevel.MEMORY_AND_DISK)
+            # One number: the earliest cut of the batch's devices. Day partitions
+            # before it are not read at all.
+            earliest = cuts.agg(F.min("cut")).first()[0]
+            if earliest is not None and self._exists(self.sightings_path):
                 # The touched devices' stored sightings from their cut on; only
                 # pairs not stored yet are appended, so a replayed batch adds nothing.
                 stored = (
                     self.sightings()
-                    .join(cuts, ["part", "mac"])
-                    .where(F.col("cut").isNull() | (F.col("time") >= F.col("cut")))
-                    .select("mac", "time", "part")
+                    .where(F.col("day") >= earliest // DAY)
+                    .join(cuts.where(F.col("cut").isNotNull()), ["part", "mac"])
+                    .where(F.col("time") >= F.col("cut"))
+                    .select("mac", "time", "part", "day")
                     .persist(StorageLevel.MEMORY_AND_DISK)
                 )
                 to_add = batch.join(stored, ["part", "mac", "time"], "left_anti")
@@ -142,17 +150,14 @@ class VisitStore:
             (
                 to_add.repartition(self.parts, "part")
                 .write.mode("append")
-                .partitionBy("part")
+                .partitionBy("part", "day")
                 .parquet(self.sightings_path)
             )
-            rebuilt = visits_with_last(history.select("mac", "time"), keep_single=True)
-            # A device rebuilt from its first sighting and seen at one instant has
-            # no visit; a rebuilt later part of a device keeps its visits.
+            # Every stored device keeps at least one row, its open last visit, even
+            # when seen at one instant, so its first sighting is known to later cuts.
             fresh = (
-                rebuilt.select("*", _part(self.parts))
-                .join(cuts, ["part", "mac"])
-                .where(F.col("cut").isNotNull() | ~F.col("single"))
-                .select(*VISIT_COLUMNS, "is_last", "part")
+                visits_with_last(history.select("mac", "time"), keep_single=True)
+                .select(*VISIT_COLUMNS, "is_last", _part(self.parts))
             )
 
             if not self._exists(self.visits_path):

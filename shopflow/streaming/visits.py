@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopflow.operators.merge import VisitStore, visits_late_merge
+from shopflow.operators.merge import PARTS, VisitStore, visits_late_merge
 from shopflow.session import work_path
 from shopflow.sources.probe_log import with_parsed_line
 from shopflow.sources.tables import PROBE_LOG_SCHEMA, PROBES_SCHEMA, load, stream_path
@@ -31,6 +31,13 @@ def _slug(path: str) -> str:
     return hashlib.sha1(path.encode()).hexdigest()[:12]
 
 
+def _store(spark: SparkSession, root: str) -> VisitStore:
+    """A store for one run: as many hash partitions as the session's shuffles,
+    at most the default."""
+    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions", str(PARTS))), PARTS)
+    return VisitStore(spark, root, parts=parts)
+
+
 def _run(writer, every: str | None) -> StreamingQuery | None:
     """Drain the available input and stop (``every=None``), or keep running
     with a micro-batch every ``every`` (such as ``"1 minute"``) and return the
@@ -94,7 +101,7 @@ def stream_log_into(
 def visit_extraction_stream_report(spark: SparkSession, folder: str) -> DataFrame:
     """Visits kept current from the sightings table read as a stream."""
     root = work_path(spark, "streams", "visit_extraction", _slug(folder))
-    store = VisitStore(spark, f"{root}/store")
+    store = _store(spark, f"{root}/store")
     stream_probes_into(spark, stream_path(folder, "probes"), store, f"{root}/checkpoint")
     return store.visits()
 
@@ -102,7 +109,7 @@ def visit_extraction_stream_report(spark: SparkSession, folder: str) -> DataFram
 def probe_log_stream_extraction_report(spark: SparkSession, folder: str) -> DataFrame:
     """Visits kept current from the raw log read as a stream, bad lines set aside."""
     root = work_path(spark, "streams", "probe_log_extraction", _slug(folder))
-    store = VisitStore(spark, f"{root}/store")
+    store = _store(spark, f"{root}/store")
     stream_log_into(
         spark, stream_path(folder, "probe_log"), store, f"{root}/rejected", f"{root}/checkpoint"
     )
@@ -115,7 +122,7 @@ def visits_late_merge_report(spark: SparkSession, folder: str) -> DataFrame:
     first = probes.where(F.col("time") < LATE_MERGE_CUT)
     second = probes.where(~(F.col("time") < LATE_MERGE_CUT) | F.col("time").isNull())
     root = work_path(spark, "merges", "visits_late_merge", _slug(folder))
-    return visits_late_merge(VisitStore(spark, f"{root}/{_run_id()}"), first, second)
+    return visits_late_merge(_store(spark, f"{root}/{_run_id()}"), first, second)
 
 
 def _run_id() -> str:
