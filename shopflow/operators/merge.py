@@ -1,13 +1,14 @@
 """A visits table kept current as sightings arrive late or in batches.
 
-The store is two Parquet tables under one root on shared storage, both
-partitioned by ``part = pmod(xxhash64(mac), parts)``:
+The store is two Parquet tables under one root on shared storage:
 
 ``sightings/``
-    every distinct sighting received so far;
+    every distinct sighting received so far, partitioned by
+    ``part = pmod(xxhash64(mac), parts)`` and by day;
 ``visits/``
-    every visit of every device, each device's open last visit included and
-    flagged with ``is_last``.
+    every visit of every device, partitioned by ``part``; each device's open
+    last visit is included and flagged with ``is_last`` (a device seen at
+    only one instant keeps that one open row).
 
 Merging a batch of new sightings:
 
@@ -18,11 +19,11 @@ Merging a batch of new sightings:
    visits before the cut stay as they are;
 2. the batch's sightings that are not stored yet are appended to
    ``sightings/``;
-3. the touched devices' sightings from their cut on (all of them when there
-   is no cut) are read back, with partition pruning skipping the untouched
-   partitions, and their visits from the cut on are extracted again. For
-   sightings that arrive roughly in order this is a short suffix, however
-   long the device's history;
+3. the touched devices' sightings from their cut on are read back: day
+   partitions before the earliest cut of the batch are skipped, and only
+   those sightings are extracted again. For sightings that arrive roughly in
+   order this is a short suffix, however long the device's history; a
+   device with no usable cut is rebuilt from its first stored sighting;
 4. the visits partitions holding touched devices are rewritten, with the
    untouched devices' rows and the touched devices' visits before their cut
    carried over unchanged, using dynamic partition overwrite. Partitions
