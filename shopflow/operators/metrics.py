@@ -162,6 +162,16 @@ def entry_rate_estimated(visits: DataFrame, width_s: int = MINUTE) -> DataFrame:
     return entry_rate_from(arr, estimate_footfall(arr))
 
 
+def _factor_fit(arr: DataFrame, measured: DataFrame) -> DataFrame:
+    pairs = arr.join(measured, "time")
+    return pairs.agg(
+        (F.sum(F.col("num") * F.col("m")).cast("double") / F.sum(F.col("num") * F.col("num"))).alias(
+            "factor"
+        ),
+        F.count(F.lit(1)).alias("minutes"),
+    )
+
+
 def footfall_factor_fit(visits: DataFrame, footfall: DataFrame) -> DataFrame:
     """Least-squares ratio of passers-by to arrivals: one row ``factor, minutes``.
 
@@ -169,15 +179,7 @@ def footfall_factor_fit(visits: DataFrame, footfall: DataFrame) -> DataFrame:
     count ``m``, ``factor = sum(a*m) / sum(a*a)`` and ``minutes`` is how many
     such buckets there are; the factor is null when there are none.
     """
-    pairs = arrivals(visits).join(
-        footfall_dedup(footfall).withColumnRenamed("num", "m"), "time"
-    )
-    return pairs.agg(
-        (F.sum(F.col("num") * F.col("m")).cast("double") / F.sum(F.col("num") * F.col("num"))).alias(
-            "factor"
-        ),
-        F.count(F.lit(1)).alias("minutes"),
-    )
+    return _factor_fit(arrivals(visits), footfall_dedup(footfall).withColumnRenamed("num", "m"))
 
 
 def footfall_gap_fill(visits: DataFrame, footfall: DataFrame) -> DataFrame:
@@ -189,7 +191,7 @@ def footfall_gap_fill(visits: DataFrame, footfall: DataFrame) -> DataFrame:
     arr = arrivals(visits)
     measured = footfall_dedup(footfall).withColumnRenamed("num", "m")
     missing = arr.join(measured, "time", "left_anti")
-    factor = footfall_factor_fit(visits, footfall).select("factor").scalar()
+    factor = _factor_fit(arr, measured).select("factor").scalar()
     return missing.where(factor.isNotNull()).select(
         "time", F.round(factor * F.col("num"), 0).cast("bigint").alias("num")
     )
