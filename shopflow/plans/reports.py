@@ -9,6 +9,8 @@ that are jobs also write their output under the session's work folder
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import buckets, cleaning, customers, devices, metrics
@@ -43,6 +45,11 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "probe_log")
 
 
+def _report_out(spark: SparkSession, name: str, folder: str) -> str:
+    """Where a report writes its output, one folder per report and input folder."""
+    return work_path(spark, "reports", name, hashlib.sha1(folder.encode()).hexdigest()[:12])
+
+
 # Sightings and devices ----------------------------------------------------
 
 
@@ -102,7 +109,7 @@ def parse_probe_log(spark: SparkSession, folder: str) -> DataFrame:
 def probe_log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid log lines, also written to the work folder for inspection."""
     bad = _probe_log_quarantine(_log(spark, folder))
-    sinks.write_json_lines(bad, work_path(spark, "reports", "probe_log_quarantine"))
+    sinks.write_json_lines(bad, _report_out(spark, "probe_log_quarantine", folder))
     return bad
 
 
@@ -112,7 +119,7 @@ def probe_log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def clean_visits(spark: SparkSession, folder: str) -> DataFrame:
     """The visits archive compacted and written back as a table."""
     compact = cleaning.clean_visits(_visits(spark, folder))
-    out = work_path(spark, "reports", "clean_visits")
+    out = _report_out(spark, "clean_visits", folder)
     sinks.write_table(compact, out)
     return spark.read.parquet(out)
 
@@ -120,7 +127,7 @@ def clean_visits(spark: SparkSession, folder: str) -> DataFrame:
 def visits_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Visit rows with missing times or inconsistent stays, written aside."""
     bad = cleaning.visits_quarantine(_visits(spark, folder))
-    sinks.write_json_lines(bad, work_path(spark, "reports", "visits_quarantine"))
+    sinks.write_json_lines(bad, _report_out(spark, "visits_quarantine", folder))
     return bad
 
 
@@ -137,7 +144,7 @@ def classify_visits(spark: SparkSession, folder: str) -> DataFrame:
 def visits_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Visits rendered as JSON Lines and written to the work folder."""
     lines = sinks.visits_json_lines(_visits(spark, folder))
-    sinks.write_lines(lines, work_path(spark, "reports", "visits_json_lines"))
+    sinks.write_lines(lines, _report_out(spark, "visits_json_lines", folder))
     return lines
 
 
@@ -280,27 +287,28 @@ def daily_summary_half_open(spark: SparkSession, folder: str) -> DataFrame:
 def daily_summary_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The daily summary rendered as JSON Lines and written to the work folder."""
     lines = sinks.summary_json_lines(customers.daily_summary(_visits(spark, folder)).orderBy("time"))
-    sinks.write_lines(lines, work_path(spark, "reports", "daily_summary_json_lines"))
+    sinks.write_lines(lines, _report_out(spark, "daily_summary_json_lines", folder))
     return lines
 
 
 # Jobs -------------------------------------------------------------------
 
 
-def _job_out(spark: SparkSession, name: str) -> str:
-    return work_path(spark, "jobs", name)
+def _job_out(spark: SparkSession, name: str, folder: str) -> str:
+    """The job's output folder, one per report and input folder."""
+    return work_path(spark, "jobs", name, hashlib.sha1(folder.encode()).hexdigest()[:12])
 
 
 def visit_extraction_job(spark: SparkSession, folder: str) -> DataFrame:
     """The raw log to visits, invalid lines set aside."""
     return jobs.visit_extraction_job(
-        spark, table_path(folder, "probe_log"), _job_out(spark, "visit_extraction")
+        spark, table_path(folder, "probe_log"), _job_out(spark, "visit_extraction", folder)
     )
 
 
 def daily_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """The daily summary of the visits archive, written as JSON Lines."""
-    return jobs.daily_summary_job(spark, table_path(folder, "visits"), _job_out(spark, "daily_summary"))
+    return jobs.daily_summary_job(spark, table_path(folder, "visits"), _job_out(spark, "daily_summary", folder))
 
 
 def entry_rate_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -309,31 +317,31 @@ def entry_rate_job(spark: SparkSession, folder: str) -> DataFrame:
         spark,
         table_path(folder, "visits"),
         table_path(folder, "footfall"),
-        _job_out(spark, "entry_rate"),
+        _job_out(spark, "entry_rate", folder),
     )
 
 
 def bounce_rate_job(spark: SparkSession, folder: str) -> DataFrame:
     """Bounce rate per five minutes, written as JSON Lines."""
-    return jobs.bounce_rate_job(spark, table_path(folder, "visits"), _job_out(spark, "bounce_rate"))
+    return jobs.bounce_rate_job(spark, table_path(folder, "visits"), _job_out(spark, "bounce_rate", folder))
 
 
 def departures_job(spark: SparkSession, folder: str) -> DataFrame:
     """Departures per five minutes, written as JSON Lines."""
-    return jobs.departures_job(spark, table_path(folder, "visits"), _job_out(spark, "departures"))
+    return jobs.departures_job(spark, table_path(folder, "visits"), _job_out(spark, "departures", folder))
 
 
 def footfall_estimate_job(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated passers-by per minute, written in the footfall schema."""
     return jobs.footfall_estimate_job(
-        spark, table_path(folder, "visits"), _job_out(spark, "footfall_estimate")
+        spark, table_path(folder, "visits"), _job_out(spark, "footfall_estimate", folder)
     )
 
 
 def foot_traffic_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every report from the raw log, visits extracted once; returns the daily summary."""
     return jobs.foot_traffic_report_job(
-        spark, table_path(folder, "probe_log"), _job_out(spark, "foot_traffic_report")
+        spark, table_path(folder, "probe_log"), _job_out(spark, "foot_traffic_report", folder)
     )
 
 
