@@ -1,4 +1,4 @@
-"""DataFrame-to-DataFrame operators: visit extraction, buckets, metrics, customers."""
+"""DataFrame-to-DataFrame operators: visit extraction, buckets, metrics, customers, the visit store."""
 
 from shopflow.operators.buckets import (
     assign_buckets,
@@ -30,10 +30,12 @@ from shopflow.operators.devices import (
     repeat_devices,
     sightings_after,
 )
+from shopflow.operators.merge import VisitStore, visits_late_merge
 from shopflow.operators.metrics import (
     arrivals,
     arrivals_on_minutes,
     bounce_rate,
+    busiest_buckets,
     classify_visits,
     departures,
     entry_rate,
@@ -43,12 +45,15 @@ from shopflow.operators.metrics import (
     footfall_dedup,
     footfall_factor_fit,
     footfall_gap_fill,
+    footfall_outages,
     repeatable_factor,
+    stay_distribution,
     visits_between,
 )
-from shopflow.operators.visits import clean_probes, extract_visits
+from shopflow.operators.visits import clean_probes, extract_visits, visits_with_last
 
 __all__ = [
+    "VisitStore",
     "active_customers",
     "approx_active_customers",
     "approx_cumulative_customers",
@@ -57,6 +62,7 @@ __all__ = [
     "assign_buckets",
     "average_stay",
     "bounce_rate",
+    "busiest_buckets",
     "calendar_bounds",
     "calendar_daily_summary",
     "classify_visits",
@@ -79,6 +85,7 @@ __all__ = [
     "footfall_dedup",
     "footfall_factor_fit",
     "footfall_gap_fill",
+    "footfall_outages",
     "hourly_summary",
     "new_customers",
     "next_sighting",
@@ -86,8 +93,11 @@ __all__ = [
     "repeatable_factor",
     "returning_customers",
     "sightings_after",
+    "stay_distribution",
     "summary",
     "time_bounds",
     "visits_between",
+    "visits_late_merge",
     "visits_quarantine",
+    "visits_with_last",
 ]

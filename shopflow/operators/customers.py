@@ -49,6 +49,7 @@ def _new_per_bucket(v: DataFrame, b: DataFrame, width_s: int, closed: str) -> Da
 def customer_first_visit_of(
     v: DataFrame, b: DataFrame, width_s: int = DAY, closed: str = "both"
 ) -> DataFrame:
+    """First counted visit per customer of ``v`` and its bucket on the grid of ``b``."""
     firsts = (
         v.where(is_customer("stay_time") & F.col("mac").isNotNull())
         .groupBy("mac")
