@@ -124,3 +124,13 @@ def test_registered_views_answer_sql(spark):
     )
     tables.register_views(spark, visit=visits)
     assert spark.sql("SELECT count(*) FROM visit WHERE stay_time >= 1200").first()[0] == 1
+
+
+def test_work_folder_is_the_sessions_checkpoint_folder(spark):
+    from shopflow.session import path_exists, work_path, work_root
+
+    root = work_root(spark)
+    assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
+    assert work_path(spark, "jobs", "x") == f"{root}/jobs/x"
+    assert path_exists(spark, root)
+    assert not path_exists(spark, f"{root}/no-such-folder")
