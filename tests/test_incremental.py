@@ -205,3 +205,15 @@ def test_daily_job_reads_every_file_of_a_folder_or_glob(spark, scratch, data_dir
     assert rows(customers.daily_summary(both)) == want
     second.write.parquet(str(folder / "week2"))
     assert rows(jobs.daily_summary_job(spark, f"{folder}/*", str(scratch / "o2"))) == want
+
+
+def test_store_sightings_prune_by_day(spark, scratch):
+    from pyspark.sql import functions as F
+
+    pairs = [(f"d{i % 5}", 86_400 * day + 60 * i) for day in range(6) for i in range(20)]
+    store = VisitStore(spark, str(scratch / "store"), parts=2)
+    store.merge(spark.createDataFrame(pairs, PROBES))
+    recent = store.sightings().where(F.col("day") >= 4)
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "(day#" in plan and ">= 4)" in plan
+    assert recent.count() == sum(1 for _, t in pairs if t // 86_400 >= 4)
