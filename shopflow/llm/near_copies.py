@@ -80,8 +80,8 @@ def _add_tables(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _frequencies(profiles: DataFrame) -> np.ndarray:
-    """Corpus frequency by bucket of shingles: 32 partial tables of fixed size reach the driver."""
-    tables = profiles.where("frequencies is not null").select("frequencies").repartition(32)
+    """Corpus frequency by bucket of shingles: eight partial tables of fixed size reach the driver."""
+    tables = profiles.where("frequencies is not null").select("frequencies").repartition(8)
     sums = tables.mapInArrow(_add_tables, "frequencies binary").collect()
     return np.sum([np.frombuffer(row[0], np.uint64) for row in sums], axis=0, dtype=np.uint64)
 
@@ -171,6 +171,17 @@ def _links(pairs: DataFrame, parts: DataFrame, texts: DataFrame, n: int, percent
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_similar(n, percent), "a long, b long")
 
 
+def _close_groups(links: DataFrame) -> DataFrame:
+    """Label each linked document with the smallest one at most two links away.
+
+    Equal labels mean connected documents; that is enough to skip comparisons.
+    """
+    both = links.select("a", "b").union(links.select("b", "a"))
+    near = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label"))
+    far = both.join(near.select(F.col("a").alias("b"), "label"), "b").groupBy("a").agg(F.min("label").alias("far"))
+    return near.join(far, "a").select(F.col("a").alias("rep"), F.least("label", "far").alias("component"))
+
+
 def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by near copies.
 
@@ -227,17 +238,16 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     near = space.save(_links(_possible(tokens, heads, percent, "<>"), parts, texts, n, percent), "near")
     repeated = reps.groupBy("doc_id").agg(F.min("rep").alias("a"), F.max("rep").alias("b")).where("a <> b")
     near = near.union(repeated.select("a", "b"))
-    joined = space.save(components(near, space, "first"), "joined")
+    joined = _close_groups(near)
 
-    left = tokens.drop("component").join(joined.withColumnRenamed("node", "rep"), "rep", "left")
+    left = tokens.drop("component").join(joined, "rep", "left")
     left = left.withColumn("component", F.coalesce("component", "rep"))
     mixed = left.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     left = space.save(left.join(mixed.select("token"), "token"), "left")
     late = space.save(_links(_possible(left, left, percent, "<"), parts, texts, n, percent), "late")
-    star = joined.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    final = components(late.union(star), space, "all").withColumnRenamed("node", "rep")
+    final = components(late.union(near), space).withColumnRenamed("node", "rep")
     final = space.save(final, "final")
-    space.drop("shared", "tokens", "texts", "near", "joined", "left", "late", "profiles", "sets")
+    space.drop("shared", "tokens", "texts", "near", "left", "late", "profiles", "sets")
 
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "rep", "doc_id")).alias("component_id")
     return nodes.join(final, "rep", "left").select("doc_id", "n_shingles", own)

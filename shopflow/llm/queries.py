@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import line_dedup, near_copies, packing, quality, substring_dedup
+from shopflow.llm import line_dedup, merkle, mixing, near_copies, packing, pii, quality, search, substring_dedup, warc
+from shopflow.llm.workspace import Workspace
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +46,38 @@ def repeated_passage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document its words, those removed as passages that occur elsewhere too, and a digest of the rest."""
     kept = substring_dedup.remove_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def mixture_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents sampled for the target mix of sources, languages and topics, with their probabilities."""
+    return mixing.sample_mixture(_table(spark, folder, "documents")).select("doc.doc_id", *mixing.KEYS, "tokens", "probability")
+
+
+def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and of edited copies, and how alike they are."""
+    return merkle.edit_likeness(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, read these back, and report each page's record."""
+    files = warc.write_archives(_table(spark, folder, "pages"), Workspace(spark, "archives"))
+    found = warc.read_archives(files, with_payload=False).where("record_type <> 'gap'")
+    number = (F.regexp_extract(c, r"urn:page:(-?\d+)", 1) for c in ("record_id", "refers_to"))
+    page, other = (F.when(n != "", n).cast("long") for n in number)
+    return found.select(page.alias("page_id"), "payload_bytes", "payload_digest", "record_type", other.alias("refers_to"))
+
+
+def related_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth document, the ten others that match its most telling words best."""
+    docs, space = _table(spark, folder, "documents").select("doc_id", "text"), Workspace(spark, "search")
+    index = search.build_index(docs, space)
+    asked = search.telling_terms(index, docs.where("doc_id % 20 = 0"))
+    return search.search(index, asked, space)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of personal data in all documents: counts and a digest of the rules' finds, and all spans."""
+    docs = _table(spark, folder, "documents")
+    found = pii.find_personal_data(docs, pii.fit_from_rules(docs))
+    counts = [f"n_{kind}" for kind in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2("rule_spans", 256).alias("base_sha256"), "spans")
