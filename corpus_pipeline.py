@@ -24,8 +24,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that an earlier document has too; documents left without text go."""
-    kept = line_dedup.drop_repeated_lines(docs).where("n_dropped = 0 or trim(text) <> ''")
+    """Drop lines that an earlier document has too; a document without any other line stays, empty."""
+    kept = line_dedup.drop_repeated_lines(docs)
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
