@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.components import components
@@ -136,38 +136,35 @@ def _similar(n: int, percent: int):
     return run
 
 
-def _possible(left: DataFrame, right: DataFrame, percent: int, apart: str) -> DataFrame:
-    """Pairs of documents that share a prefix shingle and pass the length and positional filters.
+def _possible(both: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents with a common prefix shingle, after the length and positional filters.
 
-    ``apart`` compares the two components: ``<>``, or ``<`` when both sides are the same table.
+    ``both`` has the two documents' ids, set sizes and the shingle's places:
+    ``doc_id``, ``size``, ``pos`` and ``other``, ``other_size``, ``other_pos``.
     """
-    l, r = left.alias("l"), right.alias("r")
-    small, large = F.least("l.size", "r.size"), F.greatest("l.size", "r.size")
-    after = F.least(F.expr("l.size - l.pos"), F.expr("r.size - r.pos"))
-    overlap = F.least("l.pos", "r.pos") + after
-    return (
-        l.join(r, "token")
-        .where(f"l.component {apart} r.component")
-        .where(100 * small >= percent * large)
-        .where((100 + percent) * overlap >= percent * (small + large))
-        .select(F.least("l.rep", "r.rep").alias("a"), F.greatest("l.rep", "r.rep").alias("b"))
-        .distinct()
-    )
+    total, small = F.expr("size + other_size"), F.least("size", "other_size")
+    overlap = F.least("pos", "other_pos") + F.least(F.expr("size - pos"), F.expr("other_size - other_pos"))
+    both = both.where(100 * small >= percent * F.greatest("size", "other_size")).where((100 + percent) * overlap >= percent * total)
+    return both.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
 
 
-def _links(pairs: DataFrame, parts: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, nodes: DataFrame, parts: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs that are similar, after the suffix filter and the comparison of whole texts.
 
-    The suffix filter adds up, over parts of the shingle space, the smaller of
-    the two counts: no overlap can be larger.
+    Documents with equal sets are replaced by the first of them. The suffix
+    filter adds up, over parts of the shingle space, the smaller of the two
+    counts: no overlap can be larger.
     """
+    for x in "ab":
+        pairs = pairs.join(nodes.select(F.col("doc_id").alias(x), F.col("rep").alias(f"rep_{x}")), x)
+    pairs = pairs.where("rep_a <> rep_b").select(F.least("rep_a", "rep_b").alias("a"), F.greatest("rep_a", "rep_b").alias("b")).distinct()
     for x in "ab":
         pairs = pairs.join(parts.select(F.col("rep").alias(x), F.col("parts").alias(f"parts_{x}")), x)
     most = F.expr("aggregate(zip_with(parts_a, parts_b, (x, y) -> least(x, y)), 0, (s, x) -> s + x)")
     total = F.expr("aggregate(parts_a, 0, (s, x) -> s + x) + aggregate(parts_b, 0, (s, x) -> s + x)")
     pairs = pairs.where((100 + percent) * most >= percent * total).select("a", "b").distinct()
     for x in "ab":
-        pairs = pairs.join(texts.select(F.col("rep").alias(x), F.col("text").alias(f"text_{x}")), x)
+        pairs = pairs.join(docs.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")), x)
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_similar(n, percent), "a long, b long")
 
 
@@ -217,37 +214,37 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     found = docs.mapInArrow(
         _prefixes(n, percent, frequencies), "token long, common boolean, doc_id long, size int, pos int"
     )
+    # Per shingle one of its holders, the head; which one differs between shingles, so a large group has several.
     spread = F.when(F.col("common"), F.pmod(F.xxhash64("doc_id"), F.lit(4096))).otherwise(F.lit(-1))
-    group = "over (partition by token, spread)"
-    shared = (
-        found.withColumn("spread", spread)
-        .selectExpr("*", f"min(doc_id) {group} as low", f"max(doc_id) {group} as high")
-        .where("common or low <> high")
-        .select("token", "doc_id", "size", "pos")
+    group = Window.partitionBy("token", "spread")
+    head = F.min(F.struct(F.xxhash64("doc_id", F.expr("pmod(token, 4)")), F.col("doc_id").alias("id"), "size", "pos"))
+    shared = found.withColumn("spread", spread).select(
+        "*", head.over(group).alias("head"), F.min("doc_id").over(group).alias("low"), F.max("doc_id").over(group).alias("high")
+    )
+    shared = shared.where("common or low <> high").selectExpr(
+        "token", "doc_id", "size", "pos", "head.id as other", "head.size as other_size", "head.pos as other_pos"
     )
     shared = space.save(shared, "shared")
-    reps = nodes.where("rep is not null").select("doc_id", "rep").distinct()
-    tokens = shared.join(reps, "doc_id").select("token", "rep", "size", "pos").distinct()
-    tokens = space.save(tokens.withColumn("component", F.col("rep")), "tokens")
-    texts = docs.join(tokens.select(F.col("rep").alias("doc_id")).distinct(), "doc_id")
-    texts = space.save(texts.select(F.col("doc_id").alias("rep"), "text"), "texts")
+    reps = space.save(nodes.where("rep is not null and doc_id is not null").select("doc_id", "rep").distinct(), "reps")
     parts = sets.select("rep", "parts")
-
-    chosen = F.min_by(F.struct("rep", "size", "pos", "component"), F.xxhash64("rep", F.expr("pmod(token, 4)")))
-    heads = tokens.groupBy("token").agg(chosen.alias("head")).select("token", "head.*")
-    near = space.save(_links(_possible(tokens, heads, percent, "<>"), parts, texts, n, percent), "near")
+    pairs = space.save(_possible(shared.where("doc_id <> other"), percent), "pairs")
+    near = space.save(_links(pairs, reps, parts, docs, n, percent), "near")
     repeated = reps.groupBy("doc_id").agg(F.min("rep").alias("a"), F.max("rep").alias("b")).where("a <> b")
     near = near.union(repeated.select("a", "b"))
-    joined = _close_groups(near)
 
-    left = tokens.drop("component").join(joined, "rep", "left")
-    left = left.withColumn("component", F.coalesce("component", "rep"))
-    mixed = left.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    left = space.save(left.join(mixed.select("token"), "token"), "left")
-    late = space.save(_links(_possible(left, left, percent, "<"), parts, texts, n, percent), "late")
+    groups = reps.join(_close_groups(near), "rep", "left").groupBy("doc_id")
+    groups = space.save(groups.agg(F.min(F.coalesce("component", "rep")).alias("component")), "groups")
+    holders = Window.partitionBy("token")
+    left = shared.select("token", "doc_id", "size", "pos").join(groups, "doc_id").select(
+        "*", F.min("component").over(holders).alias("low"), F.max("component").over(holders).alias("high")
+    )
+    left = space.save(left.where("low <> high").drop("low", "high"), "left")
+    other = left.selectExpr("token", "doc_id as other", "size as other_size", "pos as other_pos", "component as other_component")
+    pairs = space.save(_possible(left.join(other, "token").where("component < other_component"), percent), "late-pairs")
+    late = space.save(_links(pairs, reps, parts, docs, n, percent), "late")
     final = components(late.union(near), space).withColumnRenamed("node", "rep")
     final = space.save(final, "final")
-    space.drop("shared", "tokens", "texts", "near", "left", "late", "profiles", "sets")
+    space.drop("shared", "pairs", "near", "groups", "left", "late-pairs", "late", "reps", "profiles", "sets")
 
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "rep", "doc_id")).alias("component_id")
     return nodes.join(final, "rep", "left").select("doc_id", "n_shingles", own)
