@@ -141,6 +141,8 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, max_rows: int = 20_000) ->
         yield pa.RecordBatch.from_arrays(columns, names=["weights", "thresholds"])
 
     row = texts.coalesce(1).mapInArrow(fit, "weights binary, thresholds binary").first()
+    if row is None:  # no rating at all
+        return fit_ordinal(np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0, np.int64), steps=0)
     return QualityModel(np.frombuffer(row.weights, np.float32), np.frombuffer(row.thresholds))
 
 
