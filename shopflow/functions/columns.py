@@ -29,7 +29,7 @@ def int_div(a: ColumnOrName, b: ColumnOrName | int) -> Column:
 def floor_div(a: ColumnOrName, b: ColumnOrName | int) -> Column:
     """Integer division rounding toward minus infinity, for a positive divisor."""
     a, b = col(a), lit_or_col(b)
-    return int_div(a - F.pmod(a, b), b)
+    return int_div(a, b) - F.when((a < 0) & (F.pmod(a, b) != 0), 1).otherwise(0)
 
 
 def ceil_div(a: ColumnOrName, b: ColumnOrName | int) -> Column:

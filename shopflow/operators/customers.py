@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.columns import is_bounce, is_customer, is_deep, rounded_rate
+from shopflow.functions.columns import first_closed_bucket, floor_div, is_bounce, is_customer, is_deep, rounded_rate
 from shopflow.operators.buckets import (
     Bounds,
     bounds_frame,
@@ -213,6 +213,11 @@ def cumulative_customers(
     return per_bucket.select("time", F.sum("new_num").over(running).cast("bigint").alias("cumulative"))
 
 
+def _sketched_mac():
+    """The mac behind a constant character: sketches ignore empty strings, but an empty mac is a device."""
+    return F.concat(F.lit("m"), F.col("mac"))
+
+
 def approx_active_customers(
     visits: DataFrame, width_s: int = DAY, bounds: Bounds = None, lg_k: int = SKETCH_LG_K
 ) -> DataFrame:
@@ -226,7 +231,7 @@ def approx_active_customers(
     v, b = _prepared(visits, bounds)
     rows = assign_buckets(v, width_s, "in_time", b, "both", keep=["mac", "stay_time"])
     sketches = rows.groupBy("time").agg(
-        F.hll_sketch_agg(F.when(is_customer("stay_time"), F.col("mac")), lg_k).alias("sk")
+        F.hll_sketch_agg(F.when(is_customer("stay_time"), _sketched_mac()), lg_k).alias("sk")
     )
     return sketches.select(
         "time", F.hll_sketch_estimate("sk").cast("double").alias("customers_est")
@@ -252,7 +257,7 @@ def approx_cumulative_customers(
         b.select("t0").scalar(),
     )
     sketches = cust.groupBy(F.col("first_time").alias("time")).agg(
-        F.hll_sketch_agg("mac", lg_k).alias("sk")
+        F.hll_sketch_agg(_sketched_mac(), lg_k).alias("sk")
     )
     joined = times.join(sketches, "time", "left")
     running = Window.orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -261,3 +266,19 @@ def approx_cumulative_customers(
         "time",
         F.coalesce(F.hll_sketch_estimate(merged).cast("double"), F.lit(0.0)).alias("cumulative_est"),
     )
+
+
+def returning_interval(visits: DataFrame) -> DataFrame:
+    """Days between the first and the latest counted visit of each returning customer.
+
+    Returning customers are those of :func:`returning_customers`: seen again in a day
+    bucket after the one in which they are new. Output: ``mac, first_in_time,
+    last_in_time, days``.
+    """
+    arrivals = visits.where(F.col("in_time").isNotNull())
+    t0 = arrivals.agg(F.min("in_time").alias("t0")).scalar()
+    spans = arrivals.where(is_customer("stay_time") & F.col("mac").isNotNull()).groupBy("mac").agg(
+        F.min("in_time").alias("first_in_time"), F.max("in_time").alias("last_in_time")
+    )
+    again = floor_div(F.col("last_in_time") - t0, DAY) > first_closed_bucket("first_in_time", t0, DAY)
+    return spans.where(again).withColumn("days", (F.col("last_in_time") - F.col("first_in_time")) / F.lit(float(DAY)))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.columns import floor_div
+from shopflow.operators.visits import extract_visits
 
 DAY = 86_400
 
@@ -85,3 +86,27 @@ def device_timeline(probes: DataFrame, mac: str, split_s: int = DAY) -> DataFram
     )
     positions = F.sequence(F.col("start") + 1, F.col("start") + F.col("n"))
     return starts.select(F.explode(positions).alias("pos"), "time")
+
+
+def staff_devices(probes: DataFrame, day_s: int = 14_400, days: int = 10) -> DataFrame:
+    """Devices that stay for at least ``day_s`` seconds on at least ``days`` UTC days: ``mac, long_days, avg_stay_time``.
+
+    Staff phones and fixed equipment distort customer metrics. A visit counts on the
+    day on which it starts; the mean is over the device's long days.
+    """
+    per_day = extract_visits(probes).groupBy("mac", floor_div("in_time", 86_400).alias("day")).agg(F.sum("stay_time").alias("stay"))
+    found = per_day.where(F.col("stay") >= day_s).groupBy("mac").agg(F.count("*").alias("long_days"), F.avg("stay").alias("avg_stay_time"))
+    return found.where(F.col("long_days") >= days)
+
+
+def device_spellings(probes: DataFrame) -> DataFrame:
+    """Addresses reported under several spellings: ``mac, device, sightings``.
+
+    ``device`` is the address without outer spaces and tabs, colons and hyphens, in
+    lower case; only complete addresses of 12 hex digits take part.
+    """
+    macs = probes.where("mac is not null and time is not null").groupBy("mac").agg(F.count("*").alias("sightings"))
+    plain = F.translate(F.btrim("mac", F.lit(" \t")), "ABCDEF:-", "abcdef")
+    named = macs.withColumn("device", plain).where(F.col("device").rlike(r"^[0-9a-f]{12}\z"))
+    several = named.groupBy("device").agg(F.count("*").alias("spellings")).where("spellings > 1").select("device")
+    return named.join(several, "device").select("mac", "device", "sightings")

@@ -1,47 +1,44 @@
 """A visits table kept current as sightings arrive late or in batches.
 
-The store is two Parquet tables under one root on shared storage:
+The store is two Parquet tables under one root on shared storage, both
+partitioned by ``part = pmod(xxhash64(mac), parts)`` and by day:
 
 ``sightings/``
-    every distinct sighting received so far, partitioned by
-    ``part = pmod(xxhash64(mac), parts)`` and by day;
+    the distinct sightings received so far;
 ``visits/``
-    every visit of every device, partitioned by ``part``; each device's open
-    last visit is included and flagged with ``is_last`` (a device seen at
-    only one instant keeps that one open row).
+    every visit of every device by the day of its start; each device's open
+    last visit is included and flagged with ``is_last`` (a device seen at only
+    one instant keeps that one open row). A row without a mac marks a day that
+    was written, so a day that loses all its visits is still replaced.
 
 Merging a batch of new sightings:
 
-1. the devices in the batch are *touched*. For each, a *cut* is taken from
-   its stored visits: the start of the latest visit that begins, after a
-   certain hard break, no later than the batch's earliest sighting of the
-   device. No new sighting can reach back across such a break, so the
-   visits before the cut stay as they are;
-2. the batch's sightings that are not stored yet are appended to
-   ``sightings/``;
-3. the touched devices' sightings from their cut on are read back: day
-   partitions before the earliest cut of the batch are skipped, and only
-   those sightings are extracted again. For sightings that arrive roughly in
-   order this is a short suffix, however long the device's history; a
-   device with no usable cut is rebuilt from its first stored sighting;
-4. the visits partitions holding touched devices are rewritten, with the
-   untouched devices' rows and the touched devices' visits before their cut
-   carried over unchanged, using dynamic partition overwrite. Partitions
-   without touched devices are not read or written.
-
-Keeping each device's open last visit means every device that had a visit
-still has at least one after a merge, so a rewritten partition can never
-be left holding stale rows. A merge that is repeated after a failure gives
-the same tables: only new sightings are appended and visits are rebuilt per
-device, so no visit is emitted twice. One merge runs on a store at a time.
+1. the devices in the batch are *touched*. For each, a *cut* is taken from its
+   stored visits: the start of the latest visit that begins, after a certain
+   hard break, no later than the batch's earliest sighting of the device. No new
+   sighting can reach back across such a break, so the visits before the cut
+   stay as they are;
+2. the touched devices' sightings from their cut on are read back and extracted
+   again. Per hash partition, days before its earliest cut are skipped;
+3. the batch and the new contents of the affected days are written to a staging
+   folder. Days without a changed visit are neither read nor written;
+4. the staged sightings that are not stored yet are appended, and the staged days
+   replace the stored ones.
+
+The result is complete in the staging folder before the tables change. If a merge
+stops before that, the tables are as they were; if it stops later, the next merge
+first repeats step 4. Either way a repeated merge ends with the tables of an
+unbroken run. One merge runs on a store at a time.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.columns import floor_div
@@ -52,29 +49,30 @@ from shopflow.operators.visits import (
     clean_probes,
     visits_with_last,
 )
-from shopflow.session import path_exists, remove_own_folder
+from shopflow.session import folder_names, path_exists, remove_own_folder
 
-PARTS = 64  # hash partitions of the store; raise it with the number of devices
+PARTS = 64  # hash partitions of a new store; choose more for more devices
 DAY = 86_400
-
-
-def _part(parts: int):
-    return F.pmod(F.xxhash64("mac"), F.lit(parts)).cast("int").alias("part")
-
-
-def _day():
-    return floor_div("time", DAY).alias("day")
+SIGHTINGS = "mac string, time bigint, part int, day bigint"
+VISITS = "mac string, in_time bigint, out_time bigint, stay_time bigint, is_last boolean, part int, day bigint"
 
 
 class VisitStore:
-    """Sightings and visits kept per device under ``root``."""
+    """Sightings and visits kept per device under ``root``.
+
+    ``parts`` is the number of hash partitions of a new store. It is written with
+    the store; opening an existing one uses the number it was made with.
+    """
 
     def __init__(self, spark: SparkSession, root: str, parts: int = PARTS):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.parts = parts
         self.sightings_path = f"{self.root}/sightings"
         self.visits_path = f"{self.root}/visits"
+        made = f"{self.root}/settings"
+        if not self._exists(f"{made}/_SUCCESS"):
+            spark.range(1).select(F.lit(parts).alias("parts")).write.mode("overwrite").parquet(made)
+        self.parts = spark.read.schema("parts int").parquet(made).first().parts
 
     def _exists(self, path: str) -> bool:
         return path_exists(self.spark, path)
@@ -84,14 +82,14 @@ class VisitStore:
             return self.spark.read.schema(schema).parquet(path)
         return self.spark.createDataFrame([], schema)
 
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64("mac"), F.lit(self.parts)).cast("int").alias("part")
+
     def sightings(self) -> DataFrame:
-        return self._read(self.sightings_path, "mac string, time bigint, part int, day bigint")
+        return self._read(self.sightings_path, SIGHTINGS)
 
     def all_visits(self) -> DataFrame:
-        return self._read(
-            self.visits_path,
-            "mac string, in_time bigint, out_time bigint, stay_time bigint, is_last boolean, part int",
-        )
+        return self._read(self.visits_path, VISITS).where(F.col("mac").isNotNull())
 
     def visits(self) -> DataFrame:
         """The closed visits: ``mac, in_time, out_time, stay_time``."""
@@ -113,7 +111,8 @@ class VisitStore:
         visits = self.all_visits().join(touched, ["part", "mac"])
         by_device = Window.partitionBy("part", "mac").orderBy("in_time")
         prev_out = F.lag("out_time").over(by_device)
-        hard = prev_out.isNull() | (F.col("in_time") >= prev_out - BACKOFF_S + 2 * POLL_S)
+        apart = F.coalesce(F.try_subtract("in_time", prev_out), F.lit(2 * POLL_S))  # null: too far for 64 bits
+        hard = apart >= 2 * POLL_S - BACKOFF_S
         marked = visits.select("part", "mac", "in_time", "n_lo", hard.alias("hard"))
         per_device = marked.groupBy("part", "mac").agg(
             F.max(F.when(F.col("hard") & (F.col("in_time") <= F.col("n_lo")), F.col("in_time"))).alias("safe"),
@@ -122,82 +121,73 @@ class VisitStore:
         cuts = per_device.select("part", "mac", F.coalesce("safe", "first").alias("cut"))
         return touched.select("part", "mac").join(cuts, ["part", "mac"], "left")
 
+    def _history(self, cuts: DataFrame) -> DataFrame:
+        """The touched devices' stored sightings from their cut on: ``mac, time``."""
+        first_days = cuts.where("cut is not null").groupBy("part").agg(F.min(floor_div("cut", DAY)).alias("first"))
+        starts: dict[int, list[int]] = {}
+        for row in first_days.collect():  # at most one row per hash partition
+            starts.setdefault(row.first, []).append(row.part)
+        if not starts:
+            return self.spark.createDataFrame([], "mac string, time bigint")
+        days = reduce(Column.__or__, ((F.col("day") >= d) & F.col("part").isin(p) for d, p in starts.items()))
+        stored = self.sightings().where(days).join(cuts, ["part", "mac"])
+        return stored.where(F.col("time") >= F.col("cut")).select("mac", "time")
+
     def merge(self, probes: DataFrame) -> None:
         """Fold a batch of sightings ``(mac, time)`` into the store."""
-        batch = clean_probes(probes).select("mac", "time", _part(self.parts), _day())
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        stored = cuts = None
+        self.finish_merge()
+        staging = f"{self.root}/staging/{time.time_ns():020d}-{uuid.uuid4().hex}"
+        batch = clean_probes(probes).select("mac", "time", self._part(), floor_div("time", DAY).alias("day"))
+        _write(batch, f"{staging}/sightings")
+        batch = self.spark.read.schema(SIGHTINGS).parquet(f"{staging}/sightings")
+        cuts = self._cuts(batch.groupBy("part", "mac").agg(F.min("time").alias("n_lo")))
+        cuts = cuts.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            touched = batch.groupBy("part", "mac").agg(F.min("time").alias("n_lo"))
-            cuts = self._cuts(touched).persist(StorageLevel.MEMORY_AND_DISK)
-            # One number: the earliest cut of the batch's devices. Day partitions
-            # before it are not read at all.
-            earliest = cuts.agg(F.min("cut")).first()[0]
-            if earliest is not None and self._exists(self.sightings_path):
-                # The touched devices' stored sightings from their cut on; only
-                # pairs not stored yet are appended, so a replayed batch adds nothing.
-                stored = (
-                    self.sightings()
-                    .where(F.col("day") >= earliest // DAY)
-                    .join(cuts.where(F.col("cut").isNotNull()), ["part", "mac"])
-                    .where(F.col("time") >= F.col("cut"))
-                    .select("mac", "time", "part", "day")
-                    .persist(StorageLevel.MEMORY_AND_DISK)
-                )
-                to_add = batch.join(stored, ["part", "mac", "time"], "left_anti")
-                history = batch.unionByName(stored)
-            else:
-                to_add, history = batch, batch
-            (
-                to_add.repartition(self.parts, "part")
-                .write.mode("append")
-                .partitionBy("part", "day")
-                .parquet(self.sightings_path)
-            )
             # Every stored device keeps at least one row, its open last visit, even
             # when seen at one instant, so its first sighting is known to later cuts.
-            fresh = (
-                visits_with_last(history.select("mac", "time"), keep_single=True)
-                .select(*VISIT_COLUMNS, "is_last", _part(self.parts))
-            )
-
-            if not self._exists(self.visits_path):
-                # A new store: nothing to carry over and nothing read from the target.
-                (
-                    fresh.repartition(self.parts, "part")
-                    .write.mode("overwrite")
-                    .partitionBy("part")
-                    .parquet(self.visits_path)
-                )
-                return
-            old = self.all_visits()
-            touched_parts = touched.select("part").distinct()
-            marks = cuts.select("part", "mac", "cut", F.lit(True).alias("touched"))
-            carried = (
-                old.join(touched_parts, "part", "left_semi")
-                .join(marks, ["part", "mac"], "left")
-                .where(
-                    F.col("touched").isNull()
-                    | (F.col("cut").isNotNull() & (F.col("in_time") < F.col("cut")))
-                )
-                .select(*VISIT_COLUMNS, "is_last", "part")
+            history = batch.select("mac", "time").union(self._history(cuts))
+            fresh = visits_with_last(history, keep_single=True).select(
+                *VISIT_COLUMNS, "is_last", self._part(), floor_div("in_time", DAY).alias("day")
             )
-            # The result replaces partitions it is computed from, so it is first
-            # written to a staging table of this run, which cuts the lineage.
-            staging = f"{self.root}/staging/{uuid.uuid4().hex}"
-            carried.unionByName(fresh).repartition(self.parts, "part").write.parquet(staging)
-            (
-                self.spark.read.parquet(staging)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("part")
-                .parquet(self.visits_path)
+            fresh.write.parquet(f"{staging}/fresh")
+            fresh = self.spark.read.schema(VISITS).parquet(f"{staging}/fresh")
+            old = self.all_visits().join(cuts.select("part", "mac", "cut", F.lit(True).alias("touched")), ["part", "mac"], "left")
+            gone = F.coalesce(F.col("touched") & (F.col("in_time") >= F.col("cut")), F.lit(False))
+            changed = fresh.select("part", "day").union(old.where(gone).select("part", "day")).distinct()
+            kept = old.where(~gone).select(*VISIT_COLUMNS, "is_last", "part", "day").join(changed, ["part", "day"], "left_semi")
+            marks = changed.selectExpr(
+                "cast(null as string) mac", "cast(null as bigint) in_time", "cast(null as bigint) out_time",
+                "cast(null as bigint) stay_time", "false is_last", "part", "day",
             )
-            remove_own_folder(self.spark, staging)
+            _write(kept.unionByName(fresh).unionByName(marks), f"{staging}/visits")
         finally:
-            for df in (batch, stored, cuts):
-                if df is not None:
-                    df.unpersist()
+            cuts.unpersist()
+        self._publish(staging)
+        remove_own_folder(self.spark, f"{staging}/visits")
+        remove_own_folder(self.spark, staging)
+
+    def finish_merge(self) -> None:
+        """Publish a complete staged result that an interrupted merge left behind."""
+        for name in folder_names(self.spark, f"{self.root}/staging"):
+            staging = f"{self.root}/staging/{name}"
+            if self._exists(f"{staging}/visits/_SUCCESS") and not self._exists(f"{staging}/published/_SUCCESS"):
+                self._publish(staging)
+
+    def _publish(self, staging: str) -> None:
+        """Bring both tables to the staged state; repeating it changes nothing."""
+        batch = self.spark.read.schema(SIGHTINGS).parquet(f"{staging}/sightings")
+        _write(batch.join(self.sightings(), ["part", "day", "mac", "time"], "left_anti").select(*batch.columns), self.sightings_path, "append")
+        _write(self.spark.read.schema(VISITS).parquet(f"{staging}/visits"), self.visits_path, "overwrite")
+        self.spark.range(1).write.mode("overwrite").parquet(f"{staging}/published")
+
+
+def _write(rows: DataFrame, path: str, mode: str = "error") -> None:
+    """Write rows partitioned by ``part`` and ``day``, replacing only partitions that occur.
+
+    Rows are dealt out by partition, and large partitions over several tasks.
+    """
+    rows = rows.hint("rebalance", F.col("part"), F.col("day"))
+    rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("part", "day").parquet(path)
 
 
 def visits_late_merge(store: VisitStore, first: DataFrame, second: DataFrame) -> DataFrame:

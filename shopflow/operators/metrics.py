@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.columns import floor_div, is_bounce, rounded_rate
+from shopflow.functions.columns import floor_div, int_div, is_bounce, rounded_rate
 from shopflow.operators.buckets import (
     Bounds,
     assign_buckets,
@@ -22,6 +22,9 @@ from shopflow.operators.buckets import (
 
 MINUTE = 60
 FIVE_MINUTES = 300
+HOUR = 3600
+WEEK_HOURS = 168
+MONDAY = 72  # hours from a Monday to 1970-01-01
 DAY = 86_400
 BOUNCE_S = 180
 
@@ -158,16 +161,16 @@ def entry_rate(
 
 def entry_rate_estimated(visits: DataFrame, width_s: int = MINUTE) -> DataFrame:
     """Entry rate against footfall estimated from the arrivals themselves."""
-    arr = arrivals(visits, width_s)
-    return entry_rate_from(arr, estimate_footfall(arr))
+    passers = F.col("num") * repeatable_factor("time")
+    return arrivals(visits, width_s).select("time", "num", rounded_rate("num", passers).alias("in_rate"))
 
 
 def _factor_fit(arr: DataFrame, measured: DataFrame) -> DataFrame:
+    """The two sums whose ratio is the fitted factor, and the minutes behind them."""
     pairs = arr.join(measured, "time")
     return pairs.agg(
-        (F.sum(F.col("num") * F.col("m")).cast("double") / F.sum(F.col("num") * F.col("num"))).alias(
-            "factor"
-        ),
+        F.sum(F.col("num") * F.col("m")).alias("both"),
+        F.sum(F.col("num") * F.col("num")).alias("square"),
         F.count(F.lit(1)).alias("minutes"),
     )
 
@@ -179,7 +182,8 @@ def footfall_factor_fit(visits: DataFrame, footfall: DataFrame) -> DataFrame:
     count ``m``, ``factor = sum(a*m) / sum(a*a)`` and ``minutes`` is how many
     such buckets there are; the factor is null when there are none.
     """
-    return _factor_fit(arrivals(visits), footfall_dedup(footfall).withColumnRenamed("num", "m"))
+    sums = _factor_fit(arrivals(visits), footfall_dedup(footfall).withColumnRenamed("num", "m"))
+    return sums.select((F.col("both").cast("double") / F.col("square")).alias("factor"), "minutes")
 
 
 def footfall_gap_fill(visits: DataFrame, footfall: DataFrame) -> DataFrame:
@@ -191,10 +195,11 @@ def footfall_gap_fill(visits: DataFrame, footfall: DataFrame) -> DataFrame:
     arr = arrivals(visits)
     measured = footfall_dedup(footfall).withColumnRenamed("num", "m")
     missing = arr.join(measured, "time", "left_anti")
-    factor = _factor_fit(arr, measured).select("factor").scalar()
-    return missing.where(factor.isNotNull()).select(
-        "time", F.round(factor * F.col("num"), 0).cast("bigint").alias("num")
-    )
+    sums = _factor_fit(arr, measured).select(F.struct("both", "square").alias("sums")).scalar()
+    both, square = (sums[c].cast("decimal(19,0)") for c in ("both", "square"))
+    # (2 * both * arrivals + square) div (2 * square) rounds half up without a float
+    rounded = int_div(2 * both * F.col("num").cast("decimal(15,0)") + square, 2 * square)
+    return missing.where(square.isNotNull()).select("time", rounded.alias("num"))
 
 
 def stay_distribution(
@@ -264,3 +269,27 @@ def footfall_outages(footfall: DataFrame, min_gap_s: int = 120, split_s: int = D
         F.col("time").alias("end"),
         (floor_div(F.col("time") - F.col("prev"), MINUTE) - 1).alias("missing_minutes"),
     )
+
+
+def weekday_profile(visits: DataFrame) -> DataFrame:
+    """Mean arrivals per hour of the week: ``weekday`` (1 for Monday), ``hour``, ``hours``, ``mean_num``.
+
+    The span runs over whole UTC hours from the first arrival's to the last one's;
+    ``hours`` is how often an hour of the week occurs in it, also without arrivals.
+    """
+    hours = visits.where(F.col("in_time").isNotNull()).select(floor_div("in_time", HOUR).alias("h"))
+    span = hours.agg(F.struct(F.min("h").alias("first"), F.max("h").alias("last")).alias("span")).scalar()
+    place = F.pmod(F.col("h") + MONDAY, F.lit(WEEK_HOURS)).alias("place")
+    counts = hours.groupBy(place).agg(F.count("*").alias("n"))
+
+    def upto(hour):
+        return floor_div(hour + MONDAY - F.col("place"), WEEK_HOURS)
+
+    week = visits.sparkSession.range(WEEK_HOURS).withColumnRenamed("id", "place")
+    week = week.withColumn("hours", upto(span["last"]) - upto(span["first"] - 1)).where("hours > 0")
+    return week.join(counts, "place", "left").select(
+        (floor_div("place", 24) + 1).alias("weekday"),
+        F.pmod("place", F.lit(24)).alias("hour"),
+        "hours",
+        (F.coalesce("n", F.lit(0)) / F.col("hours")).cast("double").alias("mean_num"),
+    )

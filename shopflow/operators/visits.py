@@ -105,7 +105,8 @@ def _boundary_rows(sightings: DataFrame, poll_s: int, split_s: int) -> DataFrame
         F.min("time").over(whole_device).alias("device_first"),
         F.max("time").over(whole_device).alias("device_last"),
     )
-    gap = F.col("time") - F.col("prev")
+    # A gap that doesn't fit in 64 bits is a hard break like any other long one.
+    gap = F.coalesce(F.try_subtract("time", "prev"), F.lit(2 * poll_s))
     return linked.where(F.col("prev").isNull() | (gap > poll_s)).select(
         "mac",
         "time",
@@ -244,7 +245,7 @@ def visits_with_last(
     cols = [
         "mac",
         F.col("s").alias("in_time"),
-        (F.col("s") + stay).alias("out_time"),
+        F.try_add(F.col("s"), stay).alias("out_time"),
         stay.alias("stay_time"),
         "is_last",
     ]

@@ -18,9 +18,12 @@ Run from the command line::
     python -m shopflow.plans.jobs stream-log    --log DIR    --out STORE [--every "1 minute"]
 
 ``--format`` picks ``parquet`` (default) or ``json`` inputs; paths may be
-files, folders or globs on any Hadoop file system. ``merge`` folds a batch
+files, folders or globs on any Hadoop file system. A ``json`` log holds one
+sighting a line, ``{"mac": .., "time": ..}``. ``--footfall-format`` is for a
+footfall table in another format than the visits, and ``--parts`` sets the
+number of device partitions of a new store. ``merge`` folds a batch
 of sightings into the visit store at ``--out`` (its ``visits/`` table is
-kept current); the stream commands do the same for Parquet files arriving
+kept current); the stream commands do the same for files arriving
 in a folder, keeping their checkpoint under the store, and either drain the
 available files and stop or, with ``--every``, keep running.
 """
@@ -46,7 +49,7 @@ from shopflow.operators.metrics import (
 )
 from shopflow.operators.visits import extract_visits
 from shopflow.sources.probe_log import with_parsed_line
-from shopflow.sources.sinks import write_json_lines, write_visits_json_lines
+from shopflow.sources.sinks import write_json_lines, write_report, write_visits_json_lines
 from shopflow.sources.tables import read_footfall, read_probe_log, read_visits
 
 SUMMARY_RATES = ("jump_out_rate", "deep_in_rate")
@@ -96,17 +99,21 @@ def daily_summary_job(
     """All visit files of a folder or pattern to the daily summary (JSON Lines,
     rates with two decimals)."""
     report = daily_summary(read_visits(spark, visits_path, fmt))
-    write_json_lines(report, _out(out_dir, "daily_summary"), SUMMARY_RATES)
-    return report
+    return write_report(report, _out(out_dir, "daily_summary"), SUMMARY_RATES)
 
 
 def entry_rate_job(
-    spark: SparkSession, visits_path: str, footfall_path: str, out_dir: str, fmt: str = "parquet"
+    spark: SparkSession,
+    visits_path: str,
+    footfall_path: str,
+    out_dir: str,
+    fmt: str = "parquet",
+    footfall_fmt: str | None = None,
 ) -> DataFrame:
     """Arrivals per minute and their share of the measured passers-by."""
-    report = entry_rate(read_visits(spark, visits_path, fmt), read_footfall(spark, footfall_path, fmt))
-    write_json_lines(report, _out(out_dir, "entry_rate"), ("in_rate",))
-    return report
+    footfall = read_footfall(spark, footfall_path, footfall_fmt or fmt)
+    report = entry_rate(read_visits(spark, visits_path, fmt), footfall)
+    return write_report(report, _out(out_dir, "entry_rate"), ("in_rate",))
 
 
 def bounce_rate_job(
@@ -114,8 +121,7 @@ def bounce_rate_job(
 ) -> DataFrame:
     """Visits, bounces and their ratio per five minutes of arrival."""
     report = bounce_rate(read_visits(spark, visits_path, fmt))
-    write_json_lines(report, _out(out_dir, "bounce_rate"), ("jump_rate",))
-    return report
+    return write_report(report, _out(out_dir, "bounce_rate"), ("jump_rate",))
 
 
 def departures_job(
@@ -124,8 +130,7 @@ def departures_job(
     """Visits ending per five minutes, over the departure range of the first
     and last arrivals."""
     report = departures(read_visits(spark, visits_path, fmt))
-    write_json_lines(report, _out(out_dir, "departures"))
-    return report
+    return write_report(report, _out(out_dir, "departures"))
 
 
 def footfall_estimate_job(
@@ -134,8 +139,7 @@ def footfall_estimate_job(
     """Passers-by per minute estimated from arrivals, written in the footfall
     schema so the entry-rate job can read it."""
     report = estimate_footfall(arrivals(read_visits(spark, visits_path, fmt)))
-    write_json_lines(report, _out(out_dir, "footfall"))
-    return report
+    return write_report(report, _out(out_dir, "footfall"))
 
 
 def foot_traffic_report_job(
@@ -162,8 +166,8 @@ def foot_traffic_report_job(
     write_json_lines(entry_rate_from(arr, foot), _out(out_dir, "entry_rate"), ("in_rate",))
     write_json_lines(bounce_rate(visits, bounds=bounds), _out(out_dir, "bounce_rate"), ("jump_rate",))
     write_json_lines(departures(visits), _out(out_dir, "departures"))
-    report = daily_summary(visits, bounds=bounds)
-    write_json_lines(report, _out(out_dir, "daily_summary"), SUMMARY_RATES)
+    report = write_report(daily_summary(visits, bounds=bounds), _out(out_dir, "daily_summary"), SUMMARY_RATES)
+    visits.unpersist()
     return report
 
 
@@ -184,6 +188,8 @@ def parser() -> argparse.ArgumentParser:
     cli.add_argument("--every")
     cli.add_argument("--out", required=True)
     cli.add_argument("--format", default="parquet", choices=["parquet", "json"])
+    cli.add_argument("--footfall-format", choices=["parquet", "json"])
+    cli.add_argument("--parts", type=int, default=64)
     return cli
 
 
@@ -209,7 +215,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.job == "daily":
         daily_summary_job(spark, args.visits, args.out, args.format)
     elif args.job == "entry":
-        entry_rate_job(spark, args.visits, args.footfall, args.out, args.format)
+        entry_rate_job(spark, args.visits, args.footfall, args.out, args.format, args.footfall_format)
     elif args.job == "bounce":
         bounce_rate_job(spark, args.visits, args.out, args.format)
     elif args.job == "departures":
@@ -221,17 +227,17 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         from shopflow.sources.tables import read_probes
         from shopflow.streaming.visits import stream_log_into, stream_probes_into
 
-        store = VisitStore(spark, f"{args.out.rstrip('/')}/store")
+        store = VisitStore(spark, f"{args.out.rstrip('/')}/store", args.parts)
         checkpoint = f"{args.out.rstrip('/')}/checkpoint"
         if args.job == "merge":
             store.merge(read_probes(spark, args.probes, args.format))
         elif args.job == "stream-visits":
-            query = stream_probes_into(spark, args.probes, store, checkpoint, every=args.every)
+            query = stream_probes_into(spark, args.probes, store, checkpoint, every=args.every, fmt=args.format)
             if query is not None:
                 query.awaitTermination()
         else:
             rejected = f"{args.out.rstrip('/')}/rejected"
-            query = stream_log_into(spark, args.log, store, rejected, checkpoint, every=args.every)
+            query = stream_log_into(spark, args.log, store, rejected, checkpoint, every=args.every, fmt=args.format)
             if query is not None:
                 query.awaitTermination()
 

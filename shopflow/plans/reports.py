@@ -109,8 +109,7 @@ def parse_probe_log(spark: SparkSession, folder: str) -> DataFrame:
 def probe_log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid log lines, also written to the work folder for inspection."""
     bad = _probe_log_quarantine(_log(spark, folder))
-    sinks.write_json_lines(bad, _report_out(spark, "probe_log_quarantine", folder))
-    return bad
+    return sinks.write_report(bad, _report_out(spark, "probe_log_quarantine", folder))
 
 
 # Visits archive ---------------------------------------------------------
@@ -127,8 +126,7 @@ def clean_visits(spark: SparkSession, folder: str) -> DataFrame:
 def visits_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Visit rows with missing times or inconsistent stays, written aside."""
     bad = cleaning.visits_quarantine(_visits(spark, folder))
-    sinks.write_json_lines(bad, _report_out(spark, "visits_quarantine", folder))
-    return bad
+    return sinks.write_report(bad, _report_out(spark, "visits_quarantine", folder))
 
 
 def visits_between(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,8 +142,7 @@ def classify_visits(spark: SparkSession, folder: str) -> DataFrame:
 def visits_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Visits rendered as JSON Lines and written to the work folder."""
     lines = sinks.visits_json_lines(_visits(spark, folder))
-    sinks.write_lines(lines, _report_out(spark, "visits_json_lines", folder))
-    return lines
+    return sinks.write_report_lines(lines, _report_out(spark, "visits_json_lines", folder))
 
 
 def customer_first_visit(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,8 +284,7 @@ def daily_summary_half_open(spark: SparkSession, folder: str) -> DataFrame:
 def daily_summary_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The daily summary rendered as JSON Lines and written to the work folder."""
     lines = sinks.summary_json_lines(customers.daily_summary(_visits(spark, folder)).orderBy("time"))
-    sinks.write_lines(lines, _report_out(spark, "daily_summary_json_lines", folder))
-    return lines
+    return sinks.write_report_lines(lines, _report_out(spark, "daily_summary_json_lines", folder))
 
 
 # Jobs -------------------------------------------------------------------
@@ -361,3 +357,23 @@ def busiest_buckets(spark: SparkSession, folder: str) -> DataFrame:
 def footfall_outages(spark: SparkSession, folder: str) -> DataFrame:
     """Gaps of two minutes or more in the measured passer-by series."""
     return metrics.footfall_outages(_footfall(spark, folder))
+
+
+def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean arrivals per hour of the week."""
+    return metrics.weekday_profile(_visits(spark, folder))
+
+
+def returning_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """Days between the first and the latest counted visit of returning customers."""
+    return customers.returning_interval(_visits(spark, folder))
+
+
+def staff_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices in the shop for hours on many days."""
+    return devices.staff_devices(_probes(spark, folder))
+
+
+def device_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses reported under several spellings."""
+    return devices.device_spellings(_probes(spark, folder))

@@ -66,6 +66,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what ``path`` holds, in order; none if it doesn't exist."""
+    fs, hpath = _fs_path(spark, path)
+    return sorted(x.getPath().getName() for x in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller created earlier in the same run."""
     fs, hpath = _fs_path(spark, path)

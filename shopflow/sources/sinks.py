@@ -74,6 +74,18 @@ def write_json_lines(
     write_lines(rate_json_lines(df, rate_cols), path)
 
 
+def write_report(df: DataFrame, path: str, rate_cols: tuple[str, ...] = (), order_by: tuple[str, ...] = ("time",)) -> DataFrame:
+    """Write a report as JSON Lines and return it as read from there, so it is computed once."""
+    write_json_lines(df, path, rate_cols, order_by)
+    return df.sparkSession.read.schema(df.schema).json(path)
+
+
+def write_report_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Write a one-column ``line`` DataFrame as text and return it as read from there."""
+    write_lines(lines, path)
+    return lines.sparkSession.read.text(path).withColumnRenamed("value", "line")
+
+
 def write_visits_json_lines(visits: DataFrame, path: str) -> None:
     """Write visits as JSON Lines, each file holding its devices' visits in
     ``in_time`` order (a sort within partitions: no global ordering shuffle)."""

@@ -84,8 +84,18 @@ def read_footfall(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 
 
 def read_probe_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Raw log lines: ``line_id bigint, line string``."""
-    return read_table(spark, path, "probe_log", fmt)
+    """Raw log lines: ``line_id bigint, line string``.
+
+    ``parquet`` is a table of these two columns; another layout is an error.
+    ``json`` is a file of sightings as the sensor writes them, one JSON object a
+    line; its lines are numbered in no particular order.
+    """
+    if fmt == "json":
+        return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
+    missing = {"line_id", "line"} - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} is not a log table: it has no column {', '.join(sorted(missing))}")
+    return read_table(spark, path, "probe_log")
 
 
 def table_path(folder: str, name: str) -> str:

@@ -1,29 +1,23 @@
 """Bucket metrics kept current while visits arrive as a stream.
 
-The bucket grid starts at the earliest arrival, so a late visit can move
-every bucket. The stream therefore keeps its aggregates per arrival second,
-which do not depend on the grid. Each micro-batch writes, under
-``batch=<id>``:
-
-``seconds/``
-    its partial counts per arrival second (visits, bounces, deep visits,
-    stay sum and count), which add up across batches;
-``customers/``
-    its distinct ``(mac, in_time)`` pairs of visits with a positive stay,
-    the least state from which distinct customers per bucket can be counted
-    for any grid (a pair seen in two batches counts once).
-
-A replayed micro-batch rewrites its own folder with the same rows, so the
-tables are exactly-once without any streaming state, and each micro-batch
-costs only its own rows. The report is a batch query over these tables,
-written to a result table that replaces the previous one. Progress lives in
-the stream's checkpoint; after a restart the stream resumes from it without
-losing or double-counting rows.
+The bucket grid starts at the earliest arrival, so a late visit can move every
+bucket. The stream therefore keeps its totals per arrival second, which do not
+depend on the grid, and for the daily summary also the distinct ``(mac, in_time)``
+pairs of customer visits, the least state from which distinct customers can be
+counted for any grid.
+
+Each micro-batch adds its rows to the totals of the one before, writes the new
+totals under its own number and then replaces the ``result`` table with the report
+over them. A replayed micro-batch starts from the same earlier totals and writes
+the same rows again, so nothing is lost or counted twice, and the tables to read
+stay few however long the stream runs. Progress lives in the stream's checkpoint.
 """
 
 from __future__ import annotations
 
-import hashlib
+import math
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopflow.functions.columns import is_bounce, is_customer, is_deep, rounded_rate
 from shopflow.operators.buckets import assign_buckets, first_bucket, time_bounds
 from shopflow.operators.metrics import entry_rate_from
-from shopflow.session import path_exists, work_path
+from shopflow.session import folder_names, path_exists, remove_own_folder, work_path
 from shopflow.sources.tables import VISITS_SCHEMA, load, stream_path
 
 DAY = 86_400
@@ -40,30 +34,42 @@ SECONDS_SCHEMA = "in_time bigint, n bigint, bounces bigint, deep bigint, stay_su
 PAIRS_SCHEMA = "mac string, in_time bigint"
 
 
-def _slug(path: str) -> str:
-    return hashlib.sha1(path.encode()).hexdigest()[:12]
+Report = Callable[[DataFrame, DataFrame], DataFrame]
+COUNTS = ("n", "bounces", "deep", "stay_sum", "stay_n")
 
 
-def _write_batch(root: str):
+def _second_counts(visits: DataFrame) -> DataFrame:
+    return visits.select(
+        "in_time",
+        F.lit(1).cast("bigint").alias("n"),
+        is_bounce("stay_time").cast("bigint").alias("bounces"),
+        is_deep("stay_time").cast("bigint").alias("deep"),
+        F.col("stay_time").alias("stay_sum"),
+        F.col("stay_time").isNotNull().cast("bigint").alias("stay_n"),
+    )
+
+
+def _write_batch(root: str, report: Report | None, with_customers: bool):
+    made: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        visits = batch.where(F.col("in_time").isNotNull()).persist()
-        seconds = visits.groupBy("in_time").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(is_bounce("stay_time")).alias("bounces"),
-            F.count_if(is_deep("stay_time")).alias("deep"),
-            F.sum("stay_time").alias("stay_sum"),
-            F.count("stay_time").alias("stay_n"),
-        )
-        pairs = (
-            visits.where(is_customer("stay_time") & F.col("mac").isNotNull())
-            .select("mac", "in_time")
-            .distinct()
-        )
-        try:
-            seconds.write.mode("overwrite").parquet(f"{root}/seconds/batch={batch_id}")
-            pairs.write.mode("overwrite").parquet(f"{root}/customers/batch={batch_id}")
-        finally:
-            visits.unpersist()
+        spark = batch.sparkSession
+        visits = batch.where(F.col("in_time").isNotNull())
+        rows = _read_before(spark, f"{root}/seconds", SECONDS_SCHEMA, batch_id).unionByName(_second_counts(visits))
+        sums = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in COUNTS]
+        rows.groupBy("in_time").agg(*sums).write.mode("overwrite").parquet(f"{root}/seconds/{batch_id:012d}")
+        written = [f"{root}/seconds/{batch_id:012d}"]
+        if with_customers:
+            own = visits.where(is_customer("stay_time") & F.col("mac").isNotNull()).select("mac", "in_time")
+            pairs = _read_before(spark, f"{root}/customers", PAIRS_SCHEMA, batch_id).unionByName(own).distinct()
+            pairs.write.mode("overwrite").parquet(f"{root}/customers/{batch_id:012d}")
+            written.append(f"{root}/customers/{batch_id:012d}")
+        if report is not None:
+            now = report(read_seconds(spark, root), read_customer_pairs(spark, root))
+            now.write.mode("overwrite").parquet(f"{root}/result")
+        made.extend(written)
+        while len(made) > 2 * len(written):  # the totals before the last are needed if this batch is replayed
+            remove_own_folder(spark, made.pop(0))
 
     return write
 
@@ -72,46 +78,41 @@ def run_per_second_stream(
     spark: SparkSession,
     visits_path: str,
     root: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
     every: str | None = None,
+    report: Report | None = None,
+    with_customers: bool = True,
 ) -> StreamingQuery | None:
-    """Stream visits into per-second partial counts and customer pairs under ``root``.
+    """Stream visits into totals per arrival second, and customer pairs, under ``root``.
 
-    With ``every=None`` the available input is processed and the stream
-    stops; otherwise it keeps running with a micro-batch every ``every`` and
-    the running query is returned.
+    ``report`` makes a table of the two; it is written to ``result`` after each
+    micro-batch. With ``every=None`` the available input is processed and the
+    stream stops; otherwise it keeps running with a micro-batch every ``every``
+    and the running query is returned.
     """
-    visits = (
-        spark.readStream.schema(VISITS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(visits_path)
-    )
-    writer = visits.writeStream.foreachBatch(_write_batch(root)).option(
-        "checkpointLocation", f"{root}/checkpoint"
-    )
+    reader = spark.readStream.schema(VISITS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    handle = _write_batch(root, report, with_customers)
+    writer = reader.parquet(visits_path).writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoint")
     if every is None:
         writer.trigger(availableNow=True).start().awaitTermination()
         return None
     return writer.trigger(processingTime=every).start()
 
 
-def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+def _read_before(spark: SparkSession, path: str, schema: str, batch_id: float) -> DataFrame:
+    """The totals of the last micro-batch before ``batch_id``."""
+    done = [n for n in folder_names(spark, path) if int(n) < batch_id and path_exists(spark, f"{path}/{n}/_SUCCESS")]
+    return spark.read.schema(schema).parquet(f"{path}/{done[-1]}") if done else spark.createDataFrame([], schema)
 
 
 def read_seconds(spark: SparkSession, root: str) -> DataFrame:
-    """Counts per arrival second, summed over all micro-batches so far."""
-    parts = _table(spark, f"{root}/seconds", SECONDS_SCHEMA)
-    return parts.groupBy("in_time").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("n", "bounces", "deep", "stay_sum", "stay_n")]
-    )
+    """Counts per arrival second over all micro-batches so far."""
+    return _read_before(spark, f"{root}/seconds", SECONDS_SCHEMA, math.inf)
 
 
 def read_customer_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Distinct ``(mac, in_time)`` pairs of customer visits seen so far."""
-    return _table(spark, f"{root}/customers", PAIRS_SCHEMA).distinct()
+    return _read_before(spark, f"{root}/customers", PAIRS_SCHEMA, math.inf)
 
 
 def arrivals_from_seconds(seconds: DataFrame, width_s: int = 60) -> DataFrame:
@@ -163,38 +164,29 @@ def summary_from_seconds(seconds: DataFrame, customers: DataFrame, width_s: int
     )
 
 
-def _run(spark: SparkSession, folder: str, name: str) -> tuple[str, DataFrame, DataFrame]:
-    root = work_path(spark, "streams", name, _slug(folder))
-    run_per_second_stream(spark, stream_path(folder, "visits"), root)
-    return root, read_seconds(spark, root), read_customer_pairs(spark, root)
-
-
-def _publish(spark: SparkSession, report: DataFrame, root: str) -> DataFrame:
-    out = f"{root}/result"
-    report.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+def _stream_report(spark: SparkSession, folder: str, name: str, report: Report, with_customers: bool = False) -> DataFrame:
+    """The ``result`` table after the visits table has been read as a stream, from its start."""
+    root = work_path(spark, "streams", name, uuid.uuid4().hex)
+    run_per_second_stream(spark, stream_path(folder, "visits"), root, report=report, with_customers=with_customers)
+    return spark.read.parquet(f"{root}/result")
 
 
 def streaming_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
     """Arrivals per closed minute, kept current from the visits stream."""
-    root, seconds, _ = _run(spark, folder, "arrivals")
-    return _publish(spark, arrivals_from_seconds(seconds), root)
+    return _stream_report(spark, folder, "arrivals", lambda seconds, _: arrivals_from_seconds(seconds))
 
 
 def streaming_bounce_rate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Bounce rate per closed five minutes, kept current from the visits stream."""
-    root, seconds, _ = _run(spark, folder, "bounce_rate")
-    return _publish(spark, bounce_rate_from_seconds(seconds), root)
+    return _stream_report(spark, folder, "bounce_rate", lambda seconds, _: bounce_rate_from_seconds(seconds))
 
 
 def streaming_entry_rate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Entry rate per closed minute against the footfall table, from the visits stream."""
-    root, seconds, _ = _run(spark, folder, "entry_rate")
-    report = entry_rate_from(arrivals_from_seconds(seconds), load(spark, folder, "footfall"))
-    return _publish(spark, report, root)
+    footfall = load(spark, folder, "footfall")
+    return _stream_report(spark, folder, "entry_rate", lambda seconds, _: entry_rate_from(arrivals_from_seconds(seconds), footfall))
 
 
 def streaming_daily_summary_report(spark: SparkSession, folder: str) -> DataFrame:
     """The daily summary, kept current from the visits stream."""
-    root, seconds, customers = _run(spark, folder, "daily_summary")
-    return _publish(spark, summary_from_seconds(seconds, customers), root)
+    return _stream_report(spark, folder, "daily_summary", summary_from_seconds, with_customers=True)

@@ -12,7 +12,6 @@ visits of their device.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,18 +23,13 @@ from shopflow.session import work_path
 from shopflow.sources.probe_log import with_parsed_line
 from shopflow.sources.tables import PROBE_LOG_SCHEMA, PROBES_SCHEMA, load, stream_path
 
+FILES = 1000  # files that one micro-batch takes in at most
 LATE_MERGE_CUT = 1742169600  # 2025-03-17 00:00:00 UTC
 
 
-def _slug(path: str) -> str:
-    return hashlib.sha1(path.encode()).hexdigest()[:12]
-
-
-def _store(spark: SparkSession, root: str) -> VisitStore:
-    """A store for one run: as many hash partitions as the session's shuffles,
-    at most the default."""
-    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions", str(PARTS))), PARTS)
-    return VisitStore(spark, root, parts=parts)
+def _new_store(spark: SparkSession, root: str) -> VisitStore:
+    """A store for one run, with as many hash partitions as the session's shuffles."""
+    return VisitStore(spark, root, parts=int(spark.conf.get("spark.sql.shuffle.partitions", str(PARTS))))
 
 
 def _run(writer, every: str | None) -> StreamingQuery | None:
@@ -53,15 +47,19 @@ def stream_probes_into(
     probes_path: str,
     store: VisitStore,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES,
     every: str | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery | None:
-    """Run the sightings stream (Parquet files in a folder or glob) into the store."""
-    stream = (
-        spark.readStream.schema(PROBES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(probes_path)
-    )
+    """Run the sightings stream (files in a folder or glob) into the store.
+
+    With ``fmt="json"`` each line is one sighting; lines that are not valid ones are skipped.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if fmt == "json":
+        stream = with_parsed_line(reader.text(probes_path), "value").where("is_valid").select("mac", "time")
+    else:
+        stream = reader.schema(PROBES_SCHEMA).parquet(probes_path)
     writer = stream.writeStream.foreachBatch(lambda df, _batch_id: store.merge(df)).option(
         "checkpointLocation", checkpoint
     )
@@ -74,11 +72,13 @@ def stream_log_into(
     store: VisitStore,
     rejected_path: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES,
     every: str | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery | None:
     """Run the raw log stream: invalid lines go to ``rejected_path`` (one folder
-    per micro-batch, replaced if the batch is replayed), valid ones into the store."""
+    per micro-batch, replaced if the batch is replayed), valid ones into the store.
+    With ``fmt="json"`` the files hold the lines themselves, without numbers."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = with_parsed_line(batch.select("line_id", "line")).persist()
@@ -89,27 +89,27 @@ def stream_log_into(
         finally:
             parsed.unpersist()
 
-    stream = (
-        spark.readStream.schema(PROBE_LOG_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(log_path)
-    )
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if fmt == "json":
+        stream = reader.text(log_path).select(F.lit(None).cast("bigint").alias("line_id"), F.col("value").alias("line"))
+    else:
+        stream = reader.schema(PROBE_LOG_SCHEMA).parquet(log_path)
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _run(writer, every)
 
 
 def visit_extraction_stream_report(spark: SparkSession, folder: str) -> DataFrame:
     """Visits kept current from the sightings table read as a stream."""
-    root = work_path(spark, "streams", "visit_extraction", _slug(folder))
-    store = _store(spark, f"{root}/store")
+    root = work_path(spark, "streams", "visit_extraction", _run_id())
+    store = _new_store(spark, f"{root}/store")
     stream_probes_into(spark, stream_path(folder, "probes"), store, f"{root}/checkpoint")
     return store.visits()
 
 
 def probe_log_stream_extraction_report(spark: SparkSession, folder: str) -> DataFrame:
     """Visits kept current from the raw log read as a stream, bad lines set aside."""
-    root = work_path(spark, "streams", "probe_log_extraction", _slug(folder))
-    store = _store(spark, f"{root}/store")
+    root = work_path(spark, "streams", "probe_log_extraction", _run_id())
+    store = _new_store(spark, f"{root}/store")
     stream_log_into(
         spark, stream_path(folder, "probe_log"), store, f"{root}/rejected", f"{root}/checkpoint"
     )
@@ -121,8 +121,8 @@ def visits_late_merge_report(spark: SparkSession, folder: str) -> DataFrame:
     probes = load(spark, folder, "probes")
     first = probes.where(F.col("time") < LATE_MERGE_CUT)
     second = probes.where(~(F.col("time") < LATE_MERGE_CUT) | F.col("time").isNull())
-    root = work_path(spark, "merges", "visits_late_merge", _slug(folder))
-    return visits_late_merge(_store(spark, f"{root}/{_run_id()}"), first, second)
+    root = work_path(spark, "merges", "visits_late_merge", _run_id())
+    return visits_late_merge(_new_store(spark, root), first, second)
 
 
 def _run_id() -> str:
