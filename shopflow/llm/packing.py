@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
+from types import ModuleType
 
 import numpy as np
 import pandas as pd
@@ -79,9 +81,23 @@ class WordTokens:
             yield self._encode(p[0]) + b"".join(map(self.known.__getitem__, p[1:]))
 
 
+def _tokens(path: str) -> WordTokens:
+    """The tokenizer of this worker process, with the words that its earlier tasks met.
+
+    This code travels with each task, so its own globals are new every time; the
+    table of loaded modules is not.
+    """
+    kept = sys.modules.setdefault("_word_tokens", ModuleType("_word_tokens"))
+    if not hasattr(kept, "by_path"):
+        kept.by_path = {}
+    if path not in kept.by_path:
+        kept.by_path[path] = WordTokens(path)
+    return kept.by_path[path]
+
+
 def _cut(path: str, length: int, end_id: int, with_ids: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(path)
+        tokens = _tokens(path)
         end = np.array([end_id], "<u4").tobytes()
         for chunk in (c for b in batches for c in chunks(b)):
             rows = []
