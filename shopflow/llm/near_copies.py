@@ -179,6 +179,17 @@ def _close_groups(links: DataFrame) -> DataFrame:
     return near.join(far, "a").select(F.col("a").alias("rep"), F.least("label", "far").alias("component"))
 
 
+def _mixed(tokens: DataFrame, reps: DataFrame, links: DataFrame) -> DataFrame:
+    """The holders of shingles that several groups of linked documents share, with their group and a head per shingle."""
+    groups = reps.join(_close_groups(links), "rep", "left").groupBy("doc_id")
+    groups = groups.agg(F.min(F.coalesce("component", "rep")).alias("component"))
+    holders = Window.partitionBy("token")
+    head = F.min(F.struct(F.xxhash64("doc_id", "token"), F.col("doc_id").alias("id"), "size", "pos", "component"))
+    low, high = F.min("component").over(holders).alias("low"), F.max("component").over(holders).alias("high")
+    found = tokens.join(groups, "doc_id").select("*", head.over(holders).alias("head"), low, high)
+    return found.where("low <> high").drop("low", "high")
+
+
 def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by near copies.
 
@@ -214,10 +225,11 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     found = docs.mapInArrow(
         _prefixes(n, percent, frequencies), "token long, common boolean, doc_id long, size int, pos int"
     )
-    # Per shingle one of its holders, the head; which one differs between shingles, so a large group has several.
+    # Per shingle one of its holders, the head: where the shingle comes first, fewest rarer ones, such as those of
+    # edits, stand before it. So the text that the others were copied from tends to be the head of its group.
     spread = F.when(F.col("common"), F.pmod(F.xxhash64("doc_id"), F.lit(4096))).otherwise(F.lit(-1))
     group = Window.partitionBy("token", "spread")
-    head = F.min(F.struct(F.xxhash64("doc_id", F.expr("pmod(token, 4)")), F.col("doc_id").alias("id"), "size", "pos"))
+    head = F.min(F.struct("pos", F.xxhash64("doc_id", F.expr("pmod(token, 4)")), F.col("doc_id").alias("id"), "size"))
     shared = found.withColumn("spread", spread).select(
         "*", head.over(group).alias("head"), F.min("doc_id").over(group).alias("low"), F.max("doc_id").over(group).alias("high")
     )
@@ -232,19 +244,21 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     repeated = reps.groupBy("doc_id").agg(F.min("rep").alias("a"), F.max("rep").alias("b")).where("a <> b")
     near = near.union(repeated.select("a", "b"))
 
-    groups = reps.join(_close_groups(near), "rep", "left").groupBy("doc_id")
-    groups = space.save(groups.agg(F.min(F.coalesce("component", "rep")).alias("component")), "groups")
-    holders = Window.partitionBy("token")
-    left = shared.select("token", "doc_id", "size", "pos").join(groups, "doc_id").select(
-        "*", F.min("component").over(holders).alias("low"), F.max("component").over(holders).alias("high")
+    # Shingles that still hold several groups get another head each, now any holder: a document of a large group
+    # meets as many members as it has such shingles, so few documents are left for the comparison of all pairs.
+    left = space.save(_mixed(shared.select("token", "doc_id", "size", "pos"), reps, near), "mixed")
+    meet = left.where("component <> head.component").selectExpr(
+        "doc_id", "size", "pos", "head.id as other", "head.size as other_size", "head.pos as other_pos"
     )
-    left = space.save(left.where("low <> high").drop("low", "high"), "left")
+    more = space.save(_links(space.save(_possible(meet, percent), "more-pairs"), reps, parts, docs, n, percent), "more")
+    near = near.union(more)
+    left = space.save(_mixed(left.select("token", "doc_id", "size", "pos"), reps, near), "left")
     other = left.selectExpr("token", "doc_id as other", "size as other_size", "pos as other_pos", "component as other_component")
     pairs = space.save(_possible(left.join(other, "token").where("component < other_component"), percent), "late-pairs")
     late = space.save(_links(pairs, reps, parts, docs, n, percent), "late")
     final = components(late.union(near), space).withColumnRenamed("node", "rep")
     final = space.save(final, "final")
-    space.drop("shared", "pairs", "near", "groups", "left", "late-pairs", "late", "reps", "profiles", "sets")
+    space.drop("shared", "pairs", "near", "mixed", "more-pairs", "more", "left", "late-pairs", "late", "reps", "profiles", "sets")
 
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "rep", "doc_id")).alias("component_id")
     return nodes.join(final, "rep", "left").select("doc_id", "n_shingles", own)
