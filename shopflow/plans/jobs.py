@@ -13,6 +13,10 @@ Run from the command line::
     python -m shopflow.plans.jobs bounce  --visits V   --out OUT
     python -m shopflow.plans.jobs departures --visits V --out OUT
     python -m shopflow.plans.jobs footfall --visits V  --out OUT
+    python -m shopflow.plans.jobs funnel  --log LOG --footfall F --out OUT
+    python -m shopflow.plans.jobs occupancy --visits V --out OUT
+    python -m shopflow.plans.jobs retention --visits V --out OUT
+    python -m shopflow.plans.jobs forecast --visits V  --out OUT
     python -m shopflow.plans.jobs merge   --probes P   --out STORE
     python -m shopflow.plans.jobs stream-visits --probes DIR --out STORE [--every "1 minute"]
     python -m shopflow.plans.jobs stream-log    --log DIR    --out STORE [--every "1 minute"]
@@ -47,6 +51,15 @@ from shopflow.operators.metrics import (
     entry_rate_from,
     estimate_footfall,
 )
+from shopflow.operators.planning import (
+    HOUR,
+    WEEK,
+    arrivals_forecast,
+    arrivals_per_hour,
+    conversion_funnel,
+    customer_retention,
+    occupancy,
+)
 from shopflow.operators.visits import extract_visits
 from shopflow.sources.probe_log import with_parsed_line
 from shopflow.sources.sinks import write_json_lines, write_report, write_visits_json_lines
@@ -171,6 +184,46 @@ def foot_traffic_report_job(
     return report
 
 
+def conversion_funnel_job(
+    spark: SparkSession,
+    log_path: str,
+    footfall_path: str,
+    out_dir: str,
+    fmt: str = "parquet",
+    footfall_fmt: str | None = None,
+) -> DataFrame:
+    """From the raw log and the measured passers-by, who came in, stayed and stayed long, per day."""
+    visits = visit_extraction_job(spark, log_path, out_dir, fmt)
+    report = conversion_funnel(visits, read_footfall(spark, footfall_path, footfall_fmt or fmt))
+    return write_report(report, _out(out_dir, "conversion_funnel"))
+
+
+def occupancy_job(spark: SparkSession, visits_path: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The number of devices in the shop over time."""
+    return write_report(occupancy(read_visits(spark, visits_path, fmt)), _out(out_dir, "occupancy"))
+
+
+def customer_retention_job(spark: SparkSession, visits_path: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Customers who come again, by the week of their first visit."""
+    report = customer_retention(read_visits(spark, visits_path, fmt))
+    return write_report(report, _out(out_dir, "customer_retention"), ("rate",), ("cohort", "weeks_later"))
+
+
+def arrivals_forecast_job(spark: SparkSession, visits_path: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Forecast the arrivals per hour of the week after the last visit, and test the method on the week before.
+
+    Writes ``forecast/`` (the coming 168 hours, learned from all visits) and
+    ``forecast_test/`` (the last 168 known hours with their arrivals and what
+    the visits before them predict). Returns the latter.
+    """
+    hours = arrivals_per_hour(read_visits(spark, visits_path, fmt))
+    last = hours.agg(F.max("time")).first()[0] or 0
+    write_json_lines(arrivals_forecast(hours, last + HOUR), _out(out_dir, "forecast"))
+    test = arrivals_forecast(hours, last + HOUR - WEEK).join(hours, "time", "left")
+    report = test.select("time", F.coalesce("num", F.lit(0)).cast("long").alias("num"), "forecast")
+    return write_report(report, _out(out_dir, "forecast_test"))
+
+
 def parser() -> argparse.ArgumentParser:
     """The command-line parser."""
     cli = argparse.ArgumentParser(prog="shopflow.plans.jobs", description=__doc__.split("\n\n")[0])
@@ -178,6 +231,7 @@ def parser() -> argparse.ArgumentParser:
         "job",
         choices=[
             "report", "visits", "daily", "entry", "bounce", "departures", "footfall",
+            "funnel", "occupancy", "retention", "forecast",
             "merge", "stream-visits", "stream-log",
         ],
     )
@@ -222,6 +276,14 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         departures_job(spark, args.visits, args.out, args.format)
     elif args.job == "footfall":
         footfall_estimate_job(spark, args.visits, args.out, args.format)
+    elif args.job == "funnel":
+        conversion_funnel_job(spark, args.log, args.footfall, args.out, args.format, args.footfall_format)
+    elif args.job == "occupancy":
+        occupancy_job(spark, args.visits, args.out, args.format)
+    elif args.job == "retention":
+        customer_retention_job(spark, args.visits, args.out, args.format)
+    elif args.job == "forecast":
+        arrivals_forecast_job(spark, args.visits, args.out, args.format)
     else:
         from shopflow.operators.merge import VisitStore
         from shopflow.sources.tables import read_probes

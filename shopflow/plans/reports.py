@@ -341,6 +341,27 @@ def foot_traffic_report_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def conversion_funnel_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Passers-by, visits and long visits per day, from the raw log and the measured footfall."""
+    out = _job_out(spark, "conversion_funnel", folder)
+    return jobs.conversion_funnel_job(spark, table_path(folder, "probe_log"), table_path(folder, "footfall"), out)
+
+
+def occupancy_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of devices in the shop over time, written as JSON Lines."""
+    return jobs.occupancy_job(spark, table_path(folder, "visits"), _job_out(spark, "occupancy", folder))
+
+
+def customer_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who come again, by the week of their first visit, written as JSON Lines."""
+    return jobs.customer_retention_job(spark, table_path(folder, "visits"), _job_out(spark, "retention", folder))
+
+
+def arrivals_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A forecast of arrivals per hour and its test on the last known week, written as JSON Lines."""
+    return jobs.arrivals_forecast_job(spark, table_path(folder, "visits"), _job_out(spark, "forecast", folder))
+
+
 # Further reports -------------------------------------------------------
 
 
