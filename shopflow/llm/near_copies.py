@@ -21,7 +21,7 @@ from shopflow.llm.words import chunks, hash_runs, hash_words, mix, signed
 from shopflow.llm.workspace import Workspace
 
 BUCKET_BITS = 18  # of the table of shingle frequencies: 1 MB at any corpus size
-PARTS = 32  # parts of the shingle space whose counts bound an overlap
+PARTS = 128  # parts of the shingle space whose counts bound an overlap
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
