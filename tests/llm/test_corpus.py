@@ -174,6 +174,16 @@ def test_mixture_follows_its_targets(spark, docs):
     assert mixing.sample_mixture(docs.limit(0)).count() == 0
 
 
+def test_a_rare_source_leaves_the_other_rates_alone(spark):
+    rows = [(i, "some plain words " * 20, "en", "ab"[i % 3 == 0]) for i in range(600)]
+    docs = spark.createDataFrame([*rows, (600, "one more", "en", "rare")], "doc_id long, text string, lang string, source string")
+    got = mixing.sample_mixture(docs, keep=0.75).collect()
+    assert next(r.probability for r in got if r.source == "rare") == pytest.approx(1)
+    assert sum(r.tokens for r in got) == pytest.approx(0.75 * 600 * 60, rel=0.1)
+    rates = {r.source: r.probability for r in got}
+    assert 200 * rates["b"] + 400 * rates["a"] == pytest.approx(450, rel=1e-3) and rates["a"] < rates["b"]
+
+
 def test_quality_finds_faults_in_unseen_documents(spark):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(60)]
