@@ -20,7 +20,9 @@ from shopflow.llm.workspace import Workspace
 
 SHARD_BYTES = 16_000_000  # of text in a shard
 BLOCK = 64  # documents whose scores have a common bound
-QUERIES = 20_000  # that all shards answer at once
+TERMS = 250_000  # of queries that all shards answer at once
+POSTINGS = 1_000_000  # scored at once
+CELLS = 4_000_000  # pairs of a query and a document that are held at once
 K1, B = 1.2, 0.75
 ARRAYS = {"docs": np.int64, "lengths": np.int32, "terms": np.int64, "ends": np.int32, "postings": np.int32, "counts": np.int32}
 
@@ -89,21 +91,18 @@ def _query_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(terms), pa.array(counts)], names=["query", "term", "uses"])
 
 
-def telling_terms(index: DataFrame, docs: DataFrame, terms: int = 12) -> DataFrame:
-    """Turn documents into queries: the ``terms`` words of the whole text that tell most about it.
+def telling_terms(index: DataFrame, docs: DataFrame) -> DataFrame:
+    """Turn documents into queries of all the words of their texts.
 
-    A word tells more the more often the text uses it and the fewer documents of
-    the index hold it. Words that no second document holds can't find anything and
-    are left out. Returns ``query`` (the doc_id), ``term`` and ``weight``, the
-    inverse document frequency of BM25.
+    Words that no second document holds can't find anything and are left out.
+    Returns ``query`` (the doc_id), ``term`` and ``weight``, the inverse document
+    frequency of BM25 times the uses in the text.
     """
     total = index.agg(F.sum("n_docs")).first()[0] or 0
     holders = index.select("terms", "ends").mapInArrow(_frequencies, "term long, holders long").groupBy("term").agg(F.sum("holders").alias("n"))
-    weight = F.log(1 + (total - F.col("n") + 0.5) / (F.col("n") + 0.5)).alias("weight")
+    weight = F.col("uses") * F.log(1 + (total - F.col("n") + 0.5) / (F.col("n") + 0.5))
     uses = docs.select("doc_id", "text").mapInArrow(_query_terms, "query long, term long, uses long")
-    found = uses.join(holders.where("n > 1"), "term").select("query", "term", "uses", weight)
-    best = Window.partitionBy("query").orderBy(F.desc(F.col("uses") * F.col("weight")), "term")
-    return found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= terms).select("query", "term", "weight")
+    return uses.join(holders.where("n > 1"), "term").select("query", "term", weight.alias("weight"))
 
 
 def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,34 +141,44 @@ def search_shard(shard: dict, queries: np.ndarray, terms: np.ndarray, weights: n
     most, last = np.maximum.reduceat(impact, first) if len(first) else impact, np.append(first[1:], len(key))
     of_term = np.searchsorted(term[first], np.arange(len(used) + 1))
 
-    # The best possible score of each block for each query.
+    # Queries are answered in groups of a bounded number of postings and of pairs with documents.
+    order = np.argsort(queries, kind="stable")
+    queries, weights, at = queries[order], weights[order], at[order]
+    heads = np.flatnonzero(np.insert(queries[1:] != queries[:-1], 0, True)[: len(queries)])
+    load = np.cumsum((ends[used] - np.where(used > 0, ends[used - 1], 0))[at])[heads] // POSTINGS
+    turn = np.arange(len(heads)) // max(1, CELLS // max(len(a["docs"]), 1))
+    cuts = heads[np.flatnonzero((np.diff(load, prepend=-1) > 0) | (np.diff(turn, prepend=-1) > 0))]
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    for start, stop in zip(cuts, np.append(cuts[1:], len(queries)), strict=False):
+        asked, own = np.unique(queries[start:stop], return_inverse=True)
+        blocks = (first, last, most, of_term)
+        same = a["docs"] == shard["own"][asked][:, None]
+        query, doc, score = _answer(own, weights[start:stop], at[start:stop], docs, impact, blocks, same, k)
+        best = _best(query, doc, a["docs"], score, k)
+        found.append((asked[query[best]], a["docs"][doc[best]], score[best]))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def _answer(queries: np.ndarray, weights: np.ndarray, at: np.ndarray, docs: np.ndarray, impact: np.ndarray, blocks: tuple, same: np.ndarray, k: int):
+    """Pairs of a query and a document that can be among the query's k best, with their scores; ``same`` marks pairs to leave out."""
+    first, last, most, of_term = blocks
+    n, size = same.shape
+    width = size // BLOCK + 1
     part, entry = _ranges(of_term[at], of_term[at + 1])
-    owner, weight = queries[entry], weights[entry]
-    spot, group = np.unique(owner * (len(a["docs"]) // BLOCK + 1) + docs[first[part]] // BLOCK if len(part) else owner, return_inverse=True)
-    bound = np.bincount(group, weight * most[part], len(spot))
-    asks = spot // (len(a["docs"]) // BLOCK + 1)
-    order = np.lexsort((-bound, asks))
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order)) - np.searchsorted(asks[order], asks[order])
-
-    found = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
-    least = np.full(int(queries.max(initial=-1)) + 1, -np.inf)  # a block must reach this to matter
-    done, upto = 0, 2
-    while len(rank) and done <= rank.max():
-        chosen = (rank >= done) & (rank < upto) & (bound * (1 + 1e-9) >= least[asks])
-        take = np.flatnonzero(chosen[group])
+    spot = queries[entry] * width + docs[first[part]] // BLOCK
+    bound = np.bincount(spot, weights[entry] * most[part], n * width).reshape(n, width)  # best possible score of each block
+    chosen = bound >= np.partition(bound, -min(2, width), axis=1)[:, [-min(2, width)]]
+    score = np.zeros((n, size))
+    for _ in range(2):  # the two best blocks, then all that can still matter
+        take = np.flatnonzero(chosen.ravel()[spot])
         places, which = _ranges(first[part[take]], last[part[take]])
-        pair, same = np.unique(owner[take][which] * len(a["docs"]) + docs[places], return_inverse=True)
-        score = np.bincount(same, weight[take][which] * impact[places], len(pair))
-        asked, doc = pair // len(a["docs"]), pair % len(a["docs"])
-        other = a["docs"][doc] != shard["own"][asked]
-        merged = [np.concatenate(x) for x in zip(found, (asked[other], doc[other], score[other]), strict=True)]
-        best = _best(merged[0], merged[1], a["docs"], merged[2], k)
-        found = tuple(x[best] for x in merged)
-        full = np.flatnonzero(np.bincount(found[0], minlength=len(least)) == k)
-        least[full] = found[2][np.searchsorted(found[0], full, "right") - 1]
-        done, upto = upto, 4 * upto
-    return found[0], a["docs"][found[1]], found[2]
+        which = entry[take][which]
+        score += np.bincount(queries[which] * size + docs[places], weights[which] * impact[places], n * size).reshape(n, size)
+        score[same] = 0
+        least = np.partition(score, -min(k, size), axis=1)[:, [-min(k, size)]]
+        chosen = ~chosen & (bound * (1 + 1e-9) >= least)
+    query, doc = np.nonzero((score >= least) & (score > 0))
+    return query, doc, score[query, doc]
 
 
 def _search(own: np.ndarray, queries: np.ndarray, terms: np.ndarray, weights: np.ndarray, mean_length: float, k: int):
@@ -188,17 +197,17 @@ def search(index: DataFrame, queries: DataFrame, space: Workspace, k: int = 10)
 
     ``queries`` has ``query``, ``term`` and ``weight`` (:func:`telling_terms`).
     Returns ``query``, ``place`` (from 1), ``doc_id`` and ``score``; equal scores are
-    ordered by doc_id. Queries go to the shards in blocks of a fixed size, so what
-    is sent to all tasks stays small however many queries there are.
+    ordered by doc_id. Queries go to the shards in blocks of about a fixed number of
+    terms, so what is sent to all tasks stays small however many queries there are.
     """
     queries = space.save(queries, "queries")
     size, words = index.agg(F.sum("n_docs"), F.sum("n_words")).first()
-    blocks = queries.select("query").distinct().count() // QUERIES + 1
+    blocks = queries.count() // TERMS + 1
     found = []
     for block in range(blocks):
-        asked = queries.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block).toPandas()
-        own, numbers = np.unique(asked["query"].to_numpy(np.int64), return_inverse=True)
-        job = _search(own, numbers, asked["term"].to_numpy(np.int64), asked["weight"].to_numpy(float), (words or 0) / max(size or 0, 1) or 1.0, k)
+        asked = queries.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block).toArrow().sort_by([("query", "ascending"), ("term", "ascending")])
+        own, numbers = np.unique(asked["query"].to_numpy(), return_inverse=True)
+        job = _search(own, numbers, asked["term"].to_numpy(), asked["weight"].to_numpy(), (words or 0) / max(size or 0, 1) or 1.0, k)
         found.append(space.save(index.mapInArrow(job, "query long, doc_id long, score double"), f"found/block={block}"))
     every = reduce(DataFrame.unionAll, found)
     order = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")

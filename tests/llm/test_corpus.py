@@ -280,6 +280,18 @@ def test_search_equals_scoring_everything(spark, docs):
     assert {k: v[1] for k, v in got.items()} == pytest.approx({k: v[1] for k, v in want.items()})
 
 
+def test_search_scores_every_word_of_a_long_document(spark):
+    rare, common = [f"rare{i}" for i in range(12)], [f"word{i}" for i in range(40)]
+    texts = [rare + common, rare[:4] * 2, common, *([w] for w in common), *(["filler"] for _ in range(60))]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    docs = docs.union(spark.createDataFrame([(1000, " ".join(rare[4:]))], docs.schema))
+    space = Workspace(spark, "test")
+    index = search.build_index(docs, space)
+    asked = search.telling_terms(index, docs.where("doc_id = 0"))
+    assert asked.count() == 52
+    assert [r.doc_id for r in search.search(index, asked, space, k=1).collect()] == [2]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
