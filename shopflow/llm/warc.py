@@ -7,6 +7,7 @@ on from there and reports the bytes it had to skip.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import uuid
@@ -22,6 +23,7 @@ from shopflow.llm.workspace import Workspace
 
 ARCHIVE_BYTES = 16_000_000  # size at which a new file is begun
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+ALGORITHMS = {"md5", "sha1", "sha224", "sha256", "sha384", "sha512"}
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 
 
@@ -104,6 +106,18 @@ def _unpack(data: memoryview, at: int) -> tuple[bytes, int]:
     return b"".join(parts), at
 
 
+def _digest(text: str) -> tuple[str, bytes] | None:
+    """Algorithm and bytes of a digest in hex or base32; None if it is missing or its algorithm not known."""
+    name, _, value = text.partition(":")
+    name = name.lower().replace("-", "")
+    if name not in ALGORITHMS:
+        return None
+    if len(value) == 2 * hashlib.new(name).digest_size:
+        return name, bytes.fromhex(value)
+    value = value.rstrip("=").upper()
+    return name, base64.b32decode(value + "=" * (-len(value) % 8))
+
+
 def _parse(record: bytes, at: int = 0) -> tuple[dict, int]:
     """The record at a place and where it ends; an error if its form, length or digests are wrong."""
     end = record.find(b"\r\n\r\n", at)
@@ -116,35 +130,54 @@ def _parse(record: bytes, at: int = 0) -> tuple[dict, int]:
     if record[stop : stop + 4] != b"\r\n\r\n":
         raise ValueError("the record doesn't end where its length says")
     http, _, payload = block.partition(b"\r\n\r\n")
-    kind, digest = head["warc-type"], head.get("warc-payload-digest", "").removeprefix("sha1:")
+    kind, digest = head["warc-type"], head.get("warc-payload-digest", "")
+    whole, part = _digest(head.get("warc-block-digest", "")), _digest(digest)
     sizes = re.search(rb"(?im)^content-length: *(\d+)", http)
-    if "warc-block-digest" in head and head["warc-block-digest"] != f"sha1:{hashlib.sha1(block).hexdigest()}":
+    if whole and whole[1] != hashlib.new(whole[0], block).digest():
         raise ValueError("the block doesn't match its digest")
-    if kind == "response" and digest and digest != hashlib.sha1(payload).hexdigest():
+    if kind == "response" and part and part[1] != hashlib.new(part[0], payload).digest():
         raise ValueError("the payload doesn't match its digest")
     return {
         "record_type": kind,
         "record_id": head.get("warc-record-id"),
         "url": head.get("warc-target-uri"),
         "refers_to": head.get("warc-refers-to"),
-        "payload_digest": digest,
+        "payload_digest": f"{part[0]}:{part[1].hex()}".removeprefix("sha1:") if part else digest,
         "payload_bytes": int(sizes[1]) if sizes else len(payload),
         "payload": payload,
     }, stop + 4
 
 
+def _parse_all(member: bytes) -> tuple[list[dict], str]:
+    """All valid records of an unpacked member, and what is wrong with the rest of it, if anything."""
+    found, at, wrong = [], 0, ""
+    while 0 <= at < len(member):
+        try:
+            record, at = _parse(member, at)
+            found.append(record)
+        except (ValueError, KeyError) as error:
+            wrong = wrong or str(error) or "no valid record"
+            at = member.find(b"WARC/1.", at + 1)
+    return found, wrong
+
+
 def salvage(data: bytes) -> Iterator[dict]:
-    """All valid records of an archive, packed or plain, and a ``gap`` for each stretch of bytes that had to be skipped."""
+    """All valid records of an archive, packed or plain, and a ``gap`` for each stretch of bytes that had to be skipped.
+
+    Records that share a gzip member have the member's place. Where only some of
+    its records are valid, a gap with the same place follows them.
+    """
     at, bad, reason, view = 0, None, "", memoryview(data)
     while at < len(data):
         try:
             if data.startswith(b"\x1f\x8b", at):
                 member, end = _unpack(view, at)
-                found, inner = _parse(member)
-                if inner != len(member):
-                    raise ValueError("more than one record in a member")
+                found, wrong = _parse_all(member)
+                if not found:
+                    raise ValueError(wrong or "an empty member")
             else:
-                found, end = _parse(data, at)
+                record, end = _parse(data, at)
+                found, wrong = [record], ""
         except (ValueError, KeyError, zlib.error) as error:
             if bad is None:
                 bad, reason = at, str(error)
@@ -154,7 +187,10 @@ def salvage(data: bytes) -> Iterator[dict]:
         if bad is not None:
             yield {"record_type": "gap", "start": bad, "length": at - bad, "reason": reason}
             bad = None
-        yield found | {"start": at, "length": end - at}
+        for record in found:
+            yield record | {"start": at, "length": end - at}
+        if wrong:
+            yield {"record_type": "gap", "start": at, "length": end - at, "reason": wrong}
         at = end
     if bad is not None:
         yield {"record_type": "gap", "start": bad, "length": len(data) - bad, "reason": reason}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import json
 import os
@@ -220,6 +221,21 @@ def test_archives_survive_damage(spark, docs):
         assert list(warc.salvage(bytes(data[:-5])))[-1]["record_type"] == "gap"
 
 
+def test_archives_of_other_writers_are_read():
+    # records made up for the test, with digests in base32, of another or of an unknown algorithm
+    plain = [warc.make_record(i, "u", f"page {i}".encode(), None, "1970-01-01T00:00:00Z") for i in range(4)]
+    digests = [hashlib.sha1(f"page {i}".encode()) for i in range(4)]
+    for i, new in enumerate([f"sha1:{base64.b32encode(digests[0].digest()).decode()}", f"sha-256:{hashlib.sha256(b'page 1').hexdigest()}", "other:1"]):
+        plain[i] = plain[i].replace(f"sha1:{digests[i].hexdigest()}".encode(), new.encode())
+    for data in (b"".join(plain), b"".join(zlib.compress(r, wbits=31) for r in plain), zlib.compress(b"".join(plain), wbits=31)):
+        found = list(warc.salvage(data))
+        assert [r.get("record_id") for r in found] == [f"<urn:page:{i}>" for i in range(4)]
+        assert found[0]["payload_digest"] == digests[0].hexdigest()
+    plain[1] = plain[1].replace(b"page 1", b"page x")
+    found = list(warc.salvage(zlib.compress(b"".join(plain), wbits=31)))
+    assert [r.get("record_id") for r in found] == ["<urn:page:0>", "<urn:page:2>", "<urn:page:3>", None]
+
+
 def test_fingerprints_locate_edits(spark, docs):
     got = merkle.edit_likeness(docs.where("doc_id is null or doc_id <> 63")).collect()
     texts = {i: t or "" for i, t, *_ in ROWS if i != 63}
