@@ -102,8 +102,7 @@ def _build_shard(shard: pd.DataFrame) -> pd.DataFrame:
     index = PerfectHash.build(keys)
     order = np.argsort(index(keys))
     arrays = {c: shard[c].to_numpy()[order].tobytes() for c in ("print", "documents", "keeper")}
-    tasks = int(shard["documents"].sum()) // SHARD_PROBES + 1
-    return pd.DataFrame([{"shard": shard["shard"].iloc[0], "tasks": tasks, "levels": index.dump(), **arrays}])
+    return pd.DataFrame([{"shard": shard["shard"].iloc[0], "levels": index.dump(), **arrays}])
 
 
 def _probe(probes: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
@@ -161,10 +160,12 @@ def drop_repeated_lines(docs: DataFrame, least: int = 10) -> DataFrame:
     shared = space.save(counts.where("keeper <> last").drop("last"), "shared")
     shards = shared.count() // SHARD_KEYS + 1
     number = F.pmod(F.shiftright("key", 20), F.lit(shards)).alias("shard")
-    arrays = "shard long, tasks int, levels array<binary>, print binary, documents binary, keeper binary"
-    index = space.save(shared.select("*", number).groupBy("shard").applyInPandas(_build_shard, arrays), "index")
+    arrays = "shard long, levels array<binary>, print binary, documents binary, keeper binary"
+    # All lines probe the index, also those of one document only: their number says how many tasks answer for a shard.
+    loads = keys.groupBy(number).agg((F.count("*") / SHARD_PROBES + 1).cast("int").alias("tasks"))
+    index = shared.select("*", number).groupBy("shard").applyInPandas(_build_shard, arrays)
+    index = space.save(index.join(F.broadcast(loads), "shard"), "index")
 
-    # A shard with lines that very many documents hold is answered by several tasks.
     probes = keys.select("*", number).join(index.select("shard", "tasks"), "shard")
     probes = probes.withColumn("task", F.pmod(F.xxhash64("doc_id"), F.col("tasks")).cast("int")).drop("tasks")
     copies = index.withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))

@@ -118,6 +118,20 @@ def test_shared_lines_stay_once(docs):
     assert Counter((r.doc_id, r.text, r.n_lines, r.n_dropped, r.component) for r in got) == want
 
 
+def test_unshared_lines_are_spread_over_tasks(spark, monkeypatch):
+    probe = line_dedup._probe
+
+    def bounded(probes, shard):
+        assert len(probes) <= 600, "too many lines in one task"
+        return probe(probes, shard)
+
+    monkeypatch.setattr(line_dedup, "_probe", bounded)
+    monkeypatch.setattr(line_dedup, "SHARD_PROBES", 100)
+    rows = [(i, "\n".join(["a line that all share", *(f"line {k} of document {i}" for k in range(50))])) for i in range(40)]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.n_dropped) for r in got} == {(i, int(i > 0)) for i in range(40)}
+
+
 def test_perfect_hash_numbers_keys_without_gaps():
     keys = np.unique(np.random.default_rng(0).integers(0, 2**63, 5000).astype(np.uint64))
     index = line_dedup.PerfectHash.load(line_dedup.PerfectHash.build(keys).dump())
