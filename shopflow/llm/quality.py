@@ -126,7 +126,7 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, max_rows: int = 20_000) ->
     usable = ratings.where("doc_id is not null and grade is not null")
     rated = usable.select(F.col("doc_id").cast("long"), F.col("grade").cast("int").alias("grade")).distinct()
     rated = rated.orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(max_rows)  # so small that it can be broadcast
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(rated), "doc_id").select("text", "grade")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(rated), "doc_id")
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, counts, grades = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -140,7 +140,8 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, max_rows: int = 20_000) ->
         columns = [pa.array([x.tobytes()], pa.binary()) for x in (model.weights, model.thresholds)]
         yield pa.RecordBatch.from_arrays(columns, names=["weights", "thresholds"])
 
-    row = texts.coalesce(1).mapInArrow(fit, "weights binary, thresholds binary").first()
+    # Only the rated texts move to the one task; their order is fixed, so that the model is the same in every run.
+    row = texts.repartition(1).sortWithinPartitions("doc_id", "grade").mapInArrow(fit, "weights binary, thresholds binary").first()
     if row is None:  # no rating at all
         return fit_ordinal(np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0, np.int64), steps=0)
     return QualityModel(np.frombuffer(row.weights, np.float32), np.frombuffer(row.thresholds))

@@ -216,6 +216,20 @@ def test_quality_finds_faults_in_unseen_documents(spark):
     assert quality.good_documents(table.select("doc_id", "text"), table.limit(0)).count() in (0, 902)
 
 
+def test_quality_reads_documents_in_many_tasks(spark):
+    elsewhere = spark.sparkContext.accumulator(0)
+
+    def read(batches):
+        from pyspark import TaskContext
+
+        elsewhere.add(int(TaskContext.get().partitionId() > 0))
+        yield from batches
+
+    docs = spark.range(0, 80, 1, 4).selectExpr("id as doc_id", "concat('word ', id) as text").mapInArrow(read, "doc_id long, text string")
+    quality.fit_quality(docs, spark.range(80).selectExpr("id as doc_id", "cast(id % 2 as int) as grade"))
+    assert elsewhere.value > 0
+
+
 def test_archives_survive_damage(spark, docs):
     pages = [(1, "http://a/ b", "x" * 2000), (5, None, "x" * 2000), (2, "u", "x"), (3, "u", None), (4, "u", "é\r\n\r\nWARC/1.1\r\n"), (None, "u", "y" * 1500)]
     space = Workspace(spark, "test")
