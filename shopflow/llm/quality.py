@@ -121,7 +121,7 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, max_rows: int = 20_000) ->
     ``ratings`` has ``doc_id`` and ``grade`` (0, 1, 2, ...; higher is better).
     At most ``max_rows`` of them are used, chosen by a hash of doc_id; the model
     is fitted in one task. Rows with a null id or grade are ignored. Without any
-    usable row the model rates all documents alike.
+    usable row the model gives all documents the best grade for certain.
     """
     usable = ratings.where("doc_id is not null and grade is not null")
     rated = usable.select(F.col("doc_id").cast("long"), F.col("grade").cast("int").alias("grade")).distinct()
@@ -135,6 +135,8 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, max_rows: int = 20_000) ->
             found.append(features)
             counts.append(np.diff(at))
             grades.append(chunk.column("grade").to_numpy(zero_copy_only=False).astype(np.int64))
+        if len(grades) == 1:
+            return
         at = np.concatenate([[0], np.cumsum(np.concatenate(counts))])
         model = fit_ordinal(np.concatenate(found), at, np.concatenate(grades))
         columns = [pa.array([x.tobytes()], pa.binary()) for x in (model.weights, model.thresholds)]
@@ -143,7 +145,7 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, max_rows: int = 20_000) ->
     # Only the rated texts move to the one task; their order is fixed, so that the model is the same in every run.
     row = texts.repartition(1).sortWithinPartitions("doc_id", "grade").mapInArrow(fit, "weights binary, thresholds binary").first()
     if row is None:  # no rating at all
-        return fit_ordinal(np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0, np.int64), steps=0)
+        return QualityModel(np.zeros(1 << BITS, np.float32), np.array([-np.inf]))
     return QualityModel(np.frombuffer(row.weights, np.float32), np.frombuffer(row.thresholds))
 
 
@@ -178,5 +180,8 @@ def grade_labels(labels: DataFrame) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.8) -> DataFrame:
-    """The documents that have the best grade with a probability of at least ``least``, with their ratings."""
+    """The documents that have the best grade with a probability of at least ``least``, with their ratings.
+
+    Without a usable label of any of the documents, all are kept.
+    """
     return rate_quality(docs, fit_quality(docs, grade_labels(labels))).where(F.col("best_probability") >= least)

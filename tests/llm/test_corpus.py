@@ -213,7 +213,9 @@ def test_quality_finds_faults_in_unseen_documents(spark):
     kept = {r.doc_id for r in quality.good_documents(table.select("doc_id", "text"), table.where("doc_id < 600 or doc_id is null")).collect()}
     right = [(i in kept) == (q == 1 and t == 0) for i, _, q, t in rows[600:]]
     assert sum(right) / len(right) > 0.95
-    assert quality.good_documents(table.select("doc_id", "text"), table.limit(0)).count() in (0, 902)
+    assert quality.good_documents(table.select("doc_id", "text"), table.limit(0)).count() == 902
+    strangers = table.where("doc_id < 9").withColumn("doc_id", F.col("doc_id") + 5000)
+    assert quality.good_documents(table.select("doc_id", "text"), strangers).count() == 902
 
 
 def test_quality_reads_documents_in_many_tasks(spark):
