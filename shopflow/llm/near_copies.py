@@ -241,8 +241,8 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     parts = sets.select("rep", "parts")
     pairs = space.save(_possible(shared.where("doc_id <> other"), percent), "pairs")
     near = space.save(_links(pairs, reps, parts, docs, n, percent), "near")
-    repeated = reps.groupBy("doc_id").agg(F.min("rep").alias("a"), F.max("rep").alias("b")).where("a <> b")
-    near = near.union(repeated.select("a", "b"))
+    repeated = reps.select(F.min("rep").over(Window.partitionBy("doc_id")).alias("a"), F.col("rep").alias("b"))
+    near = near.union(repeated.where("a <> b"))
 
     # Shingles that still hold several groups get another head each, now any holder: a document of a large group
     # meets as many members as it has such shingles, so few documents are left for the comparison of all pairs.

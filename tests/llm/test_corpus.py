@@ -99,6 +99,12 @@ def test_near_copies_equal_all_pairs(docs):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == {(i, len(s), label.get(i)) for i, s in sets.items()}
 
 
+def test_all_texts_of_a_repeated_id_are_linked(spark):
+    rows = [(i, f"text number {i} is unlike the others") for i in (1, 2, 3)]
+    docs = spark.createDataFrame([*rows, *((5, text) for _, text in rows)], "doc_id long, text string")
+    assert {r.component_id for r in near_copies.near_copies(docs).collect()} == {1}
+
+
 def test_shared_lines_stay_once(docs):
     got = line_dedup.drop_repeated_lines(docs).collect()
     holders: dict[str, set] = {}
