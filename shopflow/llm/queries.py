@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import line_dedup, merkle, mixing, near_copies, packing, pii, quality, search, substring_dedup, warc
+from shopflow.llm import byte_dedup, line_dedup, merkle, mixing, near_copies, packing, pii, quality, search, substring_dedup, warc
 from shopflow.llm.workspace import Workspace
 
 
@@ -48,6 +48,12 @@ def repeated_passage_counts(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def repeated_byte_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document its bytes, those removed as long strings that occur elsewhere too, and a digest of the rest."""
+    kept = byte_dedup.remove_repeated_bytes(_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def mixture_sample(spark: SparkSession, folder: str) -> DataFrame:
     """The documents sampled for the target mix of sources, languages and topics, with their probabilities."""
     return mixing.sample_mixture(_table(spark, folder, "documents")).select("doc.doc_id", *mixing.KEYS, "tokens", "probability")
