@@ -139,14 +139,28 @@ def suffix_ranks(values: np.ndarray, ends: np.ndarray, span: int, depth: int) ->
     """Ranks from 1 of all suffixes by their first ``depth`` places, by prefix doubling.
 
     ``values`` order the suffixes by their first ``span`` places; a suffix stops at its end.
+    A rank is one more than the number of smaller suffixes, so that in each round only
+    suffixes that still share theirs are sorted again.
     """
-    place = np.arange(len(values))
-    ranks = np.unique(values, return_inverse=True)[1].astype(np.uint64) + np.uint64(1)
-    while span < depth:
-        then = np.where(place + span < ends, ranks[np.minimum(place + span, len(ranks) - 1)], np.uint64(0))
-        ranks = np.unique(ranks * np.uint64(len(ranks) + 1) + then, return_inverse=True)[1].astype(np.uint64) + np.uint64(1)
+    size = np.uint64(len(values) + 1)
+    ranks = np.zeros(len(values), np.uint64)
+    tied, keys = np.arange(len(values)), values
+    while len(tied):
+        order = np.argsort(keys)
+        keys, tied = keys[order], tied[order]
+        old = ranks[tied]
+        at = np.arange(len(tied))
+        head = np.insert(old[1:] != old[:-1], 0, True)
+        new = head | np.insert(keys[1:] != keys[:-1], 0, True)
+        shift = np.maximum.accumulate(np.where(new, at, 0)) - np.maximum.accumulate(np.where(head, at, 0))
+        ranks[tied] = old + shift.astype(np.uint64)
+        if span >= depth:
+            break
+        tied = tied[~new | ~np.append(new[1:], True)]
+        then = tied + span
+        keys = ranks[tied] * size + np.where(then < ends[tied], ranks[np.minimum(then, len(ranks) - 1)] + np.uint64(1), np.uint64(0))
         span *= 2
-    return ranks
+    return ranks + np.uint64(1)
 
 
 def text_order(raw: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
@@ -182,22 +196,28 @@ def distinct_windows(raw: np.ndarray, at: np.ndarray, window: int) -> tuple[np.n
     order = text_order(raw, at, window)
     order = order[order + window <= at[np.searchsorted(at, order, "right")]]
     eights = grams(raw)
-    same = np.ones(max(len(order) - 1, 0), bool)
-    for k in [*range(0, window - TRIGGER, TRIGGER), window - TRIGGER]:
-        here = eights[order + k]
-        same &= here[1:] == here[:-1]
-    new = np.insert(~same, 0, True)[: len(order)]
+    same = np.arange(1, len(order))  # those that still equal the one before
+    for k in [window - TRIGGER, *range(0, window - TRIGGER, TRIGGER)]:
+        same = same[eights[order[same] + k] == eights[order[same - 1] + k]]
+    new = np.ones(len(order), bool)
+    new[same] = False
     return order[new], np.diff(np.append(np.flatnonzero(new), len(order))) > 1
 
 
 def _offers(part: int, keys: np.ndarray, contexts: np.ndarray, many: np.ndarray | None, buckets: int) -> pa.Table:
-    """One row per bucket with a part's distinct keys, their contexts, and which of them it has more than once."""
+    """One row per bucket with a part's distinct keys and which of them it has more than once.
+
+    Contexts choose the buckets. Those of windows (where ``many`` is known) are needed for nothing else and left out.
+    """
+    windows = many is not None
     keys, index, counts = np.unique(keys, return_index=True, return_counts=True)
     contexts, many = contexts[index], counts > 1 if many is None else many[index]
     bucket = (contexts % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     columns, bucket = [c[order] for c in (keys, contexts, many)], bucket[order]
     bounds = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)).tolist()
+    if windows:
+        columns[1] = columns[1][:0]
     cells = [[c[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] for c in columns]
     used = bucket[bounds[:-1]]
     return pa.table([pa.array([part] * len(used), pa.int64()), pa.array(used, pa.int64()), *(pa.array(c, pa.binary()) for c in cells)], names=["part", "bucket", "keys", "contexts", "many"])
