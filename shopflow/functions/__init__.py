@@ -1,27 +1,37 @@
-"""Column expressions: integer time arithmetic, bucket indexes, rates, visit flags."""
+"""Column expressions: integer time arithmetic, buckets, rates, visit flags."""
 
 from shopflow.functions.columns import (
+    EARLIEST,
+    LATEST,
+    buckets_apart,
     ceil_div,
-    closed_bucket_indexes,
+    closed_buckets,
     first_closed_bucket,
     floor_div,
-    half_open_bucket_index,
+    floor_to,
+    half_open_bucket,
     int_div,
     is_bounce,
     is_customer,
     is_deep,
     rounded_rate,
+    seconds_between,
 )
 
 __all__ = [
+    "EARLIEST",
+    "LATEST",
+    "buckets_apart",
     "ceil_div",
-    "closed_bucket_indexes",
+    "closed_buckets",
     "first_closed_bucket",
     "floor_div",
-    "half_open_bucket_index",
+    "floor_to",
+    "half_open_bucket",
     "int_div",
     "is_bounce",
     "is_customer",
     "is_deep",
     "rounded_rate",
+    "seconds_between",
 ]

@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+EARLIEST, LATEST = -(1 << 63), (1 << 63) - 1  # times are 64-bit
 
 
 def col(c: ColumnOrName) -> Column:
@@ -49,30 +50,51 @@ def rounded_rate(n: ColumnOrName, d: ColumnOrName) -> Column:
     return (hundredths.cast("double") / 100).alias("rate")
 
 
-def closed_bucket_indexes(t: ColumnOrName, t0: ColumnOrName, width: int) -> Column:
-    """Indexes of the closed buckets ``[t0 + kW, t0 + (k+1)W]`` that hold ``t``.
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """``end - start``, or the nearest 64-bit number where the difference needs more bits."""
+    start, end = col(start), col(end)
+    return F.coalesce(F.try_subtract(end, start), F.when(end > start, LATEST).when(end < start, EARLIEST))
 
-    A time strictly inside a bucket gives one index; a time exactly on a
-    boundary ``t0 + kW`` with ``k > 0`` belongs to bucket ``k - 1`` as well,
-    so it gives two. Requires ``t >= t0``.
+
+def floor_to(t: ColumnOrName, width: int) -> Column:
+    """The latest multiple of ``width`` up to ``t``; the smallest time there is where that comes before it."""
+    t = col(t)
+    return F.when(t.isNotNull(), F.coalesce(F.try_subtract(t, F.pmod(t, F.lit(width))), F.lit(EARLIEST)))
+
+
+def half_open_bucket(t: ColumnOrName, t0: ColumnOrName, width: int) -> Column:
+    """Start of the half-open bucket ``[t0 + kW, t0 + (k+1)W)`` holding ``t >= t0``.
+
+    It is found by stepping back from ``t`` by the difference of two remainders,
+    which fits in 64 bits however far apart ``t`` and ``t0`` are.
     """
-    offset = col(t) - col(t0)
-    k = int_div(offset, width)
-    on_edge = (F.pmod(offset, F.lit(width)) == 0) & (k > 0)
-    return F.when(on_edge, F.array(k - 1, k)).otherwise(F.array(k))
+    t, t0, w = col(t), col(t0), F.lit(width)
+    return t - F.pmod(F.pmod(t, w) - F.pmod(t0, w), w)
 
 
-def half_open_bucket_index(t: ColumnOrName, t0: ColumnOrName, width: int) -> Column:
-    """Index of the half-open bucket ``[t0 + kW, t0 + (k+1)W)`` holding ``t >= t0``."""
-    return int_div(col(t) - col(t0), width)
+def closed_buckets(t: ColumnOrName, t0: ColumnOrName, width: int) -> Column:
+    """Starts of the closed buckets ``[t0 + kW, t0 + (k+1)W]`` that hold ``t >= t0``.
+
+    A time strictly inside a bucket gives one; a time exactly on a boundary
+    after ``t0`` belongs to the bucket before as well, so it gives two.
+    """
+    t, start = col(t), half_open_bucket(t, t0, width)
+    return F.when((start == t) & (t > col(t0)), F.array(t - width, t)).otherwise(F.array(start))
 
 
 def first_closed_bucket(t: ColumnOrName, t0: ColumnOrName, width: int) -> Column:
-    """The earliest closed bucket holding ``t``: ``max(0, ceil((t - t0)/W) - 1)``.
+    """Start of the earliest closed bucket holding ``t >= t0``.
 
     A customer first seen exactly on a boundary is new in the earlier bucket.
     """
-    return F.greatest(ceil_div(col(t) - col(t0), width) - 1, F.lit(0).cast("bigint"))
+    t, start = col(t), half_open_bucket(t, t0, width)
+    return F.when((start == t) & (t > col(t0)), t - width).otherwise(start)
+
+
+def buckets_apart(start: ColumnOrName, end: ColumnOrName, width: int) -> Column:
+    """``(end - start) div width`` for ``start <= end``, also where their difference needs more than 64 bits."""
+    start, end, w = col(start), col(end), F.lit(width)
+    return floor_div(end, width) - floor_div(start, width) - F.when(F.pmod(end, w) < F.pmod(start, w), 1).otherwise(0)
 
 
 def is_bounce(stay: ColumnOrName = "stay_time", bounce_s: int = 180) -> Column:

@@ -10,8 +10,8 @@ where every row counts once.
 The bounds are one global aggregate, a single row whatever the input size,
 used as scalar subqueries: Spark runs the aggregate once and every row reads
 the values as constants. The bucket of a row is then integer arithmetic and an
-``explode`` of one or two indexes: no range join, no cross join and no
-per-bucket query.
+``explode`` of one or two starts: no range join, no cross join and no
+per-bucket query. Any 64-bit times may stand in one table.
 """
 
 from __future__ import annotations
@@ -21,11 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions.columns import (
-    closed_bucket_indexes,
-    first_closed_bucket,
-    half_open_bucket_index,
-)
+from shopflow.functions.columns import closed_buckets, first_closed_bucket, floor_to, half_open_bucket
 
 Bounds = DataFrame | tuple[int, int] | None
 
@@ -56,9 +52,7 @@ def calendar_bounds(df: DataFrame, width_s: int, on: str = "in_time") -> DataFra
     With ``width_s=86400`` buckets start at UTC midnight; with 60, on whole
     clock minutes, so a per-minute series measured elsewhere lines up.
     """
-    return time_bounds(df, on).select(
-        (F.col("t0") - F.pmod("t0", F.lit(width_s))).alias("t0"), "t1"
-    )
+    return time_bounds(df, on).select(floor_to("t0", width_s).alias("t0"), "t1")
 
 
 def bounds_frame(df: DataFrame, bounds: Bounds, on: str) -> DataFrame:
@@ -105,23 +99,15 @@ def assign_buckets(
     t0, t1 = bound_values(df, bounds, on)
     rows = df.where(F.col(on).isNotNull() & (F.col(on) >= t0))
     if closed == "both":
-        k = F.explode(closed_bucket_indexes(on, t0, width_s)).alias("k")
+        start = F.explode(closed_buckets(on, t0, width_s))
     else:
-        k = half_open_bucket_index(on, t0, width_s).alias("k")
-    labelled = rows.select(*cols, k).select(*cols, (t0 + F.col("k") * width_s).alias("time"))
-    return labelled.where(F.col("time") <= t1)
+        start = half_open_bucket(on, t0, width_s)
+    return rows.select(*cols, start.alias("time")).where(F.col("time") <= t1)
 
 
 def first_bucket(
     df: DataFrame, width_s: int, on: str, t0: Column, closed: str = "both"
 ) -> DataFrame:
-    """Add ``first_time``: the label of the earliest bucket holding ``on``.
-
-    In closed buckets that is ``t0 + W * max(0, ceil((t - t0) / W) - 1)``;
-    in half-open buckets it is the only bucket.
-    """
-    if closed == "both":
-        k = first_closed_bucket(on, t0, width_s)
-    else:
-        k = half_open_bucket_index(on, t0, width_s)
-    return df.withColumn("first_time", t0 + k * width_s)
+    """Add ``first_time``: the label of the earliest bucket holding ``on``."""
+    start = first_closed_bucket if closed == "both" else half_open_bucket
+    return df.withColumn("first_time", start(on, t0, width_s))

@@ -19,7 +19,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.columns import first_closed_bucket, floor_div, is_bounce, is_customer, is_deep, rounded_rate
+from shopflow.functions.columns import (
+    LATEST,
+    first_closed_bucket,
+    half_open_bucket,
+    is_bounce,
+    is_customer,
+    is_deep,
+    rounded_rate,
+    seconds_between,
+)
 from shopflow.operators.buckets import (
     Bounds,
     bounds_frame,
@@ -280,5 +289,33 @@ def returning_interval(visits: DataFrame) -> DataFrame:
     spans = arrivals.where(is_customer("stay_time") & F.col("mac").isNotNull()).groupBy("mac").agg(
         F.min("in_time").alias("first_in_time"), F.max("in_time").alias("last_in_time")
     )
-    again = floor_div(F.col("last_in_time") - t0, DAY) > first_closed_bucket("first_in_time", t0, DAY)
-    return spans.where(again).withColumn("days", (F.col("last_in_time") - F.col("first_in_time")) / F.lit(float(DAY)))
+    again = half_open_bucket("last_in_time", t0, DAY) > first_closed_bucket("first_in_time", t0, DAY)
+    return spans.where(again).withColumn("days", seconds_between("first_in_time", "last_in_time") / F.lit(float(DAY)))
+
+
+def rolling_customers(visits: DataFrame, buckets: int = 7, width_s: int = DAY) -> DataFrame:
+    """Distinct customers of each bucket and the ones before it, ``buckets`` in all: ``time, customers``.
+
+    A counted visit makes its customer active from the first closed bucket that holds
+    it to the last one that looks back on it. Each customer's ranges are merged where they
+    meet, so that it counts once; then only changes of the number are added up over time.
+    A visit is therefore never copied into all the buckets that count it. Buckets without
+    any visit give no row.
+    """
+    v = visits.where(F.col("in_time").isNotNull())
+    t0 = v.agg(F.min("in_time")).scalar()
+    held = half_open_bucket("in_time", t0, width_s)
+    end = F.coalesce(F.try_add(held, F.lit(buckets * width_s)), F.lit(LATEST))  # the first bucket that no longer counts it
+    ranges = v.where(is_customer("stay_time") & F.col("mac").isNotNull())
+    ranges = ranges.select("mac", first_closed_bucket("in_time", t0, width_s).alias("start"), end.alias("end")).distinct()
+    before = Window.partitionBy("mac").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max("end").over(before)
+    # A range adds what lies beyond the ranges before it.
+    added = ranges.select(F.greatest("start", reached).alias("start"), "end").where("start < end")
+    ends = (F.struct(F.col(c).alias("time"), F.lit(n).alias("n")) for c, n in (("start", 1), ("end", -1)))
+    changes = added.select(F.explode(F.array(*ends)).alias("c"))
+    times = assign_buckets(v, width_s, keep=[]).distinct().select("time", F.lit(0).alias("n"), F.lit(True).alias("held"))
+    rows = changes.select("c.time", "c.n", F.lit(None).cast("boolean").alias("held")).union(times)
+    rows = rows.groupBy("time").agg(F.sum("n").alias("n"), F.max("held").alias("held"))
+    running = Window.orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.select("time", F.sum("n").over(running).alias("customers"), "held").where("held").select("time", "customers")

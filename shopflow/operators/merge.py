@@ -1,44 +1,39 @@
 """A visits table kept current as sightings arrive late or in batches.
 
-The store is two Parquet tables under one root on shared storage, both
-partitioned by ``part = pmod(xxhash64(mac), parts)`` and by day:
+The store has two Parquet tables under one root on shared storage:
 
-``sightings/``
-    the distinct sightings received so far;
-``visits/``
-    every visit of every device by the day of its start; each device's open
-    last visit is included and flagged with ``is_last`` (a device seen at only
-    one instant keeps that one open row). A row without a mac marks a day that
-    was written, so a day that loses all its visits is still replaced.
+``sightings/batch=<name>/day=<day>/``
+    the sightings of each batch as they came;
+``visits/<merge>/day=<day>/``
+    visits by the day of their start, sorted by device. A merge writes whole days, but only
+    those that it changes, and the newest finished merge that wrote a day has its current
+    visits. Every device's open last visit is included and flagged with ``is_last`` (a
+    device seen at only one instant keeps that one open row). A row without a mac marks a
+    day that was written, so that a day can lose all its visits.
 
 Merging a batch of new sightings:
 
-1. the devices in the batch are *touched*. For each, a *cut* is taken from its
-   stored visits: the start of the latest visit that begins, after a certain
-   hard break, no later than the batch's earliest sighting of the device. No new
-   sighting can reach back across such a break, so the visits before the cut
-   stay as they are;
-2. the touched devices' sightings from their cut on are read back and extracted
-   again. Per hash partition, days before its earliest cut are skipped;
-3. the batch and the new contents of the affected days are written to a staging
-   folder. Days without a changed visit are neither read nor written;
-4. the staged sightings that are not stored yet are appended, and the staged days
-   replace the stored ones.
-
-The result is complete in the staging folder before the tables change. If a merge
-stops before that, the tables are as they were; if it stops later, the next merge
-first repeats step 4. Either way a repeated merge ends with the tables of an
-unbroken run. One merge runs on a store at a time.
+1. the batch is written;
+2. its devices are *touched*. For each, a *cut* is taken from its stored visits: the start
+   of the latest visit that begins, after a certain hard break, no later than the batch's
+   earliest sighting of the device. No new sighting can reach back across such a break, so
+   the visits before the cut stay as they are;
+3. the touched devices' sightings from their cut on, or from an earlier new one, are
+   extracted again;
+4. the days on which a visit changed are written anew. Other days are not.
+
+Files are only ever added, so readers and an interrupted merge can't meet: until a merge has
+finished, nothing reads its folder, and repeating it gives the same visits. A sighting
+that is stored twice counts once. One merge runs on a store at a time.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.columns import floor_div
@@ -49,54 +44,48 @@ from shopflow.operators.visits import (
     clean_probes,
     visits_with_last,
 )
-from shopflow.session import folder_names, path_exists, remove_own_folder
+from shopflow.session import folder_names, path_exists
 
-PARTS = 64  # hash partitions of a new store; choose more for more devices
 DAY = 86_400
-SIGHTINGS = "mac string, time bigint, part int, day bigint"
-VISITS = "mac string, in_time bigint, out_time bigint, stay_time bigint, is_last boolean, part int, day bigint"
+SIGHTINGS = "mac string, time bigint, batch string, day bigint"
+VISITS = "mac string, in_time bigint, out_time bigint, stay_time bigint, is_last boolean"
 
 
 class VisitStore:
-    """Sightings and visits kept per device under ``root``.
+    """Sightings and visits kept under ``root``."""
 
-    ``parts`` is the number of hash partitions of a new store. It is written with
-    the store; opening an existing one uses the number it was made with.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, parts: int = PARTS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.sightings_path = f"{self.root}/sightings"
-        self.visits_path = f"{self.root}/visits"
-        made = f"{self.root}/settings"
-        if not self._exists(f"{made}/_SUCCESS"):
-            spark.range(1).select(F.lit(parts).alias("parts")).write.mode("overwrite").parquet(made)
-        self.parts = spark.read.schema("parts int").parquet(made).first().parts
-
-    def _exists(self, path: str) -> bool:
-        return path_exists(self.spark, path)
-
-    def _read(self, path: str, schema: str) -> DataFrame:
-        if self._exists(path):
-            return self.spark.read.schema(schema).parquet(path)
-        return self.spark.createDataFrame([], schema)
-
-    def _part(self) -> Column:
-        return F.pmod(F.xxhash64("mac"), F.lit(self.parts)).cast("int").alias("part")
+        self.sightings_path = f"{root.rstrip('/')}/sightings"
+        self.visits_path = f"{root.rstrip('/')}/visits"
 
     def sightings(self) -> DataFrame:
-        return self._read(self.sightings_path, SIGHTINGS)
+        """The distinct sightings received so far: ``mac, time, day``."""
+        if not path_exists(self.spark, self.sightings_path):
+            return self.spark.createDataFrame([], SIGHTINGS).drop("batch")
+        return self.spark.read.schema(SIGHTINGS).parquet(self.sightings_path).select("mac", "time", "day").distinct()
+
+    def current_days(self) -> dict[str, str]:
+        """The folder with the current visits of each day; all others below ``visits`` can be deleted."""
+        found = {}
+        for merge in folder_names(self.spark, self.visits_path):  # oldest first
+            names = folder_names(self.spark, f"{self.visits_path}/{merge}")
+            if "_SUCCESS" in names:
+                found |= {n: f"{self.visits_path}/{merge}/{n}" for n in names if n.startswith("day=")}
+        return found
 
     def all_visits(self) -> DataFrame:
-        return self._read(self.visits_path, VISITS).where(F.col("mac").isNotNull())
+        """All visits with ``is_last``."""
+        paths = list(self.current_days().values())
+        rows = self.spark.read.schema(VISITS).parquet(*paths) if paths else self.spark.createDataFrame([], VISITS)
+        return rows.where(F.col("mac").isNotNull())
 
     def visits(self) -> DataFrame:
         """The closed visits: ``mac, in_time, out_time, stay_time``."""
         return self.all_visits().where(~F.col("is_last")).select(*VISIT_COLUMNS)
 
     def _cuts(self, touched: DataFrame) -> DataFrame:
-        """Per touched device, the time from which it is rebuilt: ``part, mac, cut``.
+        """Per touched device, the time from which it is rebuilt: ``mac, n_lo, cut``.
 
         A stored visit starting at ``s <= n_lo`` (the batch's earliest sighting
         of the device) after a certain hard break (``s`` at least two polls
@@ -106,88 +95,54 @@ class VisitStore:
         one, the device is rebuilt from its first stored sighting, which is
         the start of its first stored row. New devices have a null cut.
         """
-        if not self._exists(self.visits_path):
-            return touched.select("part", "mac", F.lit(None).cast("bigint").alias("cut"))
-        visits = self.all_visits().join(touched, ["part", "mac"])
-        by_device = Window.partitionBy("part", "mac").orderBy("in_time")
+        visits = self.all_visits().join(touched, "mac")
+        by_device = Window.partitionBy("mac").orderBy("in_time")
         prev_out = F.lag("out_time").over(by_device)
         apart = F.coalesce(F.try_subtract("in_time", prev_out), F.lit(2 * POLL_S))  # null: too far for 64 bits
         hard = apart >= 2 * POLL_S - BACKOFF_S
-        marked = visits.select("part", "mac", "in_time", "n_lo", hard.alias("hard"))
-        per_device = marked.groupBy("part", "mac").agg(
+        marked = visits.select("mac", "in_time", "n_lo", hard.alias("hard"))
+        per_device = marked.groupBy("mac").agg(
             F.max(F.when(F.col("hard") & (F.col("in_time") <= F.col("n_lo")), F.col("in_time"))).alias("safe"),
             F.min("in_time").alias("first"),
         )
-        cuts = per_device.select("part", "mac", F.coalesce("safe", "first").alias("cut"))
-        return touched.select("part", "mac").join(cuts, ["part", "mac"], "left")
-
-    def _history(self, cuts: DataFrame) -> DataFrame:
-        """The touched devices' stored sightings from their cut on: ``mac, time``."""
-        first_days = cuts.where("cut is not null").groupBy("part").agg(F.min(floor_div("cut", DAY)).alias("first"))
-        starts: dict[int, list[int]] = {}
-        for row in first_days.collect():  # at most one row per hash partition
-            starts.setdefault(row.first, []).append(row.part)
-        if not starts:
-            return self.spark.createDataFrame([], "mac string, time bigint")
-        days = reduce(Column.__or__, ((F.col("day") >= d) & F.col("part").isin(p) for d, p in starts.items()))
-        stored = self.sightings().where(days).join(cuts, ["part", "mac"])
-        return stored.where(F.col("time") >= F.col("cut")).select("mac", "time")
+        cuts = per_device.select("mac", F.coalesce("safe", "first").alias("cut"))
+        return touched.join(cuts, "mac", "left")
 
     def merge(self, probes: DataFrame) -> None:
         """Fold a batch of sightings ``(mac, time)`` into the store."""
-        self.finish_merge()
-        staging = f"{self.root}/staging/{time.time_ns():020d}-{uuid.uuid4().hex}"
-        batch = clean_probes(probes).select("mac", "time", self._part(), floor_div("time", DAY).alias("day"))
-        _write(batch, f"{staging}/sightings")
-        batch = self.spark.read.schema(SIGHTINGS).parquet(f"{staging}/sightings")
-        cuts = self._cuts(batch.groupBy("part", "mac").agg(F.min("time").alias("n_lo")))
-        cuts = cuts.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            # Every stored device keeps at least one row, its open last visit, even
-            # when seen at one instant, so its first sighting is known to later cuts.
-            history = batch.select("mac", "time").union(self._history(cuts))
-            fresh = visits_with_last(history, keep_single=True).select(
-                *VISIT_COLUMNS, "is_last", self._part(), floor_div("in_time", DAY).alias("day")
-            )
-            fresh.write.parquet(f"{staging}/fresh")
-            fresh = self.spark.read.schema(VISITS).parquet(f"{staging}/fresh")
-            old = self.all_visits().join(cuts.select("part", "mac", "cut", F.lit(True).alias("touched")), ["part", "mac"], "left")
-            gone = F.coalesce(F.col("touched") & (F.col("in_time") >= F.col("cut")), F.lit(False))
-            changed = fresh.select("part", "day").union(old.where(gone).select("part", "day")).distinct()
-            kept = old.where(~gone).select(*VISIT_COLUMNS, "is_last", "part", "day").join(changed, ["part", "day"], "left_semi")
-            marks = changed.selectExpr(
-                "cast(null as string) mac", "cast(null as bigint) in_time", "cast(null as bigint) out_time",
-                "cast(null as bigint) stay_time", "false is_last", "part", "day",
-            )
-            _write(kept.unionByName(fresh).unionByName(marks), f"{staging}/visits")
-        finally:
-            cuts.unpersist()
-        self._publish(staging)
-        remove_own_folder(self.spark, f"{staging}/visits")
-        remove_own_folder(self.spark, staging)
-
-    def finish_merge(self) -> None:
-        """Publish a complete staged result that an interrupted merge left behind."""
-        for name in folder_names(self.spark, f"{self.root}/staging"):
-            staging = f"{self.root}/staging/{name}"
-            if self._exists(f"{staging}/visits/_SUCCESS") and not self._exists(f"{staging}/published/_SUCCESS"):
-                self._publish(staging)
-
-    def _publish(self, staging: str) -> None:
-        """Bring both tables to the staged state; repeating it changes nothing."""
-        batch = self.spark.read.schema(SIGHTINGS).parquet(f"{staging}/sightings")
-        _write(batch.join(self.sightings(), ["part", "day", "mac", "time"], "left_anti").select(*batch.columns), self.sightings_path, "append")
-        _write(self.spark.read.schema(VISITS).parquet(f"{staging}/visits"), self.visits_path, "overwrite")
-        self.spark.range(1).write.mode("overwrite").parquet(f"{staging}/published")
-
-
-def _write(rows: DataFrame, path: str, mode: str = "error") -> None:
-    """Write rows partitioned by ``part`` and ``day``, replacing only partitions that occur.
-
-    Rows are dealt out by partition, and large partitions over several tasks.
+        name = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+        batch = clean_probes(probes).select("mac", "time", floor_div("time", DAY).alias("day"))
+        path = f"{self.sightings_path}/batch={name}"
+        _write_days(batch, path, "time")
+        batch = self.spark.read.schema("mac string, time bigint, day bigint").parquet(path)
+        cuts = self._cuts(batch.groupBy("mac").agg(F.min("time").alias("n_lo"))).persist(StorageLevel.MEMORY_AND_DISK)
+        earliest = cuts.agg(F.min(F.least("cut", "n_lo"))).first()[0]
+        if earliest is None:
+            return
+        stored = self.sightings().where(F.col("day") >= earliest // DAY).join(cuts, "mac")
+        stored = stored.where(F.col("cut").isNull() | (F.col("time") >= F.least("cut", "n_lo"))).select("mac", "time")
+        # Every stored device keeps at least one row, its open last visit, even
+        # when seen at one instant, so its first sighting is known to later cuts.
+        day = floor_div("in_time", DAY).alias("day")
+        fresh = visits_with_last(stored, keep_single=True).select(*VISIT_COLUMNS, "is_last", day)
+        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+        old = self.all_visits().withColumn("day", day).join(cuts.select("mac", "cut"), "mac", "left")
+        gone = F.coalesce(F.col("in_time") >= F.col("cut"), F.lit(False))
+        changed = fresh.select("day").union(old.where(gone).select("day")).distinct()
+        kept = old.where(~gone).select(*fresh.columns).join(changed, "day", "left_semi")
+        marks = changed.select(*(F.lit(None).cast(t).alias(c) for c, t in fresh.dtypes if c != "day"), "day")
+        _write_days(kept.unionByName(fresh).unionByName(marks), f"{self.visits_path}/{name}", "in_time")
+        fresh.unpersist()
+        cuts.unpersist()
+
+
+def _write_days(rows: DataFrame, path: str, order: str) -> None:
+    """Write rows by day, sorted by device so that readers of a few devices can skip the rest of a file.
+
+    Small days get one file each, large ones several.
     """
-    rows = rows.hint("rebalance", F.col("part"), F.col("day"))
-    rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("part", "day").parquet(path)
+    rows = rows.hint("rebalance", F.col("day")).sortWithinPartitions("day", "mac", order)
+    rows.write.partitionBy("day").parquet(path)
 
 
 def visits_late_merge(store: VisitStore, first: DataFrame, second: DataFrame) -> DataFrame:

@@ -11,7 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.columns import floor_div, int_div, is_bounce, rounded_rate
+from shopflow.functions.columns import (
+    floor_div,
+    floor_to,
+    half_open_bucket,
+    int_div,
+    is_bounce,
+    is_customer,
+    is_deep,
+    rounded_rate,
+    seconds_between,
+)
 from shopflow.operators.buckets import (
     Bounds,
     assign_buckets,
@@ -25,6 +35,7 @@ FIVE_MINUTES = 300
 HOUR = 3600
 WEEK_HOURS = 168
 MONDAY = 72  # hours from a Monday to 1970-01-01
+THURSDAY = 3  # weekday of 1970-01-01, from 0 for Monday
 DAY = 86_400
 BOUNCE_S = 180
 
@@ -159,6 +170,34 @@ def entry_rate(
     return entry_rate_from(arrivals(visits, width_s, bounds, closed), footfall)
 
 
+def last_known(times: DataFrame, series: DataFrame, split_s: int = DAY) -> DataFrame:
+    """Add to each row of ``times`` the latest row of ``series`` up to its ``time``, as the struct ``known``.
+
+    Both have a ``time``; that of ``series`` is unique. The two are merged in one sorted
+    pass per day, and a day without a value yet takes the last one of the days before, so
+    that no task holds more than a day. ``known`` is null before the first value.
+    """
+    value = F.struct("time", *(c for c in series.columns if c != "time"))
+    wanted = F.struct(*times.columns)
+    rows = times.select("time", wanted.alias("row")).unionByName(series.select("time", value.alias("known")), allowMissingColumns=True)
+    rows = rows.withColumn("day", floor_div("time", split_s))
+    so_far = Window.partitionBy("day").orderBy("time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = rows.select("day", "row", F.max("known").over(so_far).alias("known")).where("row is not null")
+    days_before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy("day").agg(F.max("known").alias("last")).select("day", F.max("last").over(days_before).alias("before"))
+    return merged.join(days, "day").select("row.*", F.coalesce("known", "before").alias("known"))
+
+
+def entry_rate_last_known(visits: DataFrame, footfall: DataFrame, width_s: int = MINUTE) -> DataFrame:
+    """Arrivals per bucket over the passers-by last counted at or before its start: ``time, num, count_time, in_rate``.
+
+    Every bucket gets a rate, however the counter's times lie. The rate is null
+    before the first count and where the count is 0.
+    """
+    found = last_known(arrivals(visits, width_s), footfall_dedup(footfall).withColumnRenamed("num", "passers"))
+    return found.select("time", "num", F.col("known.time").alias("count_time"), rounded_rate("num", "known.passers").alias("in_rate"))
+
+
 def entry_rate_estimated(visits: DataFrame, width_s: int = MINUTE) -> DataFrame:
     """Entry rate against footfall estimated from the arrivals themselves."""
     passers = F.col("num") * repeatable_factor("time")
@@ -215,6 +254,51 @@ def stay_distribution(
     return rows.groupBy("time", "stay_time").agg(F.count(F.lit(1)).alias("visits"))
 
 
+def stay_percentiles(visits: DataFrame, width_s: int = DAY, k: int = 800) -> DataFrame:
+    """Median and 90th-percentile stay per closed bucket: ``time, stays, median_stay, p90_stay``.
+
+    Each task sketches its stays per bucket (KLL) and only sketches are shuffled and
+    merged. With ``k=800`` the share of stays below the result misses the wanted one by
+    about 0.004. ``stays`` counts those that aren't null; without any, both are null.
+    """
+    rows = assign_buckets(visits, width_s, keep=["stay_time"]).groupBy("time")
+    found = rows.agg(F.count("stay_time").alias("stays"), F.kll_sketch_agg_bigint("stay_time", k).alias("sketch"))
+    sketch = F.when(F.col("stays") > 0, F.col("sketch"))
+    ranks = {"median_stay": 0.5, "p90_stay": 0.9}
+    return found.select("time", "stays", *(F.kll_sketch_get_quantile_bigint(sketch, F.lit(q)).alias(n) for n, q in ranks.items()))
+
+
+def visit_totals(visits: DataFrame) -> DataFrame:
+    """Key figures in total and by UTC day, weekday (1 for Monday) and hour of the day, from one scan.
+
+    Returns ``level`` (total, day, weekday or hour), ``value``, ``visits``, ``jump_num``,
+    ``deep_num``, ``customers`` (distinct devices with a stay above 0) and
+    ``avg_stay_time``. Visits are first counted per hour and device, so that the four
+    levels are computed from fewer rows.
+    """
+    hour = floor_to("in_time", HOUR).alias("at")
+    stay = F.col("stay_time")
+    small = visits.where("in_time is not null").groupBy(hour, F.when(is_customer(), F.col("mac")).alias("customer")).agg(
+        F.count("*").alias("visits"),
+        F.count_if(is_bounce()).alias("jump_num"),
+        F.count_if(is_deep()).alias("deep_num"),
+        F.sum(stay.cast("decimal(20,0)")).alias("stay"),
+        F.count(stay).alias("stays"),
+    )
+    day, weekday = floor_to("at", DAY), F.pmod(floor_div("at", DAY) + THURSDAY, F.lit(7)) + 1
+    rows = small.select("*", day.alias("day"), weekday.alias("weekday"), F.pmod(floor_div("at", HOUR), F.lit(24)).alias("hour"))
+    levels = ["day", "weekday", "hour"]
+    counts = [F.sum(c).cast("long").alias(c) for c in ("visits", "jump_num", "deep_num")]
+    mean = F.try_divide(F.sum("stay").cast("double"), F.sum("stays"))
+    found = rows.groupingSets([[], *([F.col(c)] for c in levels)], *levels).agg(
+        *(F.grouping(c).alias(f"no_{c}") for c in levels), *counts, F.count_distinct("customer").alias("customers"), mean.alias("avg_stay_time")
+    )
+    level = F.coalesce(*(F.when(F.col(f"no_{c}") == 0, c) for c in levels), F.lit("total"))
+    value = F.coalesce(*(F.when(F.col(f"no_{c}") == 0, F.col(c)) for c in levels), F.lit(0))
+    found = found.select(level.alias("level"), value.cast("long").alias("value"), "visits", "jump_num", "deep_num", "customers", "avg_stay_time")
+    return found.where("visits > 0")
+
+
 def busiest_buckets(
     visits: DataFrame, k: int = 3, width_s: int = FIVE_MINUTES, day_s: int = DAY
 ) -> DataFrame:
@@ -229,7 +313,7 @@ def busiest_buckets(
     b = time_bounds(v)
     counts = arrivals(v, width_s, b)
     t0 = b.select("t0").scalar()
-    day = t0 + floor_div(F.col("time") - t0, day_s) * day_s
+    day = half_open_bucket("time", t0, day_s)
     per_day = Window.partitionBy("day").orderBy(F.desc("num"), "time")
     ranked = counts.select(day.alias("day"), "time", "num").select(
         "*", F.row_number().over(per_day).cast("bigint").alias("rank")
@@ -257,17 +341,17 @@ def footfall_outages(footfall: DataFrame, min_gap_s: int = 120, split_s: int = D
         F.lead("time").over(by_day).isNull().alias("day_last"),
     )
     edges = marked.where(
-        F.col("day_prev").isNull() | F.col("day_last") | (F.col("time") - F.col("day_prev") > min_gap_s)
+        F.col("day_prev").isNull() | F.col("day_last") | (seconds_between("day_prev", "time") > min_gap_s)
     )
     over_days = Window.orderBy("time")
     linked = edges.select(
         "time", F.coalesce(F.col("day_prev"), F.lag("time").over(over_days)).alias("prev")
     )
-    gaps = linked.where(F.col("time") - F.col("prev") > min_gap_s)
+    gaps = linked.where(seconds_between("prev", "time") > min_gap_s)
     return gaps.select(
         F.col("prev").alias("start"),
         F.col("time").alias("end"),
-        (floor_div(F.col("time") - F.col("prev"), MINUTE) - 1).alias("missing_minutes"),
+        (floor_div(seconds_between("prev", "time"), MINUTE) - 1).alias("missing_minutes"),
     )
 
 

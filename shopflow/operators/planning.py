@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.columns import floor_div, int_div, is_bounce, is_customer, is_deep, rounded_rate
+from shopflow.functions.columns import (
+    buckets_apart,
+    floor_div,
+    floor_to,
+    half_open_bucket,
+    int_div,
+    is_bounce,
+    is_customer,
+    is_deep,
+    rounded_rate,
+)
 
 HOUR, DAY, WEEK = 3600, 86_400, 604_800
 
@@ -18,11 +28,11 @@ def conversion_funnel(visits: DataFrame, footfall: DataFrame) -> DataFrame:
     Visits are counted per minute before the join, so it joins minutes with minutes.
     """
     measured = footfall.where("time % 60 = 0 and num is not null").groupBy("time").agg(F.max("num").alias("passers"))
-    minutes = visits.groupBy((floor_div("in_time", 60) * 60).alias("time")).agg(
+    minutes = visits.groupBy(floor_to("in_time", 60).alias("time")).agg(
         F.count("*").alias("visits"), F.count_if(~is_bounce()).alias("stayed"), F.count_if(is_deep()).alias("deep")
     )
     sums = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("passers", "visits", "stayed", "deep")]
-    days = measured.join(minutes, "time", "left").groupBy((floor_div("time", DAY) * DAY).alias("time")).agg(*sums)
+    days = measured.join(minutes, "time", "left").groupBy(floor_to("time", DAY).alias("time")).agg(*sums)
     return days.withColumn("in_rate", F.try_divide(F.col("visits").cast("double"), F.col("passers")))
 
 
@@ -65,36 +75,51 @@ def customer_retention(visits: DataFrame) -> DataFrame:
     Weeks start at the earliest arrival of all rows. ``rate`` is the share of the cohort.
     """
     start = visits.select(F.min("in_time")).scalar()
-    week = int_div(F.col("in_time") - start, WEEK)
+    week = half_open_bucket("in_time", start, WEEK)
     seen = visits.where(F.col("in_time").isNotNull() & is_customer()).select("mac", week.alias("week")).distinct()
-    first = F.min("week").over(Window.partitionBy("mac"))
-    counts = seen.select(first.alias("first"), (F.col("week") - first).alias("weeks_later")).groupBy("first", "weeks_later")
-    size = F.max(F.when(F.col("weeks_later") == 0, F.col("customers"))).over(Window.partitionBy("first"))
-    return counts.agg(F.count("*").alias("customers")).select(
-        (F.col("first") * WEEK + start).alias("cohort"), "weeks_later", "customers", rounded_rate("customers", size).alias("rate")
-    )
+    seen = seen.select("week", F.min("week").over(Window.partitionBy("mac")).alias("cohort"))
+    counts = seen.groupBy("cohort", buckets_apart("cohort", "week", WEEK).alias("weeks_later")).agg(F.count("*").alias("customers"))
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("customers"))).over(Window.partitionBy("cohort"))
+    return counts.select("cohort", "weeks_later", "customers", rounded_rate("customers", size).alias("rate"))
 
 
 def arrivals_per_hour(visits: DataFrame) -> DataFrame:
     """Visits by the UTC clock hour in which they start; hours without any are left out."""
-    hour = (floor_div("in_time", HOUR) * HOUR).alias("time")
+    hour = floor_to("in_time", HOUR).alias("time")
     return visits.where("in_time is not null").groupBy(hour).agg(F.count("*").alias("num"))
 
 
-def arrivals_forecast(hours: DataFrame, start: int) -> DataFrame:
-    """Arrivals expected in each of the 168 hours from ``start``, learned from the hours before it.
-
-    ``hours`` is the result of :func:`arrivals_per_hour`. The forecast is the
-    median of the counts at the same hour of all earlier weeks, which one
-    unusual week can't move far. Returns no rows when nothing comes before ``start``.
-    """
-    known = hours.where(F.col("time") < start)
+def _typical_week(known: DataFrame, start: int) -> DataFrame:
+    """For each of the 168 hours from ``start``, the median of the counts at the same hour of all earlier weeks."""
+    known = known.where(F.col("time") < start)
     same = known.groupBy((F.pmod(F.col("time") - start, F.lit(WEEK)) + start).alias("time"))
     same = same.agg(F.array_sort(F.collect_list("num")).alias("nums"))
-    week = hours.sparkSession.range(start, start + WEEK, HOUR).withColumnRenamed("id", "time")
+    week = known.sparkSession.range(start, start + WEEK, HOUR).withColumnRenamed("id", "time")
     earliest = known.select(F.min("time")).scalar()
     week = week.withColumn("weeks", int_div(F.col("time") - earliest, WEEK)).where("weeks is not null")
     # Weeks without arrivals in the hour are not among its counts: they stand before them, as zeros.
     middle = "coalesce(get(nums, int({} - (weeks - size(nums)))), 0)"
     both = F.expr(f"({middle.format('(weeks - 1) div 2')} + {middle.format('weeks div 2')}) / 2")
-    return week.join(same, "time", "left").select("time", F.coalesce(F.when(F.col("weeks") > 0, both), F.lit(0.0)).alias("forecast"))
+    return week.join(same, "time", "left").select("time", F.coalesce(F.when(F.col("weeks") > 0, both), F.lit(0.0)).alias("typical"))
+
+
+def _with_week_before(week: DataFrame, hours: DataFrame) -> DataFrame:
+    """Add ``before``, the count one week earlier."""
+    before = hours.select((F.col("time") + WEEK).alias("time"), F.col("num").cast("double").alias("before"))
+    return week.join(before, "time", "left").withColumn("before", F.coalesce("before", F.lit(0.0)))
+
+
+def arrivals_forecast(hours: DataFrame, start: int) -> DataFrame:
+    """Arrivals expected in each of the 168 hours from ``start``, learned from the hours before it.
+
+    ``hours`` is the result of :func:`arrivals_per_hour`. The forecast is the count one
+    week earlier, or the median of all earlier weeks at that hour if this would have
+    been clearly better (by a sixth) in the last week before ``start``. Returns no rows
+    when nothing comes before ``start``.
+    """
+    known = hours.where(F.col("time") < start)
+    test = _with_week_before(_typical_week(known, start - WEEK), known).join(known, "time", "left")
+    errors = [F.sum(F.abs(F.col(c) - F.coalesce("num", F.lit(0)))) for c in ("typical", "before")]
+    better = test.select((errors[0] * 6 < errors[1] * 5).alias("better")).scalar()
+    week = _with_week_before(_typical_week(known, start), known)
+    return week.select("time", F.when(better, F.col("typical")).otherwise(F.col("before")).alias("forecast"))

@@ -24,8 +24,7 @@ Run from the command line::
 ``--format`` picks ``parquet`` (default) or ``json`` inputs; paths may be
 files, folders or globs on any Hadoop file system. A ``json`` log holds one
 sighting a line, ``{"mac": .., "time": ..}``. ``--footfall-format`` is for a
-footfall table in another format than the visits, and ``--parts`` sets the
-number of device partitions of a new store. ``merge`` folds a batch
+footfall table in another format than the visits. ``merge`` folds a batch
 of sightings into the visit store at ``--out`` (its ``visits/`` table is
 kept current); the stream commands do the same for files arriving
 in a folder, keeping their checkpoint under the store, and either drain the
@@ -42,6 +41,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.buckets import time_bounds
+from shopflow.operators.campaigns import campaign_report
+from shopflow.operators.changes import arrivals_per_day, level_changes
+from shopflow.operators.cleaning import pseudonymised, visit_corrections
 from shopflow.operators.customers import daily_summary
 from shopflow.operators.metrics import (
     arrivals,
@@ -49,7 +51,9 @@ from shopflow.operators.metrics import (
     departures,
     entry_rate,
     entry_rate_from,
+    entry_rate_last_known,
     estimate_footfall,
+    visit_totals,
 )
 from shopflow.operators.planning import (
     HOUR,
@@ -129,6 +133,53 @@ def entry_rate_job(
     return write_report(report, _out(out_dir, "entry_rate"), ("in_rate",))
 
 
+def entry_rate_last_known_job(
+    spark: SparkSession,
+    visits_path: str,
+    footfall_path: str,
+    out_dir: str,
+    fmt: str = "parquet",
+    footfall_fmt: str | None = None,
+) -> DataFrame:
+    """Arrivals per minute and their share of the passers-by last counted."""
+    footfall = read_footfall(spark, footfall_path, footfall_fmt or fmt)
+    report = entry_rate_last_known(read_visits(spark, visits_path, fmt), footfall)
+    return write_report(report, _out(out_dir, "entry_rate_last_known"), ("in_rate",))
+
+
+def visit_totals_job(spark: SparkSession, visits_path: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Key figures in total and by day, weekday and hour of the day."""
+    report = visit_totals(read_visits(spark, visits_path, fmt))
+    return write_report(report, _out(out_dir, "visit_totals"), order_by=("level", "value"))
+
+
+def campaign_report_job(
+    spark: SparkSession, visits_path: str, campaigns: DataFrame, out_dir: str, fmt: str = "parquet"
+) -> DataFrame:
+    """Visits, customers and time in the shop during each of the given campaigns."""
+    report = campaign_report(read_visits(spark, visits_path, fmt), campaigns)
+    return write_report(report, _out(out_dir, "campaigns"), order_by=("campaign",))
+
+
+def visit_corrections_job(spark: SparkSession, before: DataFrame, after: DataFrame, out_dir: str) -> DataFrame:
+    """From the sightings known earlier and those known now, the visits that were added, removed or changed."""
+    report = visit_corrections(extract_visits(before), extract_visits(after))
+    return write_report(report, _out(out_dir, "visit_corrections"), order_by=())
+
+
+def visits_pseudonymised_job(
+    spark: SparkSession, visits_path: str, key: str, out_dir: str, fmt: str = "parquet"
+) -> DataFrame:
+    """Visits with a pseudonym, made with a secret key, in place of each address."""
+    report = pseudonymised(read_visits(spark, visits_path, fmt), key)
+    return write_report(report, _out(out_dir, "visits_pseudonymised"), order_by=())
+
+
+def arrivals_change_job(spark: SparkSession, visits: DataFrame, out_dir: str) -> DataFrame:
+    """The runs of days on which the level of arrivals stayed the same."""
+    return write_report(level_changes(arrivals_per_day(visits)), _out(out_dir, "arrivals_change"))
+
+
 def bounce_rate_job(
     spark: SparkSession, visits_path: str, out_dir: str, fmt: str = "parquet"
 ) -> DataFrame:
@@ -243,7 +294,6 @@ def parser() -> argparse.ArgumentParser:
     cli.add_argument("--out", required=True)
     cli.add_argument("--format", default="parquet", choices=["parquet", "json"])
     cli.add_argument("--footfall-format", choices=["parquet", "json"])
-    cli.add_argument("--parts", type=int, default=64)
     return cli
 
 
@@ -289,7 +339,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         from shopflow.sources.tables import read_probes
         from shopflow.streaming.visits import stream_log_into, stream_probes_into
 
-        store = VisitStore(spark, f"{args.out.rstrip('/')}/store", args.parts)
+        store = VisitStore(spark, f"{args.out.rstrip('/')}/store")
         checkpoint = f"{args.out.rstrip('/')}/checkpoint"
         if args.job == "merge":
             store.merge(read_probes(spark, args.probes, args.format))

@@ -10,6 +10,7 @@ that are jobs also write their output under the session's work folder
 from __future__ import annotations
 
 import hashlib
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -362,6 +363,23 @@ def arrivals_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.arrivals_forecast_job(spark, table_path(folder, "visits"), _job_out(spark, "forecast", folder))
 
 
+def entry_rate_last_known_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrivals per minute over the passers-by last counted, written as JSON Lines."""
+    out = _job_out(spark, "entry_rate_last_known", folder)
+    return jobs.entry_rate_last_known_job(spark, table_path(folder, "visits"), table_path(folder, "footfall"), out)
+
+
+def visit_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Key figures in total and by day, weekday and hour, written as JSON Lines."""
+    return jobs.visit_totals_job(spark, table_path(folder, "visits"), _job_out(spark, "visit_totals", folder))
+
+
+def visits_pseudonymised_job(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Visits without addresses, written as JSON Lines. Without a ``key``, a new one is drawn and forgotten."""
+    out = _job_out(spark, "visits_pseudonymised", folder)
+    return jobs.visits_pseudonymised_job(spark, table_path(folder, "visits"), key or secrets.token_hex(32), out)
+
+
 # Further reports -------------------------------------------------------
 
 
@@ -398,3 +416,13 @@ def staff_devices(spark: SparkSession, folder: str) -> DataFrame:
 def device_spellings(spark: SparkSession, folder: str) -> DataFrame:
     """Addresses reported under several spellings."""
     return devices.device_spellings(_probes(spark, folder))
+
+
+def weekly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customers of the last seven days, for each day."""
+    return customers.rolling_customers(_visits(spark, folder))
+
+
+def stay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 90th-percentile stay per day."""
+    return metrics.stay_percentiles(_visits(spark, folder))

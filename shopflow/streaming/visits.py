@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopflow.operators.merge import PARTS, VisitStore, visits_late_merge
+from shopflow.operators.merge import VisitStore, visits_late_merge
 from shopflow.session import work_path
 from shopflow.sources.probe_log import with_parsed_line
 from shopflow.sources.tables import PROBE_LOG_SCHEMA, PROBES_SCHEMA, load, stream_path
@@ -27,11 +27,6 @@ FILES = 1000  # files that one micro-batch takes in at most
 LATE_MERGE_CUT = 1742169600  # 2025-03-17 00:00:00 UTC
 
 
-def _new_store(spark: SparkSession, root: str) -> VisitStore:
-    """A store for one run, with as many hash partitions as the session's shuffles."""
-    return VisitStore(spark, root, parts=int(spark.conf.get("spark.sql.shuffle.partitions", str(PARTS))))
-
-
 def _run(writer, every: str | None) -> StreamingQuery | None:
     """Drain the available input and stop (``every=None``), or keep running
     with a micro-batch every ``every`` (such as ``"1 minute"``) and return the
@@ -101,7 +96,7 @@ def stream_log_into(
 def visit_extraction_stream_report(spark: SparkSession, folder: str) -> DataFrame:
     """Visits kept current from the sightings table read as a stream."""
     root = work_path(spark, "streams", "visit_extraction", _run_id())
-    store = _new_store(spark, f"{root}/store")
+    store = VisitStore(spark, f"{root}/store")
     stream_probes_into(spark, stream_path(folder, "probes"), store, f"{root}/checkpoint")
     return store.visits()
 
@@ -109,7 +104,7 @@ def visit_extraction_stream_report(spark: SparkSession, folder: str) -> DataFram
 def probe_log_stream_extraction_report(spark: SparkSession, folder: str) -> DataFrame:
     """Visits kept current from the raw log read as a stream, bad lines set aside."""
     root = work_path(spark, "streams", "probe_log_extraction", _run_id())
-    store = _new_store(spark, f"{root}/store")
+    store = VisitStore(spark, f"{root}/store")
     stream_log_into(
         spark, stream_path(folder, "probe_log"), store, f"{root}/rejected", f"{root}/checkpoint"
     )
@@ -122,7 +117,7 @@ def visits_late_merge_report(spark: SparkSession, folder: str) -> DataFrame:
     first = probes.where(F.col("time") < LATE_MERGE_CUT)
     second = probes.where(~(F.col("time") < LATE_MERGE_CUT) | F.col("time").isNull())
     root = work_path(spark, "merges", "visits_late_merge", _run_id())
-    return visits_late_merge(_new_store(spark, root), first, second)
+    return visits_late_merge(VisitStore(spark, root), first, second)
 
 
 def _run_id() -> str:

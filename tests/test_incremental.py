@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 import random
 
+import pytest
 from brute import visits_by_walk
 from conftest import rows
 
-from shopflow.operators import customers, metrics
+from shopflow.operators import customers, merge, metrics
 from shopflow.operators.merge import VisitStore
 from shopflow.plans import jobs
+from shopflow.streaming import intake
 from shopflow.streaming import metrics as smetrics
 from shopflow.streaming import visits as svisits
 
@@ -41,7 +43,7 @@ def _late_split(pairs, seed):
 def test_store_merge_equals_batch_extraction(spark, scratch):
     pairs = _sightings(1)
     first, late = _late_split(pairs, 2)
-    store = VisitStore(spark, str(scratch / "store"), parts=4)
+    store = VisitStore(spark, str(scratch / "store"))
     store.merge(spark.createDataFrame(first, PROBES))
     assert rows(store.visits()) == visits_by_walk(first)
     store.merge(spark.createDataFrame(late, PROBES))
@@ -55,7 +57,7 @@ def test_store_merge_equals_batch_extraction(spark, scratch):
 
 
 def test_store_rewrites_only_touched_devices(spark, scratch):
-    store = VisitStore(spark, str(scratch / "store"), parts=4)
+    store = VisitStore(spark, str(scratch / "store"))
     store.merge(spark.createDataFrame([("a", 0), ("a", 1000), ("b", 0), ("b", 1000)], PROBES))
     before_b = rows(store.visits().where("mac = 'b'"))
     # a late sighting fills a's gap and merges its two visits into one open visit
@@ -64,6 +66,30 @@ def test_store_rewrites_only_touched_devices(spark, scratch):
     assert rows(store.visits().where("mac = 'b'")) == before_b == [("b", 0, 60, 60)]
 
 
+def test_interrupted_merges_are_completed_by_the_next(spark, scratch, monkeypatch):
+    pairs = _sightings(11, n=600)
+    first, late = _late_split(pairs, 12)
+    store = VisitStore(spark, str(scratch / "store"))
+    store.merge(spark.createDataFrame(first, PROBES))
+    write = merge._write_days
+
+    def stop_before_visits(rows, path, order):
+        if "/visits/" in path:  # some days written, but not finished
+            write(rows.where("day % 2 = 0"), path, order)
+            (path_ := scratch / "store" / "visits" / path.rsplit("/", 1)[1] / "_SUCCESS").unlink()
+            raise RuntimeError(f"stopped for the test: {path_}")
+        write(rows, path, order)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(merge, "_write_days", stop_before_visits)
+        with pytest.raises(RuntimeError, match="stopped for the test"):
+            store.merge(spark.createDataFrame(late, PROBES))
+    assert rows(store.visits()) == visits_by_walk(first)
+    store.merge(spark.createDataFrame(late, PROBES))
+    assert rows(store.visits()) == visits_by_walk(pairs)
+    assert store.sightings().count() == len(set(pairs))
+
+
 def _write_parts(spark, path, parts, schema):
     for i, part in enumerate(parts):
         spark.createDataFrame(part, schema).coalesce(1).write.mode("overwrite").parquet(f"{path}/delivery={i}")
@@ -73,7 +99,7 @@ def test_sightings_stream_survives_restart(spark, scratch):
     pairs = _sightings(3)
     first, late = _late_split(pairs, 4)
     src, root = scratch / "src", scratch / "run"
-    store = VisitStore(spark, str(root / "store"), parts=4)
+    store = VisitStore(spark, str(root / "store"))
     _write_parts(spark, src, [first], PROBES)
     svisits.stream_probes_into(spark, f"{src}/delivery=*", store, str(root / "checkpoint"))
     assert rows(store.visits()) == visits_by_walk(first)
@@ -92,13 +118,44 @@ def test_log_stream_sets_bad_lines_aside(spark, scratch):
     lines += [(10_000, '{"mac":"d1","time":1.5}'), (10_001, "")]
     src, root = scratch / "src", scratch / "run"
     _write_parts(spark, src, [lines[:200], lines[200:]], "line_id bigint, line string")
-    store = VisitStore(spark, str(root / "store"), parts=4)
+    store = VisitStore(spark, str(root / "store"))
     svisits.stream_log_into(spark, f"{src}/delivery=*", store, str(root / "rejected"), str(root / "checkpoint"))
     assert rows(store.visits()) == visits_by_walk(pairs)
     rejected = {r.line_id for r in spark.read.parquet(str(root / "rejected")).collect()}
     assert rejected == {10_000, 10_001}
 
 
+def test_text_logs_are_accounted_for_across_restarts(spark, scratch, monkeypatch):
+    # log lines made up for the test
+    good = [json.dumps({"mac": f"d{i % 3}", "time": 1_000_000 + 400 * i}) for i in range(60)]
+    logs = {"a": ["", *good[:20], "no json", good[0]], "b": good[20:40], "c": [*good[40:], " "], "d": ["{}"]}
+    (scratch / "logs").mkdir()
+    store, root = VisitStore(spark, str(scratch / "store")), str(scratch / "intake")
+
+    def arrive(*names):
+        for name in names:
+            (scratch / "logs" / name).write_text("".join(f"{line}\n" for line in logs[name]))
+
+    def take_in():
+        intake.stream_text_logs(spark, str(scratch / "logs"), root, store, files_per_batch=1)
+
+    arrive("a", "b")
+    take_in()
+    arrive("c", "d")
+    with monkeypatch.context() as patch:  # stops after the lines of a log are written, before its visits are
+        patch.setattr(store, "merge", lambda _: 1 / 0)
+        with pytest.raises(Exception, match="division by zero"):
+            take_in()
+    take_in()
+    take_in()
+    got = {r.log.rsplit("/", 1)[1]: tuple(r)[1:] for r in intake.log_account(spark, root).collect()}
+    assert {n: r[:4] for n, r in got.items()} == {"a": (23, 21, 2, 3), "b": (20, 20, 0, 3), "c": (21, 20, 1, 3), "d": (1, 0, 1, 0)}
+    assert got["b"][4:] == (1_008_000, 1_015_600) and got["d"][4:] == (None, None)
+    assert {r.line for r in intake.rejected_lines(spark, root).collect()} == {"", "no json", " ", "{}"}
+    sightings = [json.loads(line) for line in good]
+    assert rows(store.visits()) == visits_by_walk([(s["mac"], s["time"]) for s in sightings])
+
+
 def _visit_rows(seed, n=800):
     rng = random.Random(seed)
     out = []
@@ -182,7 +239,7 @@ def test_store_merges_in_time_order_with_late_rows(spark, scratch):
         if k < 3 and rng.random() < 0.03:
             k = 3  # and a few much later
         batches[k].append((mac, t))
-    store = VisitStore(spark, str(scratch / "store"), parts=3)
+    store = VisitStore(spark, str(scratch / "store"))
     seen = []
     for b in batches:
         seen += b
@@ -211,7 +268,7 @@ def test_store_sightings_prune_by_day(spark, scratch):
     from pyspark.sql import functions as F
 
     pairs = [(f"d{i % 5}", 86_400 * day + 60 * i) for day in range(6) for i in range(20)]
-    store = VisitStore(spark, str(scratch / "store"), parts=2)
+    store = VisitStore(spark, str(scratch / "store"))
     store.merge(spark.createDataFrame(pairs, PROBES))
     recent = store.sightings().where(F.col("day") >= 4)
     plan = recent._jdf.queryExecution().executedPlan().toString()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import pytest
 from conftest import rows
 
 from shopflow.operators import planning
@@ -65,8 +66,9 @@ def test_forecast_is_the_median_of_earlier_weeks(spark):
     assert rows(planning.arrivals_forecast(hours, 0)) == []
 
 
-def test_forecast_errs_less_than_the_week_before(spark, data_dir):
-    folder = str(data_dir / "sf0.01")
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_forecast_errs_less_than_the_week_before(spark, data_dir, size):
+    folder = str(data_dir / size)
     got = rows(reports.arrivals_forecast_job(spark, folder))
     before = dict(rows(planning.arrivals_per_hour(spark.read.parquet(f"{folder}/visits.parquet"))))
     assert len(got) == 168

@@ -32,6 +32,13 @@ LINES = [
     (24, '{"MAC":"a","time":1}', None),
     (25, '{"mac":"a","time":1e3}', None),
     (26, '"just text"', None),
+    (27, '{"mac":"a","time":1,"rssi":1,"rssi":2}', ("a", 1)),
+    (28, '{"mac":"é\\n","time":"-7","sensor":{"id":1,"id":2}}', ("é\n", -7)),
+    (29, '{"mac":"a","mac":"a","time":1}', None),
+    (30, '{"mac":"a","time":1,"ti\\u006de":1}', None),
+    (31, '{"mac":5,"time":1,"rssi":1,"rssi":2}', None),
+    (32, '{"mac":"a","time":1,"rssi":1,"rssi":2},{"rssi":3}', None),
+    (33, '{"mac":"a","time":1,"rssi":1,"rssi":2} more', None),
 ]
 
 
