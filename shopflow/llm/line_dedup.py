@@ -35,7 +35,7 @@ def line_key(line: str, least: int = 10) -> bytes | None:
 
 
 class PerfectHash:
-    """Numbers n distinct 64-bit keys 0 to n-1.
+    """Numbers n distinct 128-bit keys, given as two halves, 0 to n-1.
 
     Each level is a bit table. A key that is alone at its place there takes that
     place; the others move on to the next level. A key's number is the count of
@@ -49,24 +49,24 @@ class PerfectHash:
 
     @staticmethod
     def _places(keys: np.ndarray, level: int, size: int) -> np.ndarray:
-        return (mix(keys + np.uint64(level)) % np.uint64(size)).astype(np.int64)
+        return (mix(mix(keys[0] + np.uint64(level)) + keys[1]) % np.uint64(size)).astype(np.int64)
 
     @classmethod
     def build(cls, keys: np.ndarray) -> PerfectHash:
         tables: list[np.ndarray] = []
-        while len(keys):
-            places = cls._places(keys, len(tables), 2 * len(keys))
-            alone = np.bincount(places, minlength=2 * len(keys)) == 1
+        while size := 2 * keys.shape[1]:
+            places = cls._places(keys, len(tables), size)
+            alone = np.bincount(places, minlength=size) == 1
             tables.append(alone)
-            keys = keys[~alone[places]]
+            keys = keys[:, ~alone[places]]
         return cls(tables)
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
         """Numbers of ``keys``; a key that was not indexed gets any number or -1."""
-        out = np.full(len(keys), -1, np.int64)
-        rest = np.arange(len(keys))
+        out = np.full(keys.shape[1], -1, np.int64)
+        rest = np.arange(keys.shape[1])
         for level, table in enumerate(self.tables):
-            places = self._places(keys[rest], level, len(table))
+            places = self._places(keys[:, rest], level, len(table))
             found = table[places]
             out[rest[found]] = self.before[level] + self.ranks[level][places[found]]
             rest = rest[~found]
@@ -97,8 +97,12 @@ def _keys(least: int):
     return run
 
 
+def _halves(lines: pd.DataFrame) -> np.ndarray:
+    return np.stack([lines[c].to_numpy().view(np.uint64) for c in ("key", "print")])
+
+
 def _build_shard(shard: pd.DataFrame) -> pd.DataFrame:
-    keys = shard["key"].to_numpy().view(np.uint64)
+    keys = _halves(shard)
     index = PerfectHash.build(keys)
     order = np.argsort(index(keys))
     arrays = {c: shard[c].to_numpy()[order].tobytes() for c in ("print", "documents", "keeper")}
@@ -110,7 +114,7 @@ def _probe(probes: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
     if probes.empty or shard.empty:
         return pd.DataFrame({"doc_id": pd.Series(dtype="int64"), "print": pd.Series(dtype="int64")})
     row = shard.iloc[0]
-    at = PerfectHash.load(row["levels"])(probes["key"].to_numpy().view(np.uint64))
+    at = PerfectHash.load(row["levels"])(_halves(probes))
     prints, documents, keepers = (np.frombuffer(row[c], np.int64) for c in ("print", "documents", "keeper"))
     known = (at >= 0) & (prints[at] == probes["print"].to_numpy()) & (documents[at] > 1)
     return probes.loc[known & (keepers[at] != probes["doc_id"].to_numpy()), ["doc_id", "print"]]

@@ -64,16 +64,30 @@ def changed_paragraphs(a: Column, b: Column) -> Column:
     return F.filter(marked, lambda i: i.isNotNull())
 
 
+def _ranges(docs: DataFrame) -> Column:
+    """Number of the range that a document's id falls into, ascending with the ids; -1 for none."""
+    shares = F.array(*(F.lit(k / 100) for k in range(100)))
+    starts, high, rows = docs.agg(F.percentile_approx("doc_id", shares, 10_000), F.max("doc_id"), F.count("doc_id")).first()
+    if not rows:
+        return F.lit(-1).cast("long")
+    starts = sorted(set(starts))
+    ends = [*starts[1:], high + 1]
+    widths = [max(1, (b - a) * NEIGHBOURS * 100 // rows) for a, b in zip(starts, ends, strict=True)]
+    segment = F.greatest(F.size(F.filter(F.array(*map(F.lit, starts)), lambda s: s <= F.col("doc_id"))), F.lit(1))
+    start, width = (F.element_at(F.array(*(F.lit(x).cast("decimal(20,0)") for x in xs)), segment) for xs in (starts, widths))
+    within = F.call_function("div", F.greatest(F.col("doc_id") - start, F.lit(0)), width)
+    return F.when(F.col("doc_id").isNull(), -1).otherwise(segment * (1 << 40) + within).cast("long")
+
+
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Add ``next_<column>`` from the document with the next smaller doc_id; the last one gets the first one's.
 
     Rows without a doc_id come last. Documents are dealt out by ranges of ids of
-    about 2,000 each; only the ranges' first and last rows meet across ranges.
+    about 2,000 each; only the ranges' first and last rows meet across ranges. The ranges
+    are as wide as needed in each hundredth of the documents, so that ids may be dense
+    in one place and far apart in another.
     """
-    low, high, rows = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    width = max(1, ((high or 0) - (low or 0) + 1) * NEIGHBOURS // max(rows, 1))
-    part = F.coalesce(F.floor((F.col("doc_id") - F.lit(low or 0)) / F.lit(width)).cast("long"), F.lit(-1))
-    docs = docs.withColumn("part", part)
+    docs = docs.withColumn("part", _ranges(docs))
     order = Window.partitionBy("part").orderBy(F.desc_nulls_last("doc_id"), *columns)
     found = docs.select(
         "*",

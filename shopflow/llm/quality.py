@@ -119,12 +119,13 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, max_rows: int = 20_000) ->
     """Learn from graded documents.
 
     ``ratings`` has ``doc_id`` and ``grade`` (0, 1, 2, ...; higher is better).
-    At most ``max_rows`` of them are used, chosen by a hash of doc_id; the model
-    is fitted in one task. Rows with a null id or grade are ignored. Without any
-    usable row the model gives all documents the best grade for certain.
+    At most ``max_rows`` of those that belong to a document are used, chosen by a hash
+    of doc_id; the model is fitted in one task. Rows with a null id or grade are ignored.
+    Without any usable row the model gives all documents the best grade for certain.
     """
     usable = ratings.where("doc_id is not null and grade is not null")
     rated = usable.select(F.col("doc_id").cast("long"), F.col("grade").cast("int").alias("grade")).distinct()
+    rated = rated.join(docs.select(F.col("doc_id").cast("long")), "doc_id", "left_semi")
     rated = rated.orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(max_rows)  # so small that it can be broadcast
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(rated), "doc_id")
 

@@ -129,7 +129,9 @@ def _parse(record: bytes, at: int = 0) -> tuple[dict, int]:
     block = record[end + 4 : stop]
     if record[stop : stop + 4] != b"\r\n\r\n":
         raise ValueError("the record doesn't end where its length says")
-    http, _, payload = block.partition(b"\r\n\r\n")
+    http, payload = b"", block
+    if head.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
     kind, digest = head["warc-type"], head.get("warc-payload-digest", "")
     whole, part = _digest(head.get("warc-block-digest", "")), _digest(digest)
     sizes = re.search(rb"(?im)^content-length: *(\d+)", http)
@@ -229,7 +231,9 @@ def read_archives(files: DataFrame, with_payload: bool = True) -> DataFrame:
     Returns a row per record with its place in the file, ids, digest and
     payload, and rows of type ``gap`` with the ``start``, ``length`` and ``reason``
     of skipped bytes. A revisit has no payload of its own; its digest and size are
-    those of the page it saw. An archive is read whole by one task.
+    those of the page it saw. An archive is read whole by one task, and archives are
+    spread over as many tasks as the session has shuffle partitions.
     """
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fields = ", ".join(f"{f.name} {({'string': 'string', 'int64': 'long', 'binary': 'binary'})[str(f.type)]}" for f in RECORDS)
-    return files.select("file").repartition("file").mapInArrow(_read(with_payload), fields)
+    return files.select("file").repartition(tasks, "file").mapInArrow(_read(with_payload), fields)

@@ -140,8 +140,9 @@ def test_unshared_lines_are_spread_over_tasks(spark, monkeypatch):
 
 def test_perfect_hash_numbers_keys_without_gaps():
     keys = np.unique(np.random.default_rng(0).integers(0, 2**63, 5000).astype(np.uint64))
+    keys = np.stack([keys, keys[::-1]])
     index = line_dedup.PerfectHash.load(line_dedup.PerfectHash.build(keys).dump())
-    assert sorted(index(keys)) == list(range(len(keys)))
+    assert sorted(index(keys)) == list(range(keys.shape[1]))
 
 
 def test_repeated_passages_go_everywhere(docs):
@@ -355,3 +356,32 @@ def test_empty_tables(spark, docs):
     index = search.build_index(none, space)
     assert search.search(index, search.telling_terms(index, none), space).count() == 0
     assert json.dumps(pii.fit_from_rules(none) is not None) == "true"
+
+
+def test_labels_of_other_documents_do_not_crowd_out_the_known_ones(spark):
+    docs = spark.range(300).selectExpr("id as doc_id", "if(id % 3 = 0, 'spam spam buy now', concat('calm text number ', id)) as text")
+    labels = spark.range(40_000).selectExpr("id as doc_id", "cast(if(id % 3 = 0, 0, 1) as int) as grade")
+    model = quality.fit_quality(docs, labels, max_rows=100)
+    assert len(model.thresholds) == 1 and np.isfinite(model.thresholds).all()
+
+
+def test_perfect_hash_separates_keys_with_an_equal_half():
+    keys = np.array([[7, 7, 7, 9], [1, 2, 3, 1]], np.uint64)
+    assert sorted(line_dedup.PerfectHash.build(keys)(keys)) == [0, 1, 2, 3]
+
+
+def test_records_without_http_headers_keep_their_payload():
+    block = b"hello\r\n\r\nworld"
+    record = b"WARC/1.1\r\nWARC-Type: conversion\r\nContent-Type: text/plain\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(block), block)
+    assert [r["payload"] for r in warc.salvage(record)] == [block]
+
+
+def test_next_document_with_ids_of_any_spread(spark):
+    rng = random.Random(9)
+    ids = [*range(5000), 10**12, *(rng.randrange(-(2**63), 2**63) for _ in range(5000))]
+    docs = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string")
+    got = {r.doc_id: r.next_text for r in merkle.with_next(docs, ["text"]).collect()}
+    down = sorted(ids, reverse=True)
+    assert got == {a: str(b) for a, b in zip(down, [*down[1:], down[0]], strict=True)}
+    parts = docs.groupBy(merkle._ranges(docs)).count().agg(F.max("count")).first()[0]
+    assert parts <= 2 * merkle.NEIGHBOURS
