@@ -21,6 +21,7 @@ from shopflow.llm.words import chunks, hash_runs, hash_words, mix, signed
 from shopflow.llm.workspace import Workspace
 
 BUCKET_BITS = 18  # of the table of shingle frequencies: 1 MB at any corpus size
+LARGE = 8  # members from which a group is compared by its core
 PARTS = 128  # parts of the shingle space whose counts bound an overlap
 
 
@@ -190,6 +191,68 @@ def _mixed(tokens: DataFrame, reps: DataFrame, links: DataFrame) -> DataFrame:
     return found.where("low <> high").drop("low", "high")
 
 
+def _tokens(n: int):
+    """Each document's whole shingle set."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in (c for b in batches for c in chunks(b)):
+            sets = [signed(s) for s in shingle_sets(chunk.column("text"), n)]
+            offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(offsets, np.concatenate(sets))
+            yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), lists], names=["doc_id", "tokens"])
+
+    return run
+
+
+def _group_pairs(left: DataFrame, docs: DataFrame, space: Workspace, n: int, percent: int) -> DataFrame:
+    """Pairs of documents of different groups that may be similar, where one group is large: ``a, b``.
+
+    A large group is seen as its core, the shingles of most of its members, and what each
+    member has besides. A document is compared once with the core. Its overlap with a
+    member can't exceed that with the core plus what it shares of the member's extras.
+    So a pair needs a look only if the document shares extras with the member, or if the
+    member is so small that the core alone would do. All other pairs are ruled
+    out without being formed.
+    """
+    members = left.select("doc_id", "component").distinct()
+    large = members.groupBy("component").agg(F.count("*").alias("members")).where(F.col("members") >= LARGE)
+    held = left.select("token", "component").distinct().join(large.select("component"), "component")
+    held = held.withColumnRenamed("component", "group")
+    asked = left.select("token", "doc_id", "component").join(held, "token").where("component <> group").select("doc_id", "group").distinct()
+    asked = space.save(asked, "asked")
+    wanted = asked.select("doc_id").union(members.join(large, "component").select("doc_id")).distinct()
+    sets = docs.join(wanted, "doc_id").mapInArrow(_tokens(n), "doc_id long, tokens array<long>")
+    sets = space.save(sets.withColumn("size", F.size("tokens")), "token-sets")
+
+    own = sets.join(members.join(large, "component"), "doc_id").withColumnRenamed("component", "group")
+    counts = own.select("group", "members", F.explode("tokens").alias("token")).groupBy("group", "token")
+    core = counts.agg(F.count("*").alias("holders"), F.first("members").alias("members")).where("2 * holders > members")
+    core = space.save(core.groupBy("group").agg(F.collect_list("token").alias("core")), "cores")
+    none = F.array().cast("array<long>")
+    own = own.join(core, "group", "left").select(
+        "group", F.col("doc_id").alias("a"), F.col("size").alias("size_a"), F.array_except("tokens", F.coalesce("core", none)).alias("extras")
+    )
+    own = space.save(own, "members")
+    seen = asked.join(sets, "doc_id").join(core, "group", "left").withColumn("core", F.coalesce("core", none))
+    seen = seen.select(
+        "group",
+        F.col("doc_id").alias("b"),
+        F.col("size").alias("size_b"),
+        F.size(F.array_intersect("tokens", "core")).alias("shared"),
+        F.array_except("tokens", "core").alias("rest"),
+    )
+    seen = space.save(seen, "asked-overlaps")
+
+    enough = f"{100 + percent} * shared >= {percent} * (size_a + size_b)"
+    sizes = own.select("group", "size_a").distinct()
+    small = seen.drop("rest").join(sizes, "group").where(enough).join(own.drop("extras"), ["group", "size_a"]).select("a", "b")
+    extras = own.select("group", "a", "size_a", F.explode("extras").alias("token"))
+    rest = seen.select("group", "b", "size_b", "shared", F.explode("rest").alias("token"))
+    met = extras.join(rest, ["group", "token"]).groupBy("a", "b", "size_a", "size_b", "shared").agg(F.count("*").alias("more"))
+    met = met.withColumn("shared", F.col("shared") + F.col("more")).where(enough).select("a", "b")
+    return small.union(met).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by near copies.
 
@@ -207,7 +270,8 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     Documents with equal sets are one node of the graph. First each prefix
     shingle's holders are compared with one of them, which joins groups of
     copies with a number of comparisons that grows with the group, not with its
-    square. Then only pairs that are still in different components are compared.
+    square. Then only pairs that are still in different components are compared, and
+    large groups by what their members have in common (see :func:`_group_pairs`).
     """
     spark = docs.sparkSession
     space = Workspace(spark, "near-copies")
@@ -253,12 +317,17 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     more = space.save(_links(space.save(_possible(meet, percent), "more-pairs"), reps, parts, docs, n, percent), "more")
     near = near.union(more)
     left = space.save(_mixed(left.select("token", "doc_id", "size", "pos"), reps, near), "left")
-    other = left.selectExpr("token", "doc_id as other", "size as other_size", "pos as other_pos", "component as other_component")
-    pairs = space.save(_possible(left.join(other, "token").where("component < other_component"), percent), "late-pairs")
+    # What is left are groups that may be too different. Small groups are compared document by document.
+    sizes = left.select("doc_id", "component").distinct().groupBy("component").agg(F.count("*").alias("members"))
+    few = left.join(sizes.where(F.col("members") < LARGE).select("component"), "component")
+    other = few.selectExpr("token", "doc_id as other", "size as other_size", "pos as other_pos", "component as other_component")
+    pairs = _possible(few.join(other, "token").where("component < other_component"), percent)
+    pairs = space.save(pairs.union(_group_pairs(left, docs, space, n, percent)).distinct(), "late-pairs")
     late = space.save(_links(pairs, reps, parts, docs, n, percent), "late")
     final = components(late.union(near), space).withColumnRenamed("node", "rep")
     final = space.save(final, "final")
     space.drop("shared", "pairs", "near", "mixed", "more-pairs", "more", "left", "late-pairs", "late", "reps", "profiles", "sets")
+    space.drop("asked", "token-sets", "cores", "members", "asked-overlaps")
 
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "rep", "doc_id")).alias("component_id")
     return nodes.join(final, "rep", "left").select("doc_id", "n_shingles", own)

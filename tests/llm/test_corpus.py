@@ -99,6 +99,28 @@ def test_near_copies_equal_all_pairs(docs):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == {(i, len(s), label.get(i)) for i, s in sets.items()}
 
 
+def test_large_groups_that_are_almost_alike(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "LARGE", 2)
+    rng = random.Random(4)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(150)]
+
+    def copy(edits: int, length: int = 150) -> str:
+        words = base[:length]
+        for place in rng.sample(range(length), edits):
+            words[place] = f"e{rng.randrange(10**6)}"
+        return " ".join(words)
+
+    texts = [copy(rng.choice([0, 1, 2, 3, 3, 4, 5, 6]), rng.choice([150, 150, 140, 128])) for _ in range(90)]
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    label = list(range(len(texts)))
+    links = [(a, b) for a in label for b in label if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in texts:
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    got = near_copies.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(label))
+
+
 def test_all_texts_of_a_repeated_id_are_linked(spark):
     rows = [(i, f"text number {i} is unlike the others") for i in (1, 2, 3)]
     docs = spark.createDataFrame([*rows, *((5, text) for _, text in rows)], "doc_id long, text string")
