@@ -99,12 +99,11 @@ def test_near_copies_equal_all_pairs(docs):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == {(i, len(s), label.get(i)) for i, s in sets.items()}
 
 
-def test_large_groups_that_are_almost_alike(spark, monkeypatch):
-    monkeypatch.setattr(near_copies, "LARGE", 2)
+def test_copies_on_both_sides_of_the_threshold(spark):
     rng = random.Random(4)
     base = [f"w{rng.randrange(10**6)}" for _ in range(150)]
 
-    def copy(edits: int, length: int = 150) -> str:
+    def copy(edits: int, length: int) -> str:
         words = base[:length]
         for place in rng.sample(range(length), edits):
             words[place] = f"e{rng.randrange(10**6)}"
