@@ -17,13 +17,20 @@ Run from the command line::
     python -m shopflow.plans.jobs occupancy --visits V --out OUT
     python -m shopflow.plans.jobs retention --visits V --out OUT
     python -m shopflow.plans.jobs forecast --visits V  --out OUT
+    python -m shopflow.plans.jobs entry-last-known --visits V --footfall F --out OUT
+    python -m shopflow.plans.jobs totals  --visits V   --out OUT
+    python -m shopflow.plans.jobs changes --visits V   --out OUT
+    python -m shopflow.plans.jobs campaigns --visits V --campaigns C --out OUT
+    python -m shopflow.plans.jobs pseudonyms --visits V --key-file K --out OUT
     python -m shopflow.plans.jobs merge   --probes P   --out STORE
     python -m shopflow.plans.jobs stream-visits --probes DIR --out STORE [--every "1 minute"]
     python -m shopflow.plans.jobs stream-log    --log DIR    --out STORE [--every "1 minute"]
+    python -m shopflow.plans.jobs stream-text-logs --log DIR --out STORE [--every "1 minute"]
 
 ``--format`` picks ``parquet`` (default) or ``json`` inputs; paths may be
 files, folders or globs on any Hadoop file system. A ``json`` log holds one
-sighting a line, ``{"mac": .., "time": ..}``. ``--footfall-format`` is for a
+sighting a line, ``{"mac": .., "time": ..}``. Campaigns are JSON Lines with ``campaign``,
+``start_time`` and ``end_time``, and the key file holds the secret for pseudonyms. ``--footfall-format`` is for a
 footfall table in another format than the visits. ``merge`` folds a batch
 of sightings into the visit store at ``--out`` (its ``visits/`` table is
 kept current); the stream commands do the same for files arriving
@@ -35,6 +42,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from pathlib import Path
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -283,13 +291,16 @@ def parser() -> argparse.ArgumentParser:
         choices=[
             "report", "visits", "daily", "entry", "bounce", "departures", "footfall",
             "funnel", "occupancy", "retention", "forecast",
-            "merge", "stream-visits", "stream-log",
+            "entry-last-known", "totals", "changes", "campaigns", "pseudonyms",
+            "merge", "stream-visits", "stream-log", "stream-text-logs",
         ],
     )
     cli.add_argument("--log")
     cli.add_argument("--visits")
     cli.add_argument("--footfall")
     cli.add_argument("--probes")
+    cli.add_argument("--campaigns")
+    cli.add_argument("--key-file")
     cli.add_argument("--every")
     cli.add_argument("--out", required=True)
     cli.add_argument("--format", default="parquet", choices=["parquet", "json"])
@@ -334,9 +345,21 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         customer_retention_job(spark, args.visits, args.out, args.format)
     elif args.job == "forecast":
         arrivals_forecast_job(spark, args.visits, args.out, args.format)
+    elif args.job == "entry-last-known":
+        entry_rate_last_known_job(spark, args.visits, args.footfall, args.out, args.format, args.footfall_format)
+    elif args.job == "totals":
+        visit_totals_job(spark, args.visits, args.out, args.format)
+    elif args.job == "changes":
+        arrivals_change_job(spark, read_visits(spark, args.visits, args.format), args.out)
+    elif args.job == "campaigns":
+        campaigns = spark.read.schema("campaign long, start_time long, end_time long").json(args.campaigns)
+        campaign_report_job(spark, args.visits, campaigns, args.out, args.format)
+    elif args.job == "pseudonyms":
+        visits_pseudonymised_job(spark, args.visits, Path(args.key_file).read_text().strip(), args.out, args.format)
     else:
         from shopflow.operators.merge import VisitStore
         from shopflow.sources.tables import read_probes
+        from shopflow.streaming.intake import stream_text_logs
         from shopflow.streaming.visits import stream_log_into, stream_probes_into
 
         store = VisitStore(spark, f"{args.out.rstrip('/')}/store")
@@ -347,6 +370,10 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
             query = stream_probes_into(spark, args.probes, store, checkpoint, every=args.every, fmt=args.format)
             if query is not None:
                 query.awaitTermination()
+        elif args.job == "stream-text-logs":
+            query = stream_text_logs(spark, args.log, f"{args.out.rstrip('/')}/intake", store, every=args.every)
+            if query is not None:
+                query.awaitTermination()
         else:
             rejected = f"{args.out.rstrip('/')}/rejected"
             query = stream_log_into(spark, args.log, store, rejected, checkpoint, every=args.every, fmt=args.format)

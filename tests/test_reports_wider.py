@@ -102,3 +102,15 @@ def test_bucket_reports_take_any_times(spark):
         assert report(visits).count() > 0
     assert rows(cleaning.visits_quarantine(visits)) == sorted([data[2], data[3], data[4]], key=lambda r: r[:2])
     assert rows(customers.rolling_customers(spark.createDataFrame([("a", 0, 1, 1), ("b", 8 * DAY, 1, 1), ("a", 3 * DAY, 1, 1)], VISITS))) == [(0, 1), (2 * DAY, 1), (3 * DAY, 1), (7 * DAY, 2), (8 * DAY, 2)]
+
+
+def test_command_line_reports(spark, data_dir, scratch):
+    visits = str(data_dir / "sf0.001" / "visits.parquet")
+    (scratch / "key").write_text("made-up key\n")
+    (scratch / "campaigns").write_text('{"campaign":1,"start_time":1740960000,"end_time":1743379200}\n')
+    extra = {"totals": [], "changes": [], "campaigns": ["--campaigns", f"{scratch}/campaigns"], "pseudonyms": ["--key-file", f"{scratch}/key"]}
+    for job, more in extra.items():
+        jobs.run(spark, jobs.parser().parse_args([job, "--visits", visits, "--out", str(scratch / "out"), *more]))
+    written = {p.name: spark.read.text(str(p)).count() for p in (scratch / "out").iterdir()}
+    assert set(written) == {"visit_totals", "arrivals_change", "campaigns", "visits_pseudonymised"}
+    assert written["visits_pseudonymised"] == spark.read.parquet(visits).count() and written["campaigns"] == 1
