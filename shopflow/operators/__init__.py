@@ -6,7 +6,9 @@ from shopflow.operators.buckets import (
     departure_bounds,
     time_bounds,
 )
-from shopflow.operators.cleaning import clean_visits, visits_quarantine
+from shopflow.operators.campaigns import campaign_report
+from shopflow.operators.changes import arrivals_per_day, level_changes
+from shopflow.operators.cleaning import clean_visits, pseudonymised, visit_corrections, visits_quarantine
 from shopflow.operators.customers import (
     active_customers,
     approx_active_customers,
@@ -20,6 +22,7 @@ from shopflow.operators.customers import (
     hourly_summary,
     new_customers,
     returning_customers,
+    rolling_customers,
     summary,
 )
 from shopflow.operators.devices import (
@@ -41,13 +44,17 @@ from shopflow.operators.metrics import (
     entry_rate,
     entry_rate_estimated,
     entry_rate_from,
+    entry_rate_last_known,
     estimate_footfall,
     footfall_dedup,
     footfall_factor_fit,
     footfall_gap_fill,
     footfall_outages,
+    last_known,
     repeatable_factor,
     stay_distribution,
+    stay_percentiles,
+    visit_totals,
     visits_between,
 )
 from shopflow.operators.visits import clean_probes, extract_visits, visits_with_last
@@ -59,12 +66,14 @@ __all__ = [
     "approx_cumulative_customers",
     "arrivals",
     "arrivals_on_minutes",
+    "arrivals_per_day",
     "assign_buckets",
     "average_stay",
     "bounce_rate",
     "busiest_buckets",
     "calendar_bounds",
     "calendar_daily_summary",
+    "campaign_report",
     "classify_visits",
     "clean_probes",
     "clean_visits",
@@ -80,6 +89,7 @@ __all__ = [
     "entry_rate",
     "entry_rate_estimated",
     "entry_rate_from",
+    "entry_rate_last_known",
     "estimate_footfall",
     "extract_visits",
     "footfall_dedup",
@@ -87,15 +97,22 @@ __all__ = [
     "footfall_gap_fill",
     "footfall_outages",
     "hourly_summary",
+    "last_known",
+    "level_changes",
     "new_customers",
     "next_sighting",
+    "pseudonymised",
     "repeat_devices",
     "repeatable_factor",
     "returning_customers",
+    "rolling_customers",
     "sightings_after",
     "stay_distribution",
+    "stay_percentiles",
     "summary",
     "time_bounds",
+    "visit_corrections",
+    "visit_totals",
     "visits_between",
     "visits_late_merge",
     "visits_quarantine",
