@@ -94,34 +94,38 @@ def test_visits_job_reads_json_lines_of_sightings(spark, scratch):
         jobs.visit_extraction_job(spark, str(scratch / "wrong"), str(scratch / "out2"))
 
 
-@pytest.mark.parametrize("stop_at", [1, 2, 3, 4])
-def test_interrupted_merge_is_completed(spark, scratch, monkeypatch, stop_at):
+@pytest.mark.parametrize("written", [False, True])
+@pytest.mark.parametrize("stop_at", [1, 2])
+def test_interrupted_merge_is_completed(spark, scratch, monkeypatch, stop_at, written):
     first, second = [("a", 0), ("a", 1000), ("b", 0), ("b", 90_000)], [("a", 500), ("c", 7), ("c", 9000), ("b", 100)]
-    store = merge.VisitStore(spark, str(scratch / "store"), parts=2)
+    store = merge.VisitStore(spark, str(scratch / "store"))
     store.merge(spark.createDataFrame(first, PROBES))
-    write, calls = merge._write, []
+    write, calls = merge._write_days, []
 
     def stopping(*args):
         calls.append(1)
-        if len(calls) == stop_at:
+        if len(calls) == stop_at and not written:
             raise RuntimeError("stopped")
         write(*args)
+        if len(calls) == stop_at:
+            raise RuntimeError("stopped")
 
-    monkeypatch.setattr(merge, "_write", stopping)
+    monkeypatch.setattr(merge, "_write_days", stopping)
     with pytest.raises(RuntimeError):
         store.merge(spark.createDataFrame(second, PROBES))
-    monkeypatch.setattr(merge, "_write", write)
-    again = merge.VisitStore(spark, str(scratch / "store"), parts=5)  # the store keeps its own number
-    assert again.parts == 2
+    monkeypatch.setattr(merge, "_write_days", write)
+    again = merge.VisitStore(spark, str(scratch / "store"))
     again.merge(spark.createDataFrame(second, PROBES))
     assert rows(again.visits()) == visits_by_walk(first + second)
     assert rows(again.sightings().select("mac", "time")) == sorted(first + second)
 
 
 def test_in_order_batch_leaves_older_days_alone(spark, scratch):
-    store = merge.VisitStore(spark, str(scratch / "store"), parts=1)
+    store = merge.VisitStore(spark, str(scratch / "store"))
     store.merge(spark.createDataFrame([("a", d * DAY + s) for d in range(4) for s in (0, 5000)], PROBES))
+    days = store.current_days()
     before = {p: p.stat().st_mtime_ns for p in (scratch / "store" / "visits").rglob("*.parquet")}
     store.merge(spark.createDataFrame([("a", 4 * DAY), ("a", 4 * DAY + 5000)], PROBES))
     kept = [p for p in before if p.exists() and p.stat().st_mtime_ns == before[p]]
     assert {p.parent.name for p in kept} >= {"day=0", "day=1", "day=2"}
+    assert {d for d, folder in store.current_days().items() if folder != days.get(d)} == {"day=3", "day=4"}
