@@ -76,7 +76,8 @@ def _ranges(docs: DataFrame) -> Column:
     segment = F.greatest(F.size(F.filter(F.array(*map(F.lit, starts)), lambda s: s <= F.col("doc_id"))), F.lit(1))
     start, width = (F.element_at(F.array(*(F.lit(x).cast("decimal(20,0)") for x in xs)), segment) for xs in (starts, widths))
     within = F.call_function("div", F.greatest(F.col("doc_id") - start, F.lit(0)), width)
-    return F.when(F.col("doc_id").isNull(), -1).otherwise(segment * (1 << 40) + within).cast("long")
+    # Never null, so that no part of the plan filters nulls out and all of them read the same shuffle.
+    return F.coalesce(F.when(F.col("doc_id").isNotNull(), segment * (1 << 40) + within).cast("long"), F.lit(-1).cast("long"))
 
 
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
