@@ -9,6 +9,7 @@ from shopflow.operators.buckets import (
 from shopflow.operators.campaigns import campaign_report
 from shopflow.operators.changes import arrivals_per_day, level_changes
 from shopflow.operators.cleaning import clean_visits, pseudonymised, visit_corrections, visits_quarantine
+from shopflow.operators.companions import companion_devices
 from shopflow.operators.customers import (
     active_customers,
     approx_active_customers,
@@ -77,6 +78,7 @@ __all__ = [
     "classify_visits",
     "clean_probes",
     "clean_visits",
+    "companion_devices",
     "cumulative_customers",
     "customer_first_visit",
     "customer_visit_counts",

@@ -1,4 +1,4 @@
-"""Reports for planning staff and campaigns: conversion, occupancy, retention and an arrivals forecast."""
+"""Reports for planning staff and campaigns: conversion, occupancy, retention, and forecasts of arrivals and returns."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ from shopflow.functions.columns import (
 )
 
 HOUR, DAY, WEEK = 3600, 86_400, 604_800
+PRIOR = 20  # customers with the average chance that are added to each group of known ones
 
 
 def conversion_funnel(visits: DataFrame, footfall: DataFrame) -> DataFrame:
@@ -123,3 +124,29 @@ def arrivals_forecast(hours: DataFrame, start: int) -> DataFrame:
     better = test.select((errors[0] * 6 < errors[1] * 5).alias("better")).scalar()
     week = _with_week_before(_typical_week(known, start), known)
     return week.select("time", F.when(better, F.col("typical")).otherwise(F.col("before")).alias("forecast"))
+
+
+def return_chances(visits: DataFrame, now: int) -> DataFrame:
+    """Each known customer's chance of coming again in the week after ``now``: ``mac, visits, returned, chance``.
+
+    Known customers have a visit with a stay by ``now``; repeated rows count once.
+    ``chance`` is the share that returned in the week before ``now``, among customers
+    who then had about as many visits (1, 2 to 3, 4 to 7, ...), drawn towards the
+    share among all where these are few. Later visits decide only ``returned``,
+    whether the customer did come. Without an earlier week, all chances are 0.5.
+    """
+    counted = visits.where(F.col("in_time").isNotNull() & is_customer()).select("mac", "in_time").distinct()
+    # Bounds stand in the SQL text, where they may need more than 64 bits.
+    counts = {
+        "visits": f"count_if(in_time <= {now})",
+        "returned": f"count_if(in_time > {now} and in_time <= {now + WEEK}) > 0",
+        "earlier": f"count_if(in_time <= {now - WEEK})",
+        "came": f"count_if(in_time > {now - WEEK} and in_time <= {now}) > 0",
+    }
+    known = counted.groupBy("mac").agg(*(F.expr(e).alias(name) for name, e in counts.items())).where("visits > 0")
+    before = known.where("earlier > 0").withColumn("came", F.col("came").cast("int"))
+    usual = F.coalesce(before.select(F.avg("came")).scalar(), F.lit(0.5))
+    share = (F.sum("came") + PRIOR * usual) / (F.count("*") + PRIOR)
+    groups = before.groupBy(F.length(F.bin("earlier")).alias("group")).agg(share.alias("share"))  # at most 64 rows
+    found = known.withColumn("group", F.length(F.bin("visits"))).join(F.broadcast(groups), "group", "left")
+    return found.select("mac", "visits", "returned", F.coalesce("share", usual).alias("chance"))

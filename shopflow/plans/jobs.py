@@ -17,6 +17,8 @@ Run from the command line::
     python -m shopflow.plans.jobs occupancy --visits V --out OUT
     python -m shopflow.plans.jobs retention --visits V --out OUT
     python -m shopflow.plans.jobs forecast --visits V  --out OUT
+    python -m shopflow.plans.jobs returns --visits V   --out OUT
+    python -m shopflow.plans.jobs companions --probes P --out OUT
     python -m shopflow.plans.jobs entry-last-known --visits V --footfall F --out OUT
     python -m shopflow.plans.jobs totals  --visits V   --out OUT
     python -m shopflow.plans.jobs changes --visits V   --out OUT
@@ -48,10 +50,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.functions.columns import is_customer
 from shopflow.operators.buckets import time_bounds
 from shopflow.operators.campaigns import campaign_report
 from shopflow.operators.changes import arrivals_per_day, level_changes
 from shopflow.operators.cleaning import pseudonymised, visit_corrections
+from shopflow.operators.companions import companion_devices
 from shopflow.operators.customers import daily_summary
 from shopflow.operators.metrics import (
     arrivals,
@@ -71,11 +75,12 @@ from shopflow.operators.planning import (
     conversion_funnel,
     customer_retention,
     occupancy,
+    return_chances,
 )
 from shopflow.operators.visits import extract_visits
 from shopflow.sources.probe_log import with_parsed_line
 from shopflow.sources.sinks import write_json_lines, write_report, write_visits_json_lines
-from shopflow.sources.tables import read_footfall, read_probe_log, read_visits
+from shopflow.sources.tables import read_footfall, read_probe_log, read_probes, read_visits
 
 SUMMARY_RATES = ("jump_out_rate", "deep_in_rate")
 STAGED_SCHEMA = "line_id bigint, line string, mac string, time bigint, is_valid boolean"
@@ -283,6 +288,25 @@ def arrivals_forecast_job(spark: SparkSession, visits_path: str, out_dir: str, f
     return write_report(report, _out(out_dir, "forecast_test"))
 
 
+def customer_return_job(spark: SparkSession, visits_path: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Predict who comes again in the week after the last visit, and test the method on the week before.
+
+    Writes ``return_chances/`` (the coming week, learned from all visits) and
+    ``return_test/`` (the last known week, learned from the visits before it, with
+    who did return). Returns the latter.
+    """
+    visits = read_visits(spark, visits_path, fmt)
+    last = visits.where(is_customer()).agg(F.max("in_time")).first()[0] or 0
+    write_json_lines(return_chances(visits, last).drop("returned"), _out(out_dir, "return_chances"), order_by=())
+    return write_report(return_chances(visits, last - WEEK), _out(out_dir, "return_test"), order_by=())
+
+
+def companion_devices_job(spark: SparkSession, probes_path: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Devices that come and go together, which may be one customer."""
+    report = companion_devices(read_probes(spark, probes_path, fmt))
+    return write_report(report, _out(out_dir, "companion_devices"), order_by=())
+
+
 def parser() -> argparse.ArgumentParser:
     """The command-line parser."""
     cli = argparse.ArgumentParser(prog="shopflow.plans.jobs", description=__doc__.split("\n\n")[0])
@@ -290,7 +314,7 @@ def parser() -> argparse.ArgumentParser:
         "job",
         choices=[
             "report", "visits", "daily", "entry", "bounce", "departures", "footfall",
-            "funnel", "occupancy", "retention", "forecast",
+            "funnel", "occupancy", "retention", "forecast", "returns", "companions",
             "entry-last-known", "totals", "changes", "campaigns", "pseudonyms",
             "merge", "stream-visits", "stream-log", "stream-text-logs",
         ],
@@ -345,6 +369,10 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         customer_retention_job(spark, args.visits, args.out, args.format)
     elif args.job == "forecast":
         arrivals_forecast_job(spark, args.visits, args.out, args.format)
+    elif args.job == "returns":
+        customer_return_job(spark, args.visits, args.out, args.format)
+    elif args.job == "companions":
+        companion_devices_job(spark, args.probes, args.out, args.format)
     elif args.job == "entry-last-known":
         entry_rate_last_known_job(spark, args.visits, args.footfall, args.out, args.format, args.footfall_format)
     elif args.job == "totals":
@@ -358,7 +386,6 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         visits_pseudonymised_job(spark, args.visits, Path(args.key_file).read_text().strip(), args.out, args.format)
     else:
         from shopflow.operators.merge import VisitStore
-        from shopflow.sources.tables import read_probes
         from shopflow.streaming.intake import stream_text_logs
         from shopflow.streaming.visits import stream_log_into, stream_probes_into
 

@@ -363,6 +363,16 @@ def arrivals_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.arrivals_forecast_job(spark, table_path(folder, "visits"), _job_out(spark, "forecast", folder))
 
 
+def customer_return_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's chance of coming again, tested on the last known week, written as JSON Lines."""
+    return jobs.customer_return_job(spark, table_path(folder, "visits"), _job_out(spark, "returns", folder))
+
+
+def companion_devices_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices that come and go together, written as JSON Lines."""
+    return jobs.companion_devices_job(spark, table_path(folder, "probes"), _job_out(spark, "companions", folder))
+
+
 def entry_rate_last_known_job(spark: SparkSession, folder: str) -> DataFrame:
     """Arrivals per minute over the passers-by last counted, written as JSON Lines."""
     out = _job_out(spark, "entry_rate_last_known", folder)

@@ -77,5 +77,36 @@ def test_forecast_errs_less_than_the_week_before(spark, data_dir, size):
 
 def test_jobs_accept_empty_visits(spark, scratch):
     visits(spark, []).write.parquet(f"{scratch}/visits.parquet")
-    for job in (reports.arrivals_forecast_job, reports.occupancy_job, reports.customer_retention_job):
+    for job in (reports.arrivals_forecast_job, reports.customer_return_job, reports.occupancy_job, reports.customer_retention_job):
         assert job(spark, str(scratch)).count() == 0
+
+
+def test_return_chances_are_shares_of_similar_customers(spark):
+    now = 3 * WEEK
+    came, stayed_away = [f"c{i}" for i in range(20)], [f"s{i}" for i in range(40)]
+    data = [(m, t, 0, 60) for m in came for t in (0, DAY, now, now)] + [(m, WEEK, 0, 60) for m in stayed_away]
+    data += [("new", now, 0, 60), ("late", now + 1, 0, 60), ("s0", now + WEEK, 0, 60), ("s1", now + WEEK + 1, 0, 60), ("bounced", 0, 0, 0), ("s2", None, 0, 60)]
+    got = {r.mac: r for r in planning.return_chances(visits(spark, data), now).collect()}
+    assert set(got) == {*came, *stayed_away, "new"}
+    assert got["c0"].visits == 3 and got["s0"].returned and not got["s1"].returned
+    prior = planning.PRIOR / 3  # a third of all customers returned
+    assert got["c0"].chance == pytest.approx((20 + prior) / (20 + planning.PRIOR))
+    assert got["s0"].chance == got["new"].chance == pytest.approx(prior / (40 + planning.PRIOR))
+
+
+def test_return_chances_without_an_earlier_week(spark):
+    data = [("a", -(2**63), 0, 60), ("b", 5, 0, 60)]
+    assert rows(planning.return_chances(visits(spark, data), -(2**63))) == [("a", 1, False, 0.5)]
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_return_chances_beat_the_average(spark, data_dir, size):
+    folder = str(data_dir / size)
+    got = reports.customer_return_job(spark, folder).collect()
+    seen = spark.read.parquet(f"{folder}/visits.parquet").where("stay_time > 0 and in_time is not null").select("mac", "in_time").collect()
+    last = max(t for _, t in seen)
+    known = {m for m, t in seen if t <= last - 2 * WEEK}
+    share = len(known & {m for m, t in seen if last - 2 * WEEK < t <= last - WEEK}) / len(known)
+    assert sum((r.chance - r.returned) ** 2 for r in got) <= sum((share - r.returned) ** 2 for r in got)
+    mean = {came: sum(r.chance for r in got if r.returned is came) / sum(r.returned is came for r in got) for came in (True, False)}
+    assert mean[True] > mean[False]
