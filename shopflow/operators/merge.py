@@ -44,7 +44,8 @@ from shopflow.operators.visits import (
     clean_probes,
     visits_with_last,
 )
-from shopflow.session import folder_names, path_exists
+from shopflow.session import path_exists
+from shopflow.sources.days import current_days, write_days
 
 DAY = 86_400
 SIGHTINGS = "mac string, time bigint, batch string, day bigint"
@@ -67,12 +68,7 @@ class VisitStore:
 
     def current_days(self) -> dict[str, str]:
         """The folder with the current visits of each day; all others below ``visits`` can be deleted."""
-        found = {}
-        for merge in folder_names(self.spark, self.visits_path):  # oldest first
-            names = folder_names(self.spark, f"{self.visits_path}/{merge}")
-            if "_SUCCESS" in names:
-                found |= {n: f"{self.visits_path}/{merge}/{n}" for n in names if n.startswith("day=")}
-        return found
+        return current_days(self.spark, self.visits_path)
 
     def all_visits(self) -> DataFrame:
         """All visits with ``is_last``."""
@@ -113,7 +109,7 @@ class VisitStore:
         name = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
         batch = clean_probes(probes).select("mac", "time", floor_div("time", DAY).alias("day"))
         path = f"{self.sightings_path}/batch={name}"
-        _write_days(batch, path, "time")
+        write_days(batch, path, "mac", "time")
         batch = self.spark.read.schema("mac string, time bigint, day bigint").parquet(path)
         cuts = self._cuts(batch.groupBy("mac").agg(F.min("time").alias("n_lo"))).persist(StorageLevel.MEMORY_AND_DISK)
         earliest = cuts.agg(F.min(F.least("cut", "n_lo"))).first()[0]
@@ -131,20 +127,11 @@ class VisitStore:
         changed = fresh.select("day").union(old.where(gone).select("day")).distinct()
         kept = old.where(~gone).select(*fresh.columns).join(changed, "day", "left_semi")
         marks = changed.select(*(F.lit(None).cast(t).alias(c) for c, t in fresh.dtypes if c != "day"), "day")
-        _write_days(kept.unionByName(fresh).unionByName(marks), f"{self.visits_path}/{name}", "in_time")
+        write_days(kept.unionByName(fresh).unionByName(marks), f"{self.visits_path}/{name}", "mac", "in_time")
         fresh.unpersist()
         cuts.unpersist()
 
 
-def _write_days(rows: DataFrame, path: str, order: str) -> None:
-    """Write rows by day, sorted by device so that readers of a few devices can skip the rest of a file.
-
-    Small days get one file each, large ones several.
-    """
-    rows = rows.hint("rebalance", F.col("day")).sortWithinPartitions("day", "mac", order)
-    rows.write.partitionBy("day").parquet(path)
-
-
 def visits_late_merge(store: VisitStore, first: DataFrame, second: DataFrame) -> DataFrame:
     """Build the store from ``first``, merge ``second`` into it, return the visits."""
     store.merge(first)

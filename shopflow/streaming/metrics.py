@@ -6,32 +6,36 @@ depend on the grid, and for the daily summary also the distinct ``(mac, in_time)
 pairs of customer visits, the least state from which distinct customers can be
 counted for any grid.
 
-Each micro-batch adds its rows to the totals of the one before, writes the new
-totals under its own number and then replaces the ``result`` table with the report
-over them. A replayed micro-batch starts from the same earlier totals and writes
-the same rows again, so nothing is lost or counted twice, and the tables to read
-stay few however long the stream runs. Progress lives in the stream's checkpoint.
+Both are kept by UTC day. A micro-batch adds its rows to the days that they fall on,
+writes these days anew under its own number, and then the report over all days.
+A replayed micro-batch starts from the same earlier days and replaces what it wrote,
+so nothing is lost or counted twice. Readers take the newest finished report
+(:func:`read_result`). What later micro-batches replaced is deleted by the run that
+wrote it; after a restart, the last few folders of the run before stay.
 """
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopflow.functions.columns import is_bounce, is_customer, is_deep, rounded_rate
+from shopflow.functions.columns import floor_div, is_bounce, is_customer, is_deep, rounded_rate
 from shopflow.operators.buckets import assign_buckets, first_bucket, time_bounds
 from shopflow.operators.metrics import entry_rate_from
 from shopflow.session import folder_names, path_exists, remove_own_folder, work_path
+from shopflow.sources.days import current_days, write_days
 from shopflow.sources.tables import VISITS_SCHEMA, load, stream_path
 
 DAY = 86_400
-SECONDS_SCHEMA = "in_time bigint, n bigint, bounces bigint, deep bigint, stay_sum bigint, stay_n bigint"
-PAIRS_SCHEMA = "mac string, in_time bigint"
+SCHEMAS = {
+    "seconds": "in_time bigint, n bigint, bounces bigint, deep bigint, stay_sum bigint, stay_n bigint",
+    "customers": "mac string, in_time bigint",
+}
 
 
 Report = Callable[[DataFrame, DataFrame], DataFrame]
@@ -49,31 +53,59 @@ def _second_counts(visits: DataFrame) -> DataFrame:
     )
 
 
+def _add_to_days(rows: DataFrame, root: str, table: str, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge rows into the days on which they fall, as they were before this micro-batch."""
+    rows = rows.withColumn("day", floor_div("in_time", DAY))
+    before = current_days(rows.sparkSession, f"{root}/{table}", _name(batch_id))
+    touched = {f"day={r.day}" for r in rows.select("day").distinct().collect()}
+    old = _read_days(rows.sparkSession, [path for day, path in before.items() if day in touched], SCHEMAS[table])
+    merged = merge(old.withColumn("day", floor_div("in_time", DAY)).unionByName(rows))
+    write_days(merged, f"{root}/{table}/{_name(batch_id)}", "in_time", mode="overwrite")
+
+
+def _name(batch_id: int) -> str:
+    return f"{batch_id:012d}"
+
+
+def _sum_seconds(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("day", "in_time").agg(*(F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in COUNTS))
+
+
 def _write_batch(root: str, report: Report | None, with_customers: bool):
-    made: list[str] = []
+    made: list[str] = []  # names of this run's micro-batches that still have a folder
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        visits = batch.where(F.col("in_time").isNotNull())
-        rows = _read_before(spark, f"{root}/seconds", SECONDS_SCHEMA, batch_id).unionByName(_second_counts(visits))
-        sums = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in COUNTS]
-        rows.groupBy("in_time").agg(*sums).write.mode("overwrite").parquet(f"{root}/seconds/{batch_id:012d}")
-        written = [f"{root}/seconds/{batch_id:012d}"]
+        visits = batch.where(F.col("in_time").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+        _add_to_days(_second_counts(visits), root, "seconds", batch_id, _sum_seconds)
         if with_customers:
             own = visits.where(is_customer("stay_time") & F.col("mac").isNotNull()).select("mac", "in_time")
-            pairs = _read_before(spark, f"{root}/customers", PAIRS_SCHEMA, batch_id).unionByName(own).distinct()
-            pairs.write.mode("overwrite").parquet(f"{root}/customers/{batch_id:012d}")
-            written.append(f"{root}/customers/{batch_id:012d}")
+            _add_to_days(own, root, "customers", batch_id, DataFrame.distinct)
+        visits.unpersist()
         if report is not None:
             now = report(read_seconds(spark, root), read_customer_pairs(spark, root))
-            now.write.mode("overwrite").parquet(f"{root}/result")
-        made.extend(written)
-        while len(made) > 2 * len(written):  # the totals before the last are needed if this batch is replayed
-            remove_own_folder(spark, made.pop(0))
+            now.write.mode("overwrite").parquet(f"{root}/result/{_name(batch_id)}")
+        _drop_replaced(spark, root, batch_id, made)
+        made.append(_name(batch_id))
 
     return write
 
 
+def _drop_replaced(spark: SparkSession, root: str, batch_id: int, made: list[str]) -> None:
+    """Delete folders of this run's earlier micro-batches that no reader and no replay of this one needs."""
+    used = {"/result/" + name for name in made[-1:]}
+    for table in SCHEMAS:
+        for before in (None, _name(batch_id)):
+            used |= {f"/{table}/{path.split('/')[-2]}" for path in current_days(spark, f"{root}/{table}", before).values()}
+    for name in list(made):
+        folders = [f"/{table}/{name}" for table in (*SCHEMAS, "result")]
+        for folder in folders:
+            if folder not in used:
+                remove_own_folder(spark, root + folder)
+        if used.isdisjoint(folders):
+            made.remove(name)
+
+
 def run_per_second_stream(
     spark: SparkSession,
     visits_path: str,
@@ -85,8 +117,8 @@ def run_per_second_stream(
 ) -> StreamingQuery | None:
     """Stream visits into totals per arrival second, and customer pairs, under ``root``.
 
-    ``report`` makes a table of the two; it is written to ``result`` after each
-    micro-batch. With ``every=None`` the available input is processed and the
+    ``report`` makes a table of the two; it is written after each
+    micro-batch, for :func:`read_result`. With ``every=None`` the available input is processed and the
     stream stops; otherwise it keeps running with a micro-batch every ``every``
     and the running query is returned.
     """
@@ -99,20 +131,24 @@ def run_per_second_stream(
     return writer.trigger(processingTime=every).start()
 
 
-def _read_before(spark: SparkSession, path: str, schema: str, batch_id: float) -> DataFrame:
-    """The totals of the last micro-batch before ``batch_id``."""
-    done = [n for n in folder_names(spark, path) if int(n) < batch_id and path_exists(spark, f"{path}/{n}/_SUCCESS")]
-    return spark.read.schema(schema).parquet(f"{path}/{done[-1]}") if done else spark.createDataFrame([], schema)
+def _read_days(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def read_seconds(spark: SparkSession, root: str) -> DataFrame:
     """Counts per arrival second over all micro-batches so far."""
-    return _read_before(spark, f"{root}/seconds", SECONDS_SCHEMA, math.inf)
+    return _read_days(spark, list(current_days(spark, f"{root}/seconds").values()), SCHEMAS["seconds"])
 
 
 def read_customer_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Distinct ``(mac, in_time)`` pairs of customer visits seen so far."""
-    return _read_before(spark, f"{root}/customers", PAIRS_SCHEMA, math.inf)
+    return _read_days(spark, list(current_days(spark, f"{root}/customers").values()), SCHEMAS["customers"])
+
+
+def read_result(spark: SparkSession, root: str) -> DataFrame:
+    """The report after the last finished micro-batch; there is none before the first."""
+    done = [n for n in folder_names(spark, f"{root}/result") if path_exists(spark, f"{root}/result/{n}/_SUCCESS")]
+    return spark.read.parquet(f"{root}/result/{done[-1]}")
 
 
 def arrivals_from_seconds(seconds: DataFrame, width_s: int = 60) -> DataFrame:
@@ -165,10 +201,10 @@ def summary_from_seconds(seconds: DataFrame, customers: DataFrame, width_s: int
 
 
 def _stream_report(spark: SparkSession, folder: str, name: str, report: Report, with_customers: bool = False) -> DataFrame:
-    """The ``result`` table after the visits table has been read as a stream, from its start."""
+    """The report after the visits table has been read as a stream, from its start."""
     root = work_path(spark, "streams", name, uuid.uuid4().hex)
     run_per_second_stream(spark, stream_path(folder, "visits"), root, report=report, with_customers=with_customers)
-    return spark.read.parquet(f"{root}/result")
+    return read_result(spark, root)
 
 
 def streaming_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:

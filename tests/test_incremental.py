@@ -71,17 +71,17 @@ def test_interrupted_merges_are_completed_by_the_next(spark, scratch, monkeypatc
     first, late = _late_split(pairs, 12)
     store = VisitStore(spark, str(scratch / "store"))
     store.merge(spark.createDataFrame(first, PROBES))
-    write = merge._write_days
+    write = merge.write_days
 
-    def stop_before_visits(rows, path, order):
+    def stop_before_visits(rows, path, *order):
         if "/visits/" in path:  # some days written, but not finished
-            write(rows.where("day % 2 = 0"), path, order)
+            write(rows.where("day % 2 = 0"), path, *order)
             (path_ := scratch / "store" / "visits" / path.rsplit("/", 1)[1] / "_SUCCESS").unlink()
             raise RuntimeError(f"stopped for the test: {path_}")
-        write(rows, path, order)
+        write(rows, path, *order)
 
     with monkeypatch.context() as patch:
-        patch.setattr(merge, "_write_days", stop_before_visits)
+        patch.setattr(merge, "write_days", stop_before_visits)
         with pytest.raises(RuntimeError, match="stopped for the test"):
             store.merge(spark.createDataFrame(late, PROBES))
     assert rows(store.visits()) == visits_by_walk(first)

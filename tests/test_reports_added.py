@@ -100,7 +100,7 @@ def test_interrupted_merge_is_completed(spark, scratch, monkeypatch, stop_at, wr
     first, second = [("a", 0), ("a", 1000), ("b", 0), ("b", 90_000)], [("a", 500), ("c", 7), ("c", 9000), ("b", 100)]
     store = merge.VisitStore(spark, str(scratch / "store"))
     store.merge(spark.createDataFrame(first, PROBES))
-    write, calls = merge._write_days, []
+    write, calls = merge.write_days, []
 
     def stopping(*args):
         calls.append(1)
@@ -110,10 +110,10 @@ def test_interrupted_merge_is_completed(spark, scratch, monkeypatch, stop_at, wr
         if len(calls) == stop_at:
             raise RuntimeError("stopped")
 
-    monkeypatch.setattr(merge, "_write_days", stopping)
+    monkeypatch.setattr(merge, "write_days", stopping)
     with pytest.raises(RuntimeError):
         store.merge(spark.createDataFrame(second, PROBES))
-    monkeypatch.setattr(merge, "_write_days", write)
+    monkeypatch.setattr(merge, "write_days", write)
     again = merge.VisitStore(spark, str(scratch / "store"))
     again.merge(spark.createDataFrame(second, PROBES))
     assert rows(again.visits()) == visits_by_walk(first + second)
