@@ -25,11 +25,18 @@ STEM = 6  # bytes at the start of a word
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Feature weights and the ordered thresholds between grades."""
+    """The features that tell grades apart, their weights, and the ordered thresholds between grades."""
 
+    features: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
 
+    def table(self) -> np.ndarray:
+        """The weights of all features; large, so it is made where it is used."""
+        every = np.zeros(1 << BITS, np.float32)
+        every[self.features] = self.weights
+        return every
+
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct feature numbers of each text in a row, and the index of each text's first one.
@@ -110,9 +117,8 @@ def fit_ordinal(features: np.ndarray, at: np.ndarray, grades: np.ndarray, steps:
             value -= 0.05 * means[k] / (1 - 0.9**step) / (np.sqrt(squares[k] / (1 - 0.99**step)) + 1e-7)
         np.minimum(weights, 0, out=weights)
         cuts.sort()
-    every = np.zeros(1 << BITS, np.float32)
-    every[used] = scale * weights
-    return QualityModel(every, cuts)
+    weights = (scale * weights).astype(np.float32)
+    return QualityModel(used[weights != 0].astype(np.int32), weights[weights != 0], cuts)
 
 
 def fit_quality(docs: DataFrame, ratings: DataFrame, max_rows: int = 20_000) -> QualityModel:
@@ -140,14 +146,15 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, max_rows: int = 20_000) ->
             return
         at = np.concatenate([[0], np.cumsum(np.concatenate(counts))])
         model = fit_ordinal(np.concatenate(found), at, np.concatenate(grades))
-        columns = [pa.array([x.tobytes()], pa.binary()) for x in (model.weights, model.thresholds)]
-        yield pa.RecordBatch.from_arrays(columns, names=["weights", "thresholds"])
+        columns = [pa.array([x.tobytes()], pa.binary()) for x in (model.features, model.weights, model.thresholds)]
+        yield pa.RecordBatch.from_arrays(columns, names=["features", "weights", "thresholds"])
 
     # Only the rated texts move to the one task; their order is fixed, so that the model is the same in every run.
-    row = texts.repartition(1).sortWithinPartitions("doc_id", "grade").mapInArrow(fit, "weights binary, thresholds binary").first()
+    ordered = texts.repartition(1).sortWithinPartitions("doc_id", "grade")
+    row = ordered.mapInArrow(fit, "features binary, weights binary, thresholds binary").first()
     if row is None:  # no rating at all
-        return QualityModel(np.zeros(1 << BITS, np.float32), np.array([-np.inf]))
-    return QualityModel(np.frombuffer(row.weights, np.float32), np.frombuffer(row.thresholds))
+        return QualityModel(np.zeros(0, np.int32), np.zeros(0, np.float32), np.array([-np.inf]))
+    return QualityModel(np.frombuffer(row.features, np.int32), np.frombuffer(row.weights, np.float32), np.frombuffer(row.thresholds))
 
 
 def rate_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -160,10 +167,11 @@ def rate_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     names = [*docs.columns, "expected_grade", "best_probability"]
 
     def rate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = model.table()
         for chunk in (c for b in batches for c in chunks(b)):
             features, at = text_features(chunk.column("text"))
             rows = np.repeat(np.arange(chunk.num_rows), np.diff(at))
-            score = np.bincount(rows, model.weights[features], chunk.num_rows)
+            score = np.bincount(rows, weights[features], chunk.num_rows)
             above = _sigmoid(score[:, None] - model.thresholds[None, :])
             columns = [*chunk.columns, pa.array(above.sum(axis=1)), pa.array(above[:, -1])]
             yield pa.RecordBatch.from_arrays(columns, names=names)
