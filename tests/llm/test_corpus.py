@@ -366,6 +366,20 @@ def test_search_scores_every_word_of_a_long_document(spark):
     assert [r.doc_id for r in search.search(index, asked, space, k=1).collect()] == [2]
 
 
+def test_search_by_matrix_equals_search_by_postings(monkeypatch):
+    texts = [f"all w{i % 2} w{i % 7} w{i % 31} w{i % 31} only{i // 2}" for i in range(200)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(200)), "text": texts})
+    (shard,) = next(search._index([batch])).to_pylist()
+    (asked,) = search._query_terms([batch])
+    given = (shard | {"own": np.arange(200)}, *(asked.column(i).to_numpy() for i in range(3)), 6.0, 5)
+    found = []
+    for products in (0, search.PRODUCTS, 10**9):
+        monkeypatch.setattr(search, "PRODUCTS", products)
+        found.append([x.tolist() for x in search.search_shard(*given)])
+    assert found[0] == found[1] == found[2]
+    assert len(found[0][0]) == 1000 and not any(q == d for q, d in zip(*found[0][:2], strict=True))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
