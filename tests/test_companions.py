@@ -7,6 +7,7 @@ from itertools import combinations
 
 from conftest import rows
 
+from shopflow.operators import companions
 from shopflow.operators.companions import companion_devices
 
 DAY = 86_400
@@ -49,5 +50,27 @@ def test_bounds_are_included_and_extreme_times_count(spark):
     assert got == [("a", "b", 3, 0.5), ("e", "f", 3, 1.0)]
 
 
+def test_devices_that_only_meet_now_and_then_are_not_compared(spark):
+    rng = random.Random(5)
+    cells = [d * 288 + c for d in range(12) for c in range(20)]
+    data = [(f"m{i}", 300 * c) for i in range(400) for c in rng.sample(cells, 8)]
+    probes = spark.createDataFrame(data, "mac string, time bigint")
+    days = companions._device_days(probes)
+    compared = companions._short_candidates(days, 3).union(companions._long_candidates(days)).count()
+    assert compared < 100  # of 79,800 pairs, about a quarter of which meet
+
+
+def test_devices_with_many_cells(spark):
+    rng = random.Random(8)
+    data = []
+    for size in (40, 63, 64, 90, 128, 200):
+        times = [300 * (288 * rng.randrange(6) + rng.randrange(288)) for _ in range(size)]
+        for member in range(5):
+            data += [(f"{size}-{member}", t) for t in times if rng.random() < 0.5 + member / 10]
+    want = plain(data)
+    assert len(want) > 10
+    assert rows(companion_devices(spark.createDataFrame(data, "mac string, time bigint"))) == want
+
+
 def test_no_sightings(spark):
     assert companion_devices(spark.createDataFrame([], "mac string, time bigint")).count() == 0
