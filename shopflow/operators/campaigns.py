@@ -10,6 +10,7 @@ from shopflow.functions.columns import floor_div
 HOUR = 3600
 GROWTH = 16  # each level's cells are so many times as long as those of the level below
 LEVELS = 13  # enough for any two 64-bit times
+VISITS = 20_000  # that one task compares with the campaigns
 
 
 def _cells(start: str, end: str, extent: Column) -> Column:
@@ -55,8 +56,12 @@ def campaign_report(visits: DataFrame, campaigns: DataFrame) -> DataFrame:
     ``campaigns`` has ``campaign`` (unique), ``start_time`` and ``end_time``, which is not
     part of it. A visit lasts from ``in_time`` up to ``out_time``; rows without both, or
     without a length, are ignored. Campaigns without visits have zeros.
+
+    A visit can fall into many campaigns. So visits are dealt out by customer first, and
+    each task counts its own customers, instead of moving a row for each campaign of a visit.
     """
     stays = visits.select("mac", F.col("in_time").alias("start"), F.col("out_time").alias("end"))
+    stays = stays.repartition(visits.count() // VISITS + 1, "mac")
     periods = campaigns.select("campaign", F.col("start_time").alias("from"), F.col("end_time").alias("to"))
     shared = F.least("end", "to") - F.greatest("start", "from")
     counts = overlapping(stays, periods).groupBy("campaign").agg(

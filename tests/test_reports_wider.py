@@ -6,6 +6,7 @@ import hmac
 import itertools
 import math
 import random
+import re
 
 from conftest import rows
 
@@ -114,3 +115,13 @@ def test_command_line_reports(spark, data_dir, scratch):
     written = {p.name: spark.read.text(str(p)).count() for p in (scratch / "out").iterdir()}
     assert set(written) == {"visit_totals", "arrivals_change", "campaigns", "visits_pseudonymised"}
     assert written["visits_pseudonymised"] == spark.read.parquet(visits).count() and written["campaigns"] == 1
+
+
+def test_campaigns_of_a_visit_are_counted_where_the_visit_is(spark):
+    visits = spark.range(50_000).selectExpr("cast(id % 9000 as string) as mac", "id % 5000 as in_time", "id % 5000 + 100 as out_time")
+    periods = spark.range(40).selectExpr("id as campaign", "id * 10 as start_time", "id * 10 + 6000 as end_time")
+    report = campaigns.campaign_report(visits, periods)
+    found = report.orderBy("campaign").first()
+    assert (found.visits, found.customers, found.shop_time) == (50_000, 9000, 5_000_000)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(campaign#\w+, mac#", plan)
