@@ -371,7 +371,8 @@ def test_search_by_matrix_equals_search_by_postings(monkeypatch):
     batch = pa.RecordBatch.from_pydict({"doc_id": list(range(200)), "text": texts})
     (shard,) = next(search._index([batch])).to_pylist()
     (asked,) = search._query_terms([batch])
-    given = (shard | {"own": np.arange(200)}, *(asked.column(i).to_numpy() for i in range(3)), 6.0, 5)
+    twice = (np.tile(asked.column(i).to_numpy(), 2) for i in range(3))  # weights of a repeated term add up
+    given = (shard | {"own": np.arange(200)}, *twice, 6.0, 5)
     found = []
     for products in (0, search.PRODUCTS, 10**9):
         monkeypatch.setattr(search, "PRODUCTS", products)
