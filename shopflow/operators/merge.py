@@ -41,8 +41,9 @@ from shopflow.operators.visits import (
     BACKOFF_S,
     POLL_S,
     VISIT_COLUMNS,
-    clean_probes,
+    distinct_by_day,
     visits_with_last,
+    with_day,
 )
 from shopflow.session import path_exists
 from shopflow.sources.days import current_days, write_days
@@ -60,11 +61,15 @@ class VisitStore:
         self.sightings_path = f"{root.rstrip('/')}/sightings"
         self.visits_path = f"{root.rstrip('/')}/visits"
 
-    def sightings(self) -> DataFrame:
-        """The distinct sightings received so far: ``mac, time, day``."""
+    def _received(self) -> DataFrame:
+        """The sightings of all batches: ``mac, time, day``. Those that came in several are repeated."""
         if not path_exists(self.spark, self.sightings_path):
             return self.spark.createDataFrame([], SIGHTINGS).drop("batch")
-        return self.spark.read.schema(SIGHTINGS).parquet(self.sightings_path).select("mac", "time", "day").distinct()
+        return self.spark.read.schema(SIGHTINGS).parquet(self.sightings_path).select("mac", "time", "day")
+
+    def sightings(self) -> DataFrame:
+        """The distinct sightings received so far: ``mac, time, day``."""
+        return distinct_by_day(self._received())
 
     def current_days(self) -> dict[str, str]:
         """The folder with the current visits of each day; all others below ``visits`` can be deleted."""
@@ -107,7 +112,7 @@ class VisitStore:
     def merge(self, probes: DataFrame) -> None:
         """Fold a batch of sightings ``(mac, time)`` into the store."""
         name = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
-        batch = clean_probes(probes).select("mac", "time", floor_div("time", DAY).alias("day"))
+        batch = distinct_by_day(with_day(probes, DAY))
         path = f"{self.sightings_path}/batch={name}"
         write_days(batch, path, "mac", "time")
         batch = self.spark.read.schema("mac string, time bigint, day bigint").parquet(path)
@@ -115,7 +120,7 @@ class VisitStore:
         earliest = cuts.agg(F.min(F.least("cut", "n_lo"))).first()[0]
         if earliest is None:
             return
-        stored = self.sightings().where(F.col("day") >= earliest // DAY).join(cuts, "mac")
+        stored = self._received().where(F.col("day") >= earliest // DAY).join(cuts, "mac")
         stored = stored.where(F.col("cut").isNull() | (F.col("time") >= F.least("cut", "n_lo"))).select("mac", "time")
         # Every stored device keeps at least one row, its open last visit, even
         # when seen at one instant, so its first sighting is known to later cuts.

@@ -15,14 +15,13 @@ The rule is sequential, but only at a few rows. A gap of at most ``poll_s``
 never splits a visit and a gap of ``2 * poll_s`` or more always does; only the
 gaps in between depend on where the visit started. So:
 
-1. Sightings are reduced to distinct ``(mac, time)`` pairs. Partial
-   aggregation collapses repeats before the shuffle, and afterwards one
-   device holds at most one row per second of the time span, however many
-   rows it sent.
-2. The gap to the previous sighting is taken with ``lag`` over a window
+1. The gap to the previous sighting is taken with ``lag`` over a window
    partitioned by ``(mac, day)``, not by ``mac`` alone, so a device seen all
    day every day (the placeholder address, staff phones) is spread over one
    task per day.
+2. The same window finds repeats, which follow a row with their own time.
+   Most sightings are distinct, so a hash table of them in the tasks that read
+   the files would collapse little and grow with the files.
 3. Only boundary rows go on: each day's first and last rows, rows after a
    gap of ``2 * poll_s`` or more (hard breaks, which start a chunk), and rows
    after a gap strictly between ``poll_s`` and ``2 * poll_s`` (candidates).
@@ -34,9 +33,9 @@ gaps in between depend on where the visit started. So:
    restarts the grid. Long chunks are folded block by block, so the cost
    stays near linear in the candidates.
 
-No Python worker runs; the sightings are scanned once, the plan has two
-shuffles of sighting size (the de-duplication and the day window), and the
-rest moves only boundary rows.
+No Python worker runs; the sightings are scanned once, the plan has one
+shuffle of sighting size (the day window), and the rest moves only boundary
+rows.
 """
 
 from __future__ import annotations
@@ -54,21 +53,34 @@ BLOCK = 256  # candidates per block of the visit fold
 VISIT_COLUMNS = ("mac", "in_time", "out_time", "stay_time")
 
 
+def with_day(probes: DataFrame, split_s: int = SPLIT_S) -> DataFrame:
+    """Sightings with both keys present and the day they fall on: ``mac, time, day``."""
+    present = probes.select("mac", "time").where(F.col("mac").isNotNull() & F.col("time").isNotNull())
+    return present.withColumn("day", floor_div("time", split_s))
+
+
+def distinct_by_day(sightings: DataFrame) -> DataFrame:
+    """Each ``(mac, time)`` of ``mac, time, day`` once.
+
+    Sorting a device's day puts repeats next to each other. Unlike a hash table
+    of all sightings in a task, this needs no memory before the shuffle.
+    """
+    before = F.lag("time").over(Window.partitionBy("mac", "day").orderBy("time"))
+    marked = sightings.select("mac", "time", "day", before.alias("before"))
+    return marked.where(F.col("before").isNull() | (F.col("time") > F.col("before"))).drop("before")
+
+
 def clean_probes(probes: DataFrame) -> DataFrame:
     """Distinct ``(mac, time)`` sightings with both keys present.
 
     Values are kept as they are: a device is an exact mac string, so case,
     separators and white space all count.
     """
-    return (
-        probes.select("mac", "time")
-        .where(F.col("mac").isNotNull() & F.col("time").isNotNull())
-        .dropDuplicates(["mac", "time"])
-    )
+    return distinct_by_day(with_day(probes)).select("mac", "time")
 
 
-def _boundary_rows(sightings: DataFrame, poll_s: int, split_s: int) -> DataFrame:
-    """Rows that start a chunk or may start a visit, with their predecessor.
+def _boundary_rows(rows: DataFrame, poll_s: int) -> DataFrame:
+    """Rows of ``mac, time, day`` that start a chunk or may start a visit, with their predecessor.
 
     Output: ``mac, time, prev, hard, device_first, device_last``. ``prev`` is
     the device's previous distinct sighting (null for its first), and
@@ -77,22 +89,19 @@ def _boundary_rows(sightings: DataFrame, poll_s: int, split_s: int) -> DataFrame
     Gaps are first taken within ``(mac, day)`` partitions. Each day's first
     and last rows are kept alongside the rows after a long gap, so that a
     second, much smaller window per device links each day's first row to the
-    previous day's last one.
+    previous day's last one. Of repeated sightings only the first counts.
     """
-    day = floor_div("time", split_s).alias("day")
-    rows = sightings.select("mac", "time", day)
-
     by_day = Window.partitionBy("mac", "day").orderBy("time")
+    whole_day = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     marked = rows.select(
         "mac",
         "time",
         F.lag("time").over(by_day).alias("day_prev"),
-        F.lead("time").over(by_day).isNull().alias("day_last"),
+        F.max("time").over(whole_day).alias("day_last"),
     )
+    gap = F.col("time") - F.col("day_prev")
     kept = marked.where(
-        F.col("day_prev").isNull()
-        | F.col("day_last")
-        | (F.col("time") - F.col("day_prev") > poll_s)
+        F.col("day_prev").isNull() | (gap > poll_s) | ((gap > 0) & (F.col("time") == F.col("day_last")))
     )
 
     by_device = Window.partitionBy("mac").orderBy("time")
@@ -238,8 +247,7 @@ def visits_with_last(
     This is the form a store keeps, so that a later sighting can extend the
     open visit.
     """
-    sightings = clean_probes(probes)
-    visits = _chunk_visits(_boundary_rows(sightings, poll_s, split_s), poll_s, block)
+    visits = _chunk_visits(_boundary_rows(with_day(probes, split_s), poll_s), poll_s, block)
     cells = ceil_div(F.col("l") - F.col("s"), poll_s)
     stay = (cells + 1) * poll_s - backoff_s
     cols = [

@@ -82,6 +82,17 @@ def test_split_width_does_not_change_result(spark):
     assert rows(extract_visits(df, split_s=3_600)) == rows(extract_visits(df, split_s=10**12))
 
 
+def test_repeats_are_found_without_a_table_of_all_sightings(spark):
+    day = 86_400
+    pairs = [("a", t) for t in (0, 0, 60, day - 1, day - 1, day, day, day + 90, 3 * day, 3 * day, 3 * day)] + [("b", 5), ("b", 5)]
+    df = _probes(spark, pairs)
+    clean = clean_probes(df)
+    assert rows(clean) == sorted(set(pairs))
+    assert rows(extract_visits(df)) == visits_by_walk(pairs)
+    # A hash table of distinct sightings grows with the files that one task reads.
+    assert "Aggregate" not in clean._jdf.queryExecution().executedPlan().toString()
+
+
 def test_negative_and_millisecond_clock_values(spark):
     pairs = [("x", -500), ("x", -400), ("x", 100), ("x", 1_741_000_000_000), ("x", 1_741_000_000_100)]
     assert rows(extract_visits(_probes(spark, pairs))) == visits_by_walk(pairs)
