@@ -381,6 +381,45 @@ def test_search_by_matrix_equals_search_by_postings(monkeypatch):
     assert len(found[0][0]) == 1000 and not any(q == d for q, d in zip(*found[0][:2], strict=True))
 
 
+def test_search_by_language_equals_search_of_one_shard():
+    texts = [f"all {'en' if i % 3 else 'de'}{i % 5} {'en' if i % 3 else 'de'}{i % 11} w{i % 4} w{i % 23}" for i in range(300)]
+    langs = [None if i % 50 == 0 else "en" if i % 3 else "de" for i in range(300)]
+    whole = pa.RecordBatch.from_pydict({"doc_id": list(range(300)), "text": texts})
+    parted = whole.append_column("lang", pa.array(langs))
+    (asked,) = search._query_terms([whole])
+    given, own, found = [asked.column(i).to_numpy() for i in range(3)], np.arange(300), []
+    for batch in (whole, parted):
+        shards, floor, rows = [s.to_pylist()[0] for s in search._index([batch])], np.zeros(300), []
+        for shard in shards:
+            rows += zip(*(x.tolist() for x in search.search_shard(shard | {"own": own}, *given, 5.0, 4, floor)), strict=True)
+        rows.sort(key=lambda r: (r[0], -r[2], r[1]))
+        found.append([r for i, r in enumerate(rows) if i < 4 or rows[i - 4][0] != r[0]])
+    assert len(shards) == 3 and max(s["n_docs"] for s in shards) < 200
+    assert found[0] == found[1] and len(found[0]) == 1200
+
+
+def test_search_keeps_equal_scores_of_later_shards():
+    shards = [next(search._index([pa.RecordBatch.from_pydict({"doc_id": [i], "text": ["word"]})])).to_pylist()[0] for i in (9, 5)]
+    for weight in np.linspace(0.001, 0.1, 40):
+        floor, asked = np.zeros(1), (np.zeros(1, np.int64), np.frombuffer(shards[0]["terms"], np.int64), np.array([weight]))
+        found = [search.search_shard(s | {"own": np.array([0])}, *asked, 1.7, 1, floor) for s in shards]
+        assert [f[1].tolist() for f in found] == [[9], [5]]
+
+
+def test_search_holds_few_postings_at_once(monkeypatch):
+    """Memory stays bounded however many postings a group of queries has."""
+    texts = [f"w{i % 7} w{i % 11} w{i % 13} only{i // 2}" for i in range(2000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(2000)), "text": texts})
+    (shard,) = next(search._index([batch])).to_pylist()
+    (asked,) = search._query_terms([batch])
+    held, ranges = [], search._ranges
+    monkeypatch.setattr(search, "PRODUCTS", 0)  # all terms by their postings
+    monkeypatch.setattr(search, "POSTINGS", 5000)
+    monkeypatch.setattr(search, "_ranges", lambda starts, sizes: held.append(int(sizes.sum())) or ranges(starts, sizes))
+    search.search_shard(shard | {"own": np.arange(2000)}, *(asked.column(i).to_numpy() for i in range(3)), 4.0, 5)
+    assert sum(held) > 1_000_000 and max(held) <= 5000 + 2000
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
